@@ -9,18 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The CSV parser hands back this marker for an unquoted empty field, and a
+# quoted empty field as empty text; Spark then turns the marker into null.
+# A NUL character does not occur in delimited text, so nothing else maps to null.
+NULL_MARKER = "\u0000"
+
 
 def csv_header_scan(spark: SparkSession, path: str) -> DataFrame:
     """Comma files whose first line names the columns; every column is text.
 
     Unquoted empty fields read as null and quoted empty fields as empty text.
     """
-    return spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=False, escape='"',
+                          nullValue=NULL_MARKER)
 
 
 def csv_delimited_scan(spark: SparkSession, path: str, sep: str) -> DataFrame:
     """Header files with another separator, such as ``;``; all text."""
-    return spark.read.csv(path, header=True, inferSchema=False, sep=sep, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=False, sep=sep, escape='"',
+                          nullValue=NULL_MARKER)
 
 
 def csv_headerless_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -30,7 +37,7 @@ def csv_headerless_scan(spark: SparkSession, path: str, multiline: bool = True)
     by one task, so large inputs should arrive as many files.
     """
     return spark.read.csv(path, header=False, inferSchema=False, multiLine=multiline,
-                          escape='"')
+                          escape='"', nullValue=NULL_MARKER)
 
 
 def text_line_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +51,11 @@ def typed_pair_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Fields beyond the schema are ignored; a field that does not fit its type
     reads as null.
     """
-    return spark.read.csv(path, schema=schema, header=False, escape='"', mode="PERMISSIVE")
+    return spark.read.csv(path, schema=schema, header=False, escape='"', mode="PERMISSIVE",
+                          nullValue=NULL_MARKER)
 
 
 def glob_scan(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
     """All files matching a glob pattern, read as one table with a DDL schema."""
-    return spark.read.csv(pattern, schema=schema, header=False, escape='"', mode="PERMISSIVE")
+    return spark.read.csv(pattern, schema=schema, header=False, escape='"', mode="PERMISSIVE",
+                          nullValue=NULL_MARKER)
