@@ -21,8 +21,16 @@ def subject_filter(exams: DataFrame, subject: str) -> DataFrame:
 
 
 def subject_since_year(exams: DataFrame, subject: str, year: int) -> DataFrame:
-    """Exams in one subject from ``year`` onward."""
-    return subject_filter(exams, subject).where(F.col("year") >= F.lit(year))
+    """Exams in one subject from ``year`` onward.
+
+    Written as SQL over the table with bound parameters, the form analysts
+    use for ad-hoc filters; Catalyst plans it exactly as the DataFrame filter
+    and pushes both predicates to the scan.
+    """
+    return exams.sparkSession.sql(
+        "SELECT student_id, exam_center_id, subject, year, quarter, score, grade FROM {t} "
+        "WHERE subject = :subject AND year >= :year",
+        args={"subject": subject, "year": year}, t=exams)
 
 
 def subject_in_year(exams: DataFrame, subject: str, year: int) -> DataFrame:

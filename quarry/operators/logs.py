@@ -59,8 +59,10 @@ def datetime_counts_by_month(logs: DataFrame) -> DataFrame:
     the month the datetime falls in (unparseable last), then datetime text,
     then level. The month is computed after counting, once per pair."""
     counts = logs.groupBy("level", "datetime").agg(F.count(F.lit(1)).alias("total"))
-    return (counts
-            .orderBy(log_month("datetime").asc_nulls_last(),
+    # The month is a column before the sort: a sort key that is an expression
+    # would be re-evaluated (regex and date parse) on every comparison.
+    return (counts.withColumn("_month", log_month("datetime"))
+            .orderBy(F.col("_month").asc_nulls_last(),
                      F.col("datetime").asc_nulls_last(), F.col("level").asc())
             .select("level", "datetime", "total"))
 
