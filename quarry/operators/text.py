@@ -8,23 +8,44 @@ empty text is a single empty word.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import DEFAULT_NUM_BUCKETS, word_bucket
 from quarry.operators.joins import bounded_broadcast
 
 
+# One whitespace character as Java's regular expressions define it: space,
+# tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = r"[ \t\n\x0B\f\r]"
+
+
+def words_of(text: str | Column) -> Column:
+    """The words of a text as built-in expressions, identical to the ML
+    ``Tokenizer`` (lower-case, then split at each whitespace character,
+    trailing empty words dropped) but open to the optimizer and code
+    generation: an empty text is one empty word, an all-whitespace text none.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    trimmed_end = F.regexp_replace(F.lower(t), WHITESPACE + "+$", "")
+    return (F.when(t == "", F.array(F.lit("")))
+            .when(t.rlike("^" + WHITESPACE + "+$"), F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed_end, WHITESPACE, -1)))
+
+
 def tokenize(df: DataFrame, text: str = "text", words: str = "words") -> DataFrame:
-    """Add the ``words`` array of ``text`` (runs in the JVM, row by row)."""
-    return Tokenizer(inputCol=text, outputCol=words).transform(df)
+    """Add the ``words`` array of ``text``."""
+    return df.withColumn(words, words_of(text))
 
 
 def message_words(df: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """One row per word occurrence: ``key, word`` (empty words included)."""
+    # explode_outer keeps the optimizer from adding a size filter that would
+    # split every text a second time; the one null it emits for a text
+    # without words is dropped here.
     return (tokenize(df.select(key, text), text, "words")
-            .select(key, F.explode("words").alias("word")))
+            .select(key, F.explode_outer("words").alias("word"))
+            .where(F.col("word").isNotNull()))
 
 
 def term_counts(df: DataFrame, key: str = "message_id", text: str = "text",
@@ -50,7 +71,11 @@ def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
     """
     counts = term_counts(df, key, text, num_buckets)
     docs = df.count()
-    freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    # Filtering on the counts (all positive) keeps this branch's input
+    # identical to ``counts``, so the term-count shuffle runs once and is
+    # reused for both sides of the join.
+    freq = (counts.where(F.col("count") > 0)
+            .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")))
     idf = F.log((F.lit(docs) + 1.0) / (F.col("df") + 1.0))
     weights = freq.select("bucket", idf.alias("idf"))
     lookup = F.broadcast(weights) if num_buckets <= 4_000_000 else weights

@@ -218,3 +218,14 @@ def test_car_segments_law(spark, scale):
     assert (nearest == pts["cluster"].to_numpy()).mean() >= 0.99
     sizes = cars.car_cluster_sizes(spark, base).collect()
     assert len(sizes) <= 4 and sum(r.n for r in sizes) == seg.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_native_words_equal_ml_tokenizer(spark, scale):
+    from pyspark.ml.feature import Tokenizer
+    df = spark.read.parquet(f"{scale_dir(scale)}/sms_messages.parquet").select("message_id", "text")
+    extra = spark.createDataFrame([(m, t) for m, _, t in MESSAGES], "message_id bigint, text string")
+    both = df.unionByName(extra)
+    ml = Tokenizer(inputCol="text", outputCol="ml").transform(both)
+    native = text_ops.tokenize(ml, "text", "native")
+    assert native.where(F.col("ml") != F.col("native")).count() == 0
