@@ -38,14 +38,18 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    laptop or a test run) is a fresh local folder made; it becomes the
-    context's checkpoint folder, so later calls and ``DataFrame.checkpoint``
-    agree on it.
+    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset on
+    a local master (a laptop or a test run) is a fresh local folder made; on
+    a cluster an unset setting is an error, since a machine-local folder is
+    not visible to other executors. The folder becomes the context's
+    checkpoint folder, so later calls and ``DataFrame.checkpoint`` agree.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is unset: point it at a folder every "
+                             "executor can reach (HDFS, S3, a shared mount)")
         path = tempfile.mkdtemp(prefix="quarry-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
