@@ -41,3 +41,12 @@ def month_name(month_num: str | Column) -> Column:
 def month_two_digits(month_num: str | Column) -> Column:
     """Month number written as ``01`` ... ``12``, null for null."""
     return F.lpad(_col(month_num).cast("string"), 2, "0")
+
+
+def log_day(c: str | Column) -> Column:
+    """Calendar day written in a log datetime, or null when it does not parse."""
+    col = _col(c)
+    valid = col.rlike(LOG_DATETIME_REGEX) & F.try_to_timestamp(
+        col, F.lit(LOG_DATETIME_PATTERN)).isNotNull()
+    parts = [F.regexp_extract(col, LOG_DATETIME_REGEX, i).cast("int") for i in (1, 2, 3)]
+    return F.when(valid, F.make_date(*parts))

@@ -130,3 +130,22 @@ def learner_view_counts(views: DataFrame, learners: DataFrame) -> DataFrame:
             .join(counts, "user_id", "left")
             .select("user_id", "name",
                     F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views")))
+
+
+def engagement_by_country(views: DataFrame, chapters: DataFrame, learners: DataFrame) -> DataFrame:
+    """Engagement per course and learner country: ``course_id, country,
+    learners, score``.
+
+    ``learners`` counts users with a counted view of the course; ``score``
+    sums their tier scores, so the per-country scores of a course add up to
+    its ranking score. Country codes are upper-cased and trimmed; users with
+    no learner row or no country fall under a null country.
+    """
+    completion = course_completion(views, chapters).select(
+        "user_id", "course_id", tier_score(F.col("ratio")).alias("tier"))
+    countries = learners.select(
+        "user_id", F.upper(F.trim(F.col("country"))).alias("country"))
+    return (completion.join(countries, "user_id", "left")
+            .groupBy("course_id", "country")
+            .agg(F.count(F.lit(1)).alias("learners"),
+                 F.sum("tier").cast("bigint").alias("score")))

@@ -61,3 +61,16 @@ def score_median_approx(exams: DataFrame, accuracy: int = 10000) -> DataFrame:
             .where(F.col("score").isNotNull())
             .groupBy("subject")
             .agg(F.percentile_approx("score", 0.5, accuracy).cast("int").alias("median_score")))
+
+
+def subject_year_summary(exams: DataFrame) -> DataFrame:
+    """Per subject (as stored) and year: ``subject, year, sittings, scored,
+    mean_score, best_score``; ``scored`` counts numeric scores, which alone
+    enter the mean and the best."""
+    score = parse_int("score")
+    return (exams.select("subject", "year", score.alias("s"))
+            .groupBy("subject", "year")
+            .agg(F.count(F.lit(1)).alias("sittings"),
+                 F.count("s").alias("scored"),
+                 F.avg("s").alias("mean_score"),
+                 F.max("s").alias("best_score")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import log_month, month_name, month_two_digits
+from quarry.functions.dates import log_day, log_month, month_name, month_two_digits
 
 
 def monthly_number_counts(logs: DataFrame) -> DataFrame:
@@ -98,3 +98,10 @@ def level_line_counts(lines: DataFrame, sep: str = ":") -> DataFrame:
     """Lines per level of raw ``level:datetime`` text: ``level, lines``."""
     return (parse_level_lines(lines, sep)
             .groupBy("level").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def daily_counts(logs: DataFrame) -> DataFrame:
+    """Lines per level and calendar day, years kept apart: ``level, day, total``;
+    unparseable or null datetimes under a null day."""
+    return (logs.select("level", log_day("datetime").alias("day"))
+            .groupBy("level", "day").agg(F.count(F.lit(1)).alias("total")))

@@ -69,6 +69,12 @@ def course_distinct_viewers_approx(spark: SparkSession, base_dir: str) -> DataFr
     return ops.distinct_viewers_approx(_views(spark, base_dir), _chapters(spark, base_dir))
 
 
+def course_engagement_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Course engagement split by learner country."""
+    return ops.engagement_by_country(_views(spark, base_dir), _chapters(spark, base_dir),
+                                     read_table(spark, base_dir, "learners"))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -137,3 +143,12 @@ FROM course_views v JOIN course_chapters c ON v.chapter_id = c.chapter_id
 WHERE c.course_id IS NOT NULL
 GROUP BY c.course_id
 """
+
+COURSE_ENGAGEMENT_BY_COUNTRY_SQL = f"""
+WITH completion AS ({COUNTED_VIEWS_SQL})
+SELECT c.course_id, upper(trim(l.country)) AS country, CAST(COUNT(*) AS BIGINT) AS learners,
+       CAST(SUM(CASE WHEN c.ratio > 0.9 THEN 10 WHEN c.ratio > 0.5 THEN 4
+                     WHEN c.ratio > 0.25 THEN 2 ELSE 0 END) AS BIGINT) AS score
+FROM completion c LEFT JOIN learners l ON c.user_id = l.user_id
+GROUP BY c.course_id, upper(trim(l.country))
+"""

@@ -53,6 +53,11 @@ def exam_score_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.score_median_approx(_exams(spark, base_dir))
 
 
+def exam_subject_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sittings, numeric scores, mean and best score per subject and year."""
+    return ops.subject_year_summary(_exams(spark, base_dir))
+
+
 _ALL = "student_id, exam_center_id, subject, year, quarter, score, grade"
 
 EXAM_SUBJECT_FILTER_SQL = f"SELECT {_ALL} FROM exam_results WHERE subject = 'Modern Art'"
@@ -77,3 +82,10 @@ SELECT subject, list(s ORDER BY s) AS scores
 FROM (SELECT subject, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
 WHERE s IS NOT NULL GROUP BY subject
 """
+
+EXAM_SUBJECT_YEAR_SUMMARY_SQL = """
+SELECT subject, year, CAST(COUNT(*) AS BIGINT) AS sittings, CAST(COUNT(s) AS BIGINT) AS scored,
+       AVG(s) AS mean_score, MAX(s) AS best_score
+FROM (SELECT subject, year, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
+GROUP BY subject, year
+"""

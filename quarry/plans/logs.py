@@ -47,6 +47,11 @@ def log_level_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.level_count(_logs(spark, base_dir))
 
 
+def log_level_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per level and calendar day, years kept apart."""
+    return ops.daily_counts(_logs(spark, base_dir))
+
+
 def log_level_line_counts_from_text(spark: SparkSession, lines_path: str) -> DataFrame:
     """Lines per level of plain-text ``level:datetime`` log files at ``lines_path``."""
     return ops.level_line_counts(text_line_scan(spark, lines_path))
@@ -107,3 +112,12 @@ SELECT CAST(COUNT(DISTINCT level) AS BIGINT) AS levels FROM app_logs
 LOG_LEVEL_LINE_COUNTS_SQL = """
 SELECT level, CAST(COUNT(*) AS BIGINT) AS lines FROM app_logs GROUP BY level
 """
+
+LOG_LEVEL_DAILY_COUNTS_SQL = r"""
+SELECT level,
+       CASE WHEN regexp_full_match(datetime, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}')
+             AND try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN CAST(try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS DATE) END AS day,
+       CAST(COUNT(*) AS BIGINT) AS total
+FROM app_logs GROUP BY 1, 2
+"""

@@ -99,6 +99,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.course_views_dedup, plans.COURSE_VIEWS_DEDUP_SQL, False),
     (plans.course_view_courses, plans.COURSE_VIEW_COURSES_SQL, False),
     (plans.learner_view_counts, plans.LEARNER_VIEW_COUNTS_SQL, False),
+    (plans.course_engagement_by_country, plans.COURSE_ENGAGEMENT_BY_COUNTRY_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -114,3 +115,13 @@ def test_distinct_viewers_within_five_percent(spark, duck_views, scale):
     for course, n in exact.items():
         assert abs(got[course] - n) <= max(0.05 * n, 0), (course, got[course], n)
         assert got[course] >= 1
+
+
+def test_country_scores_add_up_to_ranking(spark):
+    base = scale_dir("sf0.01")
+    by_country = plans.course_engagement_by_country(spark, base)
+    totals = {r.course_id: r.s for r in by_country.groupBy("course_id").agg(
+        F.sum("score").alias("s")).collect()}
+    ranking = {r.course_id: r.score for r in ops.course_scores(
+        plans.course_completion(spark, base)).collect()}
+    assert totals == ranking
