@@ -1,8 +1,8 @@
 """Column statistics and correlation reports, each computed in one pass.
 
-Every statistic of a report is an aggregate of a single ``agg`` call, so the
-table is scanned once and each task sends one partial row to the final
-aggregate, however many rows it read.
+Reports over many columns unpivot the table to (feature, value) pairs and
+aggregate by feature, so the table is scanned once and each task sends one
+partial row per feature to the final aggregate, however many rows it read.
 """
 
 from __future__ import annotations
@@ -32,32 +32,31 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
-def _long_form(row_struct_cols: list[Column], wide: DataFrame) -> DataFrame:
-    return wide.select(F.explode(F.array(*row_struct_cols)).alias("r")).select("r.*")
+def _melt(df: DataFrame, features: Sequence[str],
+          ids: dict[str, Column] | None = None) -> DataFrame:
+    """Long form ``*ids, feature, x``: one row per input row and feature."""
+    ids = ids or {}
+    cols = [F.col(c).cast("double").alias(c) for c in features]
+    return (df.select(*[c.alias(n) for n, c in ids.items()], *cols)
+            .unpivot(list(ids), list(features), "feature", "x"))
 
 
 def correlation_report(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """Correlation of ``target`` with each feature: ``feature, corr``, one row
-    per feature in the given order."""
-    tgt = F.col(target).cast("double")
-    wide = df.agg(*[pearson(tgt, F.col(c).cast("double")).alias(f"c{i}")
-                    for i, c in enumerate(features)])
-    rows = [F.struct(F.lit(c).alias("feature"), F.col(f"c{i}").alias("corr"))
-            for i, c in enumerate(features)]
-    return _long_form(rows, wide)
+    """Correlation of ``target`` with each feature: ``feature, corr``.
+
+    The table is unpivoted to (feature, value) pairs and aggregated by
+    feature: each task combines its rows into one partial row per feature,
+    and the aggregate stays small however many features there are.
+    """
+    long = _melt(df, features, {"_y": F.col(target).cast("double")})
+    return long.groupBy("feature").agg(pearson(F.col("_y"), F.col("x")).alias("corr"))
 
 
 def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean and sample standard deviation of each feature: ``feature, mean,
     stddev``; the deviation is null with fewer than two values."""
-    aggs = []
-    for i, c in enumerate(features):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_samp(F.col(c)).alias(f"s{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("feature"), F.col(f"m{i}").alias("mean"),
-                     F.col(f"s{i}").alias("stddev"))
-            for i, c in enumerate(features)]
-    return _long_form(rows, wide)
+    return (_melt(df, features).groupBy("feature")
+            .agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")))
 
 
 def standardize(df: DataFrame, features: Sequence[str], key: str,
