@@ -54,7 +54,7 @@ def views_with_course(views: DataFrame, chapters: DataFrame) -> DataFrame:
     The chapter table is broadcast when small enough, so the view log is
     never shuffled for this join.
     """
-    lookup = bounded_broadcast(assigned_chapters(chapters))
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
     return (views.select("user_id", "chapter_id", "viewed_at")
             .join(lookup, "chapter_id")
             .select("user_id", "chapter_id", "viewed_at", "course_id"))
@@ -69,7 +69,7 @@ def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
     map-side dedup of (user, course, chapter), so even a user who holds a
     large share of all views sends at most one row per chapter per task.
     """
-    catalogue = bounded_broadcast(chapter_catalogue(chapters))
+    catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
     counted = (views.select("user_id", "chapter_id")
                .where(F.col("chapter_id").isNotNull())
                .join(catalogue, "chapter_id")
@@ -111,7 +111,7 @@ def distinct_viewers_approx(views: DataFrame, chapters: DataFrame,
     are kept as exact coupon lists inside the sketch; at ``lg_config_k=16``
     the relative standard error of large counts is about 0.4%.
     """
-    lookup = bounded_broadcast(assigned_chapters(chapters))
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
     return (views.select("user_id", "chapter_id")
             .join(lookup, "chapter_id")
             .groupBy("course_id")

@@ -18,11 +18,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is under the bound.
 
-    Beyond the bound the table is returned unmarked and the planner falls
-    back to a shuffled join (sort-merge, or a runtime broadcast if adaptive
-    execution finds it small after all).
+    ``bound_by`` is a table known to have at least as many rows as ``df``
+    (the base table a lookup was derived from by filters, joins to unique
+    keys and aggregation); counting it is cheaper than running the
+    derivation. Beyond the bound the table is returned unmarked and the
+    planner falls back to a shuffled join (sort-merge, or a runtime
+    broadcast if adaptive execution finds it small after all).
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    probe = df if bound_by is None else bound_by
+    return F.broadcast(df) if fits_broadcast(probe, max_rows) else df

@@ -85,7 +85,7 @@ def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:
     return bounded_broadcast(stop_words.select("word").where(F.col("word").isNotNull())
-                             .distinct())
+                             .distinct(), bound_by=stop_words)
 
 
 def stopword_flags(df: DataFrame, stop_words: DataFrame, key: str = "message_id",

@@ -61,7 +61,7 @@ def _update_pair(key: tuple, batches: Iterator[pd.DataFrame],
 
 def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Streaming per-course score changes from a stream of view rows."""
-    catalogue = bounded_broadcast(chapter_catalogue(chapters))
+    catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
     counted = (views.select("user_id", "chapter_id")
                .where(F.col("chapter_id").isNotNull())
                .join(catalogue, "chapter_id"))
