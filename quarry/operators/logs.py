@@ -100,6 +100,11 @@ def level_line_counts(lines: DataFrame, sep: str = ":") -> DataFrame:
             .groupBy("level").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def level_total(level_counts: DataFrame) -> DataFrame:
+    """Number of levels in a per-level count table: ``levels``."""
+    return level_counts.agg(F.count(F.lit(1)).alias("levels"))
+
+
 def daily_counts(logs: DataFrame) -> DataFrame:
     """Lines per level and calendar day, years kept apart: ``level, day, total``;
     unparseable or null datetimes under a null day."""

@@ -3,6 +3,8 @@ standardisation and k-means segments."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import models
@@ -32,15 +34,34 @@ def car_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return standardize(_cleansed(spark, base_dir), CAR_FEATURES, "CAR_ID", negate=True)
 
 
+@dataclass
+class CarSegmentsReport:
+    stats: DataFrame              # feature, mean, stddev
+    standardized: DataFrame       # CAR_ID and the five standardised features
+    segments: DataFrame           # CAR_ID, cluster
+    sizes: DataFrame              # cluster, n
+
+
+def car_segments_report(spark: SparkSession, base_dir: str) -> CarSegmentsReport:
+    """The segmentation workflow: cleanse, report feature statistics,
+    standardise, assemble, fit k-means (k=4, seed 1, 20 iterations) and
+    report the cluster sizes."""
+    df = _cleansed(spark, base_dir)
+    stats = feature_stats(df, CAR_FEATURES)
+    standardized = standardize(df, CAR_FEATURES, "CAR_ID", negate=True)
+    segments = models.kmeans_segments(standardized, "CAR_ID", CAR_FEATURES, k=4, seed=1,
+                                      max_iter=20)
+    return CarSegmentsReport(stats, standardized, segments, models.cluster_sizes(segments))
+
+
 def car_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four k-means segments of the standardised cars: ``CAR_ID, cluster``."""
-    return models.kmeans_segments(car_standardize(spark, base_dir), "CAR_ID", CAR_FEATURES,
-                                  k=4, seed=1, max_iter=20)
+    return car_segments_report(spark, base_dir).segments
 
 
 def car_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of cars in each segment."""
-    return models.cluster_sizes(car_segments(spark, base_dir))
+    return car_segments_report(spark, base_dir).sizes
 
 
 CAR_CLEANSE_SQL = """

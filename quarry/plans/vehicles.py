@@ -3,6 +3,8 @@ and a least-squares model of MPG."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import models
@@ -38,25 +40,41 @@ def fuel_economy_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return correlation_report(df, REGRESSION_LABEL, numeric_columns(df, exclude=["VEHICLE_ID"]))
 
 
-def fuel_economy_regression_result(spark: SparkSession, base_dir: str) -> models.RegressionResult:
-    """Fit MPG on displacement, weight and acceleration over 90% of vehicles."""
-    return models.linear_regression(_cleansed(spark, base_dir), "VEHICLE_ID", REGRESSION_LABEL,
-                                    REGRESSION_FEATURES, seed=42, train_percent=TRAIN_PERCENT)
+@dataclass
+class FuelEconomyReport:
+    correlations: DataFrame       # feature, corr (MPG against every measure)
+    predictions: DataFrame        # VEHICLE_ID, label, prediction (test rows)
+    coefficients: DataFrame       # term, coefficient
+    r2: DataFrame                 # r2 on the test rows
+
+
+def fuel_economy_report(spark: SparkSession, base_dir: str) -> FuelEconomyReport:
+    """The regression workflow: cleanse with the horsepower fill, report the
+    correlations of MPG, fit MPG on displacement, weight and acceleration
+    over 90% of vehicles (keyed split), and report the coefficients and the
+    R-squared of the held-out vehicles."""
+    df = _cleansed(spark, base_dir)
+    correlations = correlation_report(df, REGRESSION_LABEL,
+                                      numeric_columns(df, exclude=["VEHICLE_ID"]))
+    fit = models.linear_regression(df, "VEHICLE_ID", REGRESSION_LABEL, REGRESSION_FEATURES,
+                                   seed=42, train_percent=TRAIN_PERCENT)
+    return FuelEconomyReport(correlations, fit.predictions, fit.coefficients,
+                             r2_score(fit.predictions, "label", "prediction"))
 
 
 def fuel_economy_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted MPG of the held-out vehicles: ``VEHICLE_ID, label, prediction``."""
-    return fuel_economy_regression_result(spark, base_dir).predictions
+    return fuel_economy_report(spark, base_dir).predictions
 
 
 def fuel_economy_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted weights and intercept: ``term, coefficient``."""
-    return fuel_economy_regression_result(spark, base_dir).coefficients
+    return fuel_economy_report(spark, base_dir).coefficients
 
 
 def fuel_economy_r2(spark: SparkSession, base_dir: str) -> DataFrame:
     """R-squared of the regression on held-out vehicles."""
-    return r2_score(fuel_economy_regression(spark, base_dir), "label", "prediction")
+    return fuel_economy_report(spark, base_dir).r2
 
 
 FUEL_ECONOMY_CLEANSE_SQL = """

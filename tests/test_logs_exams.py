@@ -39,8 +39,10 @@ def test_small_fixture_counts(spark):
 def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     lines = spark.createDataFrame(
         [("WARN:2016-3-7 4:05:09",), (" DEBUG:",), ("WARN:x",), ("Info:1:2",)], "value string")
-    got = sorted(tuple(r) for r in log_ops.level_line_counts(lines).collect())
+    counts = log_ops.level_line_counts(lines)
+    got = sorted(tuple(r) for r in counts.collect())
     assert got == [(" DEBUG", 1), ("Info", 1), ("WARN", 2)]
+    assert log_ops.level_total(counts).first()["levels"] == 3
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
