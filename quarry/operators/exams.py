@@ -40,10 +40,19 @@ def subject_in_year(exams: DataFrame, subject: str, year: int) -> DataFrame:
 
 def subject_scores_sorted(exams: DataFrame, subject: str) -> DataFrame:
     """``score, year`` of one subject's exams, highest numeric score first,
-    unreadable scores last, then year ascending."""
+    unreadable scores last, then year ascending.
+
+    Scores and years take about a thousand value pairs, so a popular pair can
+    hold a large share of the rows; the student, centre and quarter are added
+    as hidden tie-breakers so the range partitioner can spread such a pair
+    over many sort tasks. Rows equal in score and year are interchangeable.
+    """
     return (exams.where(F.col("subject") == F.lit(subject))
-            .select(parse_int("score").alias("score"), "year")
-            .orderBy(F.col("score").desc_nulls_last(), F.col("year").asc()))
+            .select(parse_int("score").alias("score"), "year", "student_id",
+                    "exam_center_id", "quarter")
+            .orderBy(F.col("score").desc_nulls_last(), F.col("year").asc(),
+                     "student_id", "exam_center_id", "quarter")
+            .select("score", "year"))
 
 
 def subject_top_scores(exams: DataFrame, subject: str, n: int = 20) -> DataFrame:
