@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -16,15 +18,23 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
+_BATCH_DIR = re.compile(BATCH + r"=(\d+)")
+
+
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Newest snapshot id, optionally the newest below ``before``; None if none."""
+    """Newest snapshot id, optionally the newest below ``before``; None if none.
+
+    Read from the file listing (the partition folders), so no job runs and
+    no snapshot is opened.
+    """
     try:
-        ids = spark.read.parquet(path).select(BATCH)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
+    ids = {int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))}
     if before is not None:
-        ids = ids.where(F.col(BATCH) < F.lit(before))
-    return ids.agg(F.max(BATCH)).first()[0]
+        ids = {i for i in ids if i < before}
+    return max(ids) if ids else None
 
 
 def read_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
