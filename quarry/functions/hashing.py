@@ -1,4 +1,4 @@
-"""Stable hashes: train/test assignment by key and word buckets."""
+"""Stable hashes for train/test assignment by key."""
 
 from __future__ import annotations
 
@@ -28,11 +28,3 @@ def split_bucket(key: str | Column, seed: int = 42) -> Column:
 def is_train(key: str | Column, seed: int = 42, train_percent: int = 70) -> Column:
     """True for keys whose split bucket is below ``train_percent``."""
     return split_bucket(key, seed) < F.lit(train_percent)
-
-
-def word_bucket(word: str | Column, num_buckets: int = DEFAULT_NUM_BUCKETS) -> Column:
-    """Bucket of a word: 32-bit MurmurHash3 (x86, seed 42) of its UTF-8 bytes,
-    taken non-negative modulo ``num_buckets``; the same bucket the ML
-    ``HashingTF`` stage gives the word.
-    """
-    return F.pmod(F.hash(_col(word)), F.lit(num_buckets)).cast("int")

@@ -8,10 +8,11 @@ empty text is a single empty word.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import DEFAULT_NUM_BUCKETS, word_bucket
+from quarry.functions.hashing import DEFAULT_NUM_BUCKETS
 from quarry.operators.joins import bounded_broadcast
 
 
@@ -48,17 +49,34 @@ def message_words(df: DataFrame, key: str = "message_id", text: str = "text") ->
             .where(F.col("word").isNotNull()))
 
 
+def sparse_entries(df: DataFrame, vector: str) -> Column:
+    """The (index, value) pairs of a sparse ML vector column as an array of
+    structs ``bucket int, count double``.
+
+    A vector's stored form is a struct of type, size, indices and values;
+    rendering it as JSON and reading it back exposes the indices and values
+    to built-in array functions without a Python UDF.
+    """
+    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))),
+                         "v struct<indices: array<int>, values: array<double>>")
+    return F.arrays_zip(parsed["v"]["indices"].alias("bucket"),
+                        parsed["v"]["values"].alias("count"))
+
+
 def term_counts(df: DataFrame, key: str = "message_id", text: str = "text",
                 num_buckets: int = DEFAULT_NUM_BUCKETS) -> DataFrame:
     """Words per hashed bucket of each message: ``key, bucket, count`` (double).
 
-    Buckets are those of ``HashingTF``; counts are combined map-side, so the
-    shuffle carries one row per (message, bucket) per task.
+    The bucket of a word is the 32-bit MurmurHash3 (x86, seed 42) of its
+    UTF-8 bytes, non-negative modulo ``num_buckets``: the hashing of the ML
+    ``HashingTF`` stage, which does the counting per message. The counts
+    come out already combined per message, so no shuffle is needed.
     """
-    return (message_words(df, key, text)
-            .select(key, word_bucket("word", num_buckets).alias("bucket"))
-            .groupBy(key, "bucket")
-            .agg(F.count(F.lit(1)).cast("double").alias("count")))
+    words = tokenize(df.select(key, text), text, "_words")
+    hashed = HashingTF(inputCol="_words", outputCol="_tf",
+                       numFeatures=num_buckets).transform(words)
+    return (hashed.select(key, F.explode(sparse_entries(hashed, "_tf")).alias("e"))
+            .select(key, F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count")))
 
 
 def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
@@ -66,16 +84,13 @@ def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
     """Term counts weighted by ``ln((D + 1) / (df + 1))``: ``key, bucket, weight``.
 
     ``D`` is the number of rows of ``df`` and ``df`` the number of them with a
-    word in the bucket. Document frequencies form a table of at most
-    ``num_buckets`` rows, which is broadcast back to the term counts.
+    word in the bucket. Document frequencies are combined map-side into a
+    table of at most ``num_buckets`` rows, which is broadcast back to the
+    term counts.
     """
     counts = term_counts(df, key, text, num_buckets)
     docs = df.count()
-    # Filtering on the counts (all positive) keeps this branch's input
-    # identical to ``counts``, so the term-count shuffle runs once and is
-    # reused for both sides of the join.
-    freq = (counts.where(F.col("count") > 0)
-            .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")))
+    freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(docs) + 1.0) / (F.col("df") + 1.0))
     weights = freq.select("bucket", idf.alias("idf"))
     lookup = F.broadcast(weights) if num_buckets <= 4_000_000 else weights

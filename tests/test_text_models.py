@@ -21,28 +21,23 @@ from tests.conftest import assert_same_rows, scale_dir
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """Reference MurmurHash3 x86 32-bit (standard tail handling), as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
+
+    def mix(k):
+        k = (k * c1) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        return (k * c2) & 0xFFFFFFFF
+
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
     for i in range(n):
-        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    # Spark hashes the trailing bytes one at a time, each as a full block.
-    for b in data[4 * n:]:
-        k = b - 256 if b >= 128 else b
-        k &= 0xFFFFFFFF
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
+        h ^= mix(int.from_bytes(data[4 * i:4 * i + 4], "little"))
         h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
         h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[4 * n:]
+    if tail:
+        h ^= mix(int.from_bytes(tail, "little"))
     h ^= len(data)
     h ^= h >> 16
     h = (h * 0x85EBCA6B) & 0xFFFFFFFF
@@ -84,6 +79,14 @@ def test_tokens_follow_whitespace_rules(spark, small_messages):
     assert got[3] == [""] and got[4] == []
 
 
+def test_reference_hash_matches_known_values():
+    # Published MurmurHash3 x86_32 check values (seed 0) and HashingTF buckets (seed 42).
+    assert murmur3_32(b"", 0) == 0
+    assert murmur3_32(b"hello", 0) & 0xFFFFFFFF == 0x248BFA47
+    assert murmur3_32(b"a") % 262144 == 107107
+    assert murmur3_32(b"abcde") % 262144 == 142320
+
+
 def test_term_counts_match_reference_hash(spark, small_messages):
     got = {(r.message_id, r.bucket): r["count"]
            for r in text_ops.term_counts(small_messages).collect()}
