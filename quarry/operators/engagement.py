@@ -149,3 +149,19 @@ def engagement_by_country(views: DataFrame, chapters: DataFrame, learners: DataF
             .groupBy("course_id", "country")
             .agg(F.count(F.lit(1)).alias("learners"),
                  F.sum("tier").cast("bigint").alias("score")))
+
+
+def chapters_viewed(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """The distinct chapters each user has viewed in each course, ascending:
+    ``user_id, course_id, chapters``.
+
+    A list per (user, course) is bounded by the course's size, however many
+    views the user sent; sets are merged map-side, so no task holds more
+    than one course's chapters per pair.
+    """
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
+    return (views.select("user_id", "chapter_id")
+            .where(F.col("chapter_id").isNotNull())
+            .join(lookup, "chapter_id")
+            .groupBy("user_id", "course_id")
+            .agg(F.sort_array(F.collect_set("chapter_id")).alias("chapters")))

@@ -75,6 +75,11 @@ def course_engagement_by_country(spark: SparkSession, base_dir: str) -> DataFram
                                      read_table(spark, base_dir, "learners"))
 
 
+def course_chapters_viewed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chapters each learner has viewed in each course."""
+    return ops.chapters_viewed(_views(spark, base_dir), _chapters(spark, base_dir))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -152,3 +157,10 @@ SELECT c.course_id, upper(trim(l.country)) AS country, CAST(COUNT(*) AS BIGINT)
 FROM completion c LEFT JOIN learners l ON c.user_id = l.user_id
 GROUP BY c.course_id, upper(trim(l.country))
 """
+
+COURSE_CHAPTERS_VIEWED_SQL = """
+SELECT v.user_id, c.course_id, list(DISTINCT v.chapter_id ORDER BY v.chapter_id) AS chapters
+FROM course_views v JOIN course_chapters c ON v.chapter_id = c.chapter_id
+WHERE c.course_id IS NOT NULL
+GROUP BY v.user_id, c.course_id
+"""

@@ -100,6 +100,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.course_view_courses, plans.COURSE_VIEW_COURSES_SQL, False),
     (plans.learner_view_counts, plans.LEARNER_VIEW_COUNTS_SQL, False),
     (plans.course_engagement_by_country, plans.COURSE_ENGAGEMENT_BY_COUNTRY_SQL, False),
+    (plans.course_chapters_viewed, plans.COURSE_CHAPTERS_VIEWED_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -125,3 +126,10 @@ def test_country_scores_add_up_to_ranking(spark):
     ranking = {r.course_id: r.score for r in ops.course_scores(
         plans.course_completion(spark, base)).collect()}
     assert totals == ranking
+
+
+def test_chapter_lists_match_completion_counts(spark):
+    views, chapters, _ = small_tables(spark)
+    lists = {(r.user_id, r.course_id): r.chapters
+             for r in ops.chapters_viewed(views, chapters).collect()}
+    assert lists == {(14, 1): [96, 97], (13, 1): [96], (14, 2): [99], (13, 3): [100]}
