@@ -91,3 +91,42 @@ def test_median_rank_within_one_percent(spark, duck_views, scale):
         slack = max(1, 0.01 * n)
         ranks = [i + 1 for i, s in enumerate(scores) if s == got[subject]]
         assert ranks and min(abs(r - target) for r in ranks) <= slack, subject
+
+
+def _python_month(text):
+    import datetime as dt
+    import re
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})", text or "")
+    if not m:
+        return None
+    try:
+        dt.datetime(*map(int, m.groups()))
+    except ValueError:
+        return None
+    return int(m.group(2))
+
+
+def _pad(n, width):
+    return str(n).zfill(width)
+
+
+def test_month_parsing_equals_calendar_rules(spark):
+    import random
+    rng = random.Random(7)
+    texts = []
+    for _ in range(400):
+        y = rng.choice([1999, 2015, 2016, 2020, 2100, 123])
+        mo, d = rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        text = (f"{_pad(y, 4) if y >= 1000 else y}-{_pad(mo, rng.choice([1, 2]))}-"
+                f"{_pad(d, rng.choice([1, 2]))} {_pad(h, rng.choice([1, 2]))}:"
+                f"{_pad(mi, rng.choice([1, 2]))}:{_pad(s, 2)}")
+        if rng.random() < 0.1:
+            text = rng.choice([" ", "x", "T"]) + text if rng.random() < 0.5 else text + " "
+        texts.append(text)
+    texts += ["2016-2-29 0:00:00", "2015-2-29 0:00:00", "2016-12-31 23:59:59", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "datetime string")
+    from quarry.functions.dates import log_month
+    got = [r.m for r in df.select(log_month("datetime").alias("m")).collect()]
+    assert got == [_python_month(t) for t in texts]
+    assert any(g is not None for g in got) and any(g is None for g in got)
