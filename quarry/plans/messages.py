@@ -5,7 +5,6 @@ spam filter."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.functions.hashing import is_train
 from quarry.operators import models
