@@ -1,12 +1,15 @@
 """The course ranking kept current while view files keep arriving.
 
-Each (user, course) pair keeps, as streaming state, the set of chapters the
-user has viewed in that course; the set is bounded by the course's size.
-When a micro-batch adds chapters to a pair, the pair's tier score may
-change, and only that change (a delta per course) leaves the state
-operator. Per-course totals are folded into a snapshot per batch, so the
-ranking costs a catalogue-sized write per batch, not a pass over all views.
-Resent or late rows add nothing to a chapter set that already holds them.
+Views of assigned chapters first pass a streaming de-duplication on
+(user, chapter), held in the JVM state store: rows are spread by that pair,
+so a heavy user's views land on many tasks, and each pair goes on exactly
+once however often it is resent or rewatched, and however late. Each
+(user, course) pair then keeps, as state, how many distinct chapters it has
+seen; when a micro-batch raises that number the pair's tier score may
+change, and only the change (a delta per course) leaves the state operator.
+Per-course totals are folded into a snapshot per batch, so keeping the
+ranking current costs a catalogue-sized write per batch, not a pass over
+all views.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from quarry.streaming.snapshots import latest_batch, read_snapshot, write_snapsh
 
 VIEW_SCHEMA = "user_id bigint, chapter_id bigint, viewed_at timestamp"
 DELTA_SCHEMA = "course_id bigint, delta bigint, pairs bigint"
-STATE_SCHEMA = "chapters array<bigint>, total bigint"
+STATE_SCHEMA = "viewed bigint, total bigint"
 
 
 def _tier(viewed: int, total: int) -> int:
@@ -41,19 +44,15 @@ def _tier(viewed: int, total: int) -> int:
 
 def _update_pair(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        chapters, total = state.get
-        seen = set(chapters)
-    else:
-        seen, total = set(), None
-    before = len(seen)
+    # Each row is a (user, chapter) pair seen for the first time.
+    before, total = state.get if state.exists else (0, None)
+    after = before
     for pdf in batches:
-        seen.update(int(c) for c in pdf["chapter_id"].unique())
+        after += len(pdf)
         total = int(pdf["total"].iloc[0])
-    after = len(seen)
     if after == before:
         return
-    state.update((sorted(seen), total))
+    state.update((after, total))
     delta = _tier(after, total) - _tier(before, total)
     yield pd.DataFrame({"course_id": [int(key[1])], "delta": [delta],
                         "pairs": [1 if before == 0 else 0]})
@@ -62,10 +61,11 @@ def _update_pair(key: tuple, batches: Iterator[pd.DataFrame],
 def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Streaming per-course score changes from a stream of view rows."""
     catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
-    counted = (views.select("user_id", "chapter_id")
-               .where(F.col("chapter_id").isNotNull())
-               .join(catalogue, "chapter_id"))
-    return counted.groupBy("user_id", "course_id").applyInPandasWithState(
+    first_views = (views.select("user_id", "chapter_id")
+                   .where(F.col("chapter_id").isNotNull())
+                   .join(catalogue, "chapter_id")
+                   .dropDuplicates(["user_id", "chapter_id"]))
+    return first_views.groupBy("user_id", "course_id").applyInPandasWithState(
         _update_pair, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
