@@ -232,3 +232,29 @@ def test_native_words_equal_ml_tokenizer(spark, scale):
     ml = Tokenizer(inputCol="text", outputCol="ml").transform(both)
     native = text_ops.tokenize(ml, "text", "native")
     assert native.where(F.col("ml") != F.col("native")).count() == 0
+
+
+def test_accuracy_and_r2_equal_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    from quarry.operators.evaluation import accuracy, r2_score
+    from quarry.plans import vehicles
+    base = scale_dir("sf0.01")
+    preds = messages.sms_spam_classifier(spark, base)
+    ours = accuracy(preds, "label", "prediction").first().accuracy
+    theirs = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                               metricName="accuracy").evaluate(preds)
+    assert ours == pytest.approx(theirs, abs=1e-12)
+    reg = vehicles.fuel_economy_regression(spark, base)
+    ours = r2_score(reg, "label", "prediction").first().r2
+    theirs = RegressionEvaluator(labelCol="label", predictionCol="prediction",
+                                 metricName="r2").evaluate(reg)
+    assert ours == pytest.approx(theirs, rel=1e-9)
+
+
+def test_r2_null_when_labels_constant_or_absent(spark):
+    from quarry.operators.evaluation import r2_score
+    same = spark.createDataFrame([(1.0, 1.5), (1.0, 0.5)], "label double, prediction double")
+    none = spark.createDataFrame([], "label double, prediction double")
+    assert r2_score(same, "label", "prediction").first().r2 is None
+    assert r2_score(none, "label", "prediction").first().r2 is None
