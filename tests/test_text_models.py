@@ -258,3 +258,17 @@ def test_r2_null_when_labels_constant_or_absent(spark):
     none = spark.createDataFrame([], "label double, prediction double")
     assert r2_score(same, "label", "prediction").first().r2 is None
     assert r2_score(none, "label", "prediction").first().r2 is None
+
+
+def test_words_on_generated_texts(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up texts: words, every kind of whitespace, and characters that look
+    # like whitespace to Python but not to Java's \s.
+    pieces = ["a", "Word", "ÉTÉ", "ß", "😀", "x,y", "\"q\"", " ", "\t", "\n", "\r", "\x0b",
+              "\x0c", "\x1c", " ", "  "]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "message_id bigint, text string")
+    got = {r.message_id: r.words for r in text_ops.tokenize(df).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == java_words(t), repr(t)
