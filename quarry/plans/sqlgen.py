@@ -1,4 +1,4 @@
-"""Small generators for the DuckDB reference SQL kept beside the jobs."""
+"""Small generators for the DuckDB check SQL kept beside the jobs."""
 
 from __future__ import annotations
 

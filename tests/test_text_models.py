@@ -21,7 +21,7 @@ from tests.conftest import assert_same_rows, scale_dir
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit (standard tail handling), as a signed integer."""
+    """Pure-Python MurmurHash3 x86 32-bit (standard tail handling), as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
 
     def mix(k):
@@ -79,7 +79,7 @@ def test_tokens_follow_whitespace_rules(spark, small_messages):
     assert got[3] == [""] and got[4] == []
 
 
-def test_reference_hash_matches_known_values():
+def test_python_hash_matches_known_values():
     # Published MurmurHash3 x86_32 check values (seed 0) and HashingTF buckets (seed 42).
     assert murmur3_32(b"", 0) == 0
     assert murmur3_32(b"hello", 0) & 0xFFFFFFFF == 0x248BFA47
@@ -87,7 +87,7 @@ def test_reference_hash_matches_known_values():
     assert murmur3_32(b"abcde") % 262144 == 142320
 
 
-def test_term_counts_match_reference_hash(spark, small_messages):
+def test_term_counts_match_python_hash(spark, small_messages):
     got = {(r.message_id, r.bucket): r["count"]
            for r in text_ops.term_counts(small_messages).collect()}
     want = Counter()
