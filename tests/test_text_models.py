@@ -57,6 +57,7 @@ def java_words(text: str) -> list[str]:
     return parts
 
 
+# Made-up messages for the test, with odd spacing, an empty and a blank text.
 MESSAGES = [
     (1, "ham", "Hello  World\tagain "),
     (2, "spam", " WIN £100 now!!"),
