@@ -90,3 +90,12 @@ def test_bound_by_counts_the_base_table(spark):
 def test_shared_dir_comes_from_the_session(spark):
     path = shared_dir(spark)
     assert path and path == shared_dir(spark)
+
+
+def test_broadcast_bound_counts_bytes(spark):
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k long, text string")
+    assert fits_broadcast(wide, 100, max_bytes=100_000)
+    assert not fits_broadcast(wide, 100, max_bytes=10_000)
+    probe = spark.range(5).withColumnRenamed("id", "k")
+    joined = probe.join(bounded_broadcast(wide, 100, max_bytes=10_000), "k")
+    assert "broadcast" not in joined._jdf.queryExecution().optimizedPlan().toString().lower()
