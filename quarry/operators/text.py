@@ -8,7 +8,7 @@ empty text is a single empty word.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +63,17 @@ def sparse_entries(df: DataFrame, vector: str) -> Column:
                         parsed["v"]["values"].alias("count"))
 
 
+def _hashed(df: DataFrame, key: str, text: str, num_buckets: int) -> DataFrame:
+    words = tokenize(df.select(key, text), text, "_words")
+    return HashingTF(inputCol="_words", outputCol="_tf",
+                     numFeatures=num_buckets).transform(words).select(key, "_tf")
+
+
+def _entries(df: DataFrame, key: str, vector: str, value: str) -> DataFrame:
+    return (df.select(key, F.explode(sparse_entries(df, vector)).alias("e"))
+            .select(key, F.col("e.bucket").alias("bucket"), F.col("e.count").alias(value)))
+
+
 def term_counts(df: DataFrame, key: str = "message_id", text: str = "text",
                 num_buckets: int = DEFAULT_NUM_BUCKETS) -> DataFrame:
     """Words per hashed bucket of each message: ``key, bucket, count`` (double).
@@ -72,11 +83,7 @@ def term_counts(df: DataFrame, key: str = "message_id", text: str = "text",
     ``HashingTF`` stage, which does the counting per message. The counts
     come out already combined per message, so no shuffle is needed.
     """
-    words = tokenize(df.select(key, text), text, "_words")
-    hashed = HashingTF(inputCol="_words", outputCol="_tf",
-                       numFeatures=num_buckets).transform(words)
-    return (hashed.select(key, F.explode(sparse_entries(hashed, "_tf")).alias("e"))
-            .select(key, F.col("e.bucket").alias("bucket"), F.col("e.count").alias("count")))
+    return _entries(_hashed(df, key, text, num_buckets), key, "_tf", "count")
 
 
 def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
@@ -84,18 +91,14 @@ def tfidf(df: DataFrame, key: str = "message_id", text: str = "text",
     """Term counts weighted by ``ln((D + 1) / (df + 1))``: ``key, bucket, weight``.
 
     ``D`` is the number of rows of ``df`` and ``df`` the number of them with a
-    word in the bucket. Document frequencies are combined map-side into a
-    table of at most ``num_buckets`` rows, which is broadcast back to the
-    term counts.
+    word in the bucket. The ML ``IDF`` stage counts both in one pass, adding
+    per-task vectors of ``num_buckets`` document frequencies in a tree, and
+    scales each message's counts; a bucket in every message keeps its entry
+    with weight 0.0.
     """
-    counts = term_counts(df, key, text, num_buckets)
-    docs = df.count()
-    freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log((F.lit(docs) + 1.0) / (F.col("df") + 1.0))
-    weights = freq.select("bucket", idf.alias("idf"))
-    lookup = F.broadcast(weights) if num_buckets <= 4_000_000 else weights
-    return (counts.join(lookup, "bucket")
-            .select(key, "bucket", (F.col("count") * F.col("idf")).alias("weight")))
+    hashed = _hashed(df, key, text, num_buckets)
+    model = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=0).fit(hashed)
+    return _entries(model.transform(hashed), key, "_tfidf", "weight")
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:

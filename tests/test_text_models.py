@@ -273,3 +273,12 @@ def test_words_on_generated_texts(spark):
     got = {r.message_id: r.words for r in text_ops.tokenize(df).collect()}
     for i, t in enumerate(texts):
         assert got[i] == java_words(t), repr(t)
+
+
+def test_tfidf_keeps_zero_weight_for_words_in_every_message(spark):
+    df = spark.createDataFrame([(1, "the cat"), (2, "the dog"), (3, "The")],
+                               "message_id bigint, text string")
+    the = murmur3_32(b"the") % 262144
+    rows = {(r.message_id, r.bucket): r.weight for r in text_ops.tfidf(df).collect()}
+    assert all(rows[(m, the)] == 0.0 for m in (1, 2, 3))
+    assert len(rows) == 5
