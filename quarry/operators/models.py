@@ -41,6 +41,7 @@ def _fit(estimator, train: DataFrame):
 
 
 def non_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose ``columns`` are all non-null."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()

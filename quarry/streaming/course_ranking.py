@@ -14,6 +14,7 @@ all views.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -69,7 +70,15 @@ def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
         _update_pair, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _fold_batch(scores_path: str):
+def _ranking(scores: DataFrame, lookup: DataFrame) -> DataFrame:
+    return (scores.where(F.col("pairs") > 0).join(lookup, "course_id")
+            .select("course_id", "title", F.col("score").cast("bigint").alias("score")))
+
+
+def _fold_batch(output: str, titles: DataFrame):
+    scores_path, ranking_path = os.path.join(output, "scores"), os.path.join(output, "ranking")
+    lookup = bounded_broadcast(titles.select("course_id", "title"))
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         deltas = batch.groupBy("course_id").agg(F.sum("delta").alias("d"),
@@ -85,39 +94,41 @@ def _fold_batch(scores_path: str):
                 (F.coalesce("score", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("score"),
                 (F.coalesce("pairs", F.lit(0)) + F.coalesce("p", F.lit(0))).alias("pairs"))
         write_snapshot(merged.coalesce(1), scores_path, batch_id)
+        current = read_snapshot(spark, scores_path, batch_id)
+        write_snapshot(_ranking(current, lookup).coalesce(1), ranking_path, batch_id)
     return fold
 
 
 def start_course_ranking_stream(spark: SparkSession, views_folder: str, chapters: DataFrame,
-                                scores_path: str, checkpoint: str,
+                                titles: DataFrame, output: str, checkpoint: str,
                                 file_format: str = "parquet",
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Start ranking views from files arriving in ``views_folder``.
 
-    Course scores are written to ``scores_path`` (one snapshot per batch);
-    progress and state go to ``checkpoint``. With ``available_now`` the
-    query processes the files present and stops; otherwise it keeps
-    running. Restarting with the same checkpoint resumes where it stopped.
+    Each micro-batch writes, under ``output``, a snapshot of the per-course
+    scores (``scores``, the running totals) and of the ranking itself
+    (``ranking``: ``course_id, title, score``); progress and state go to
+    ``checkpoint``. With ``available_now`` the query processes the files
+    present and stops; otherwise it keeps running. Restarting with the
+    same checkpoint resumes where it stopped.
     """
     reader = spark.readStream.schema(VIEW_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     deltas = score_deltas(reader.load(views_folder), chapters)
-    writer = (deltas.writeStream.foreachBatch(_fold_batch(scores_path))
+    writer = (deltas.writeStream.foreachBatch(_fold_batch(output, titles))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_ranking(spark: SparkSession, scores_path: str, titles: DataFrame) -> DataFrame:
-    """The ranking as of the newest snapshot: ``course_id, title, score``,
-    score descending then course id; courses with a counted view and a title."""
-    batch = latest_batch(spark, scores_path)
+def current_ranking(spark: SparkSession, output: str) -> DataFrame:
+    """The newest ranking snapshot: ``course_id, title, score``, score
+    descending then course id; courses with a counted view and a title."""
+    ranking_path = os.path.join(output, "ranking")
+    batch = latest_batch(spark, ranking_path)
     if batch is None:
         return spark.createDataFrame([], "course_id bigint, title string, score bigint")
-    scores = read_snapshot(spark, scores_path, batch).where(F.col("pairs") > 0)
-    lookup = bounded_broadcast(titles.select("course_id", "title"))
-    return (scores.join(lookup, "course_id")
-            .select("course_id", "title", F.col("score").cast("bigint").alias("score"))
+    return (read_snapshot(spark, ranking_path, batch)
             .orderBy(F.col("score").desc(), F.col("course_id").asc()))

@@ -20,7 +20,8 @@ LOG_SCHEMA = "level string, datetime string"
 
 def _write(counts_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.coalesce(1), counts_path, batch_id)
+        report = batch.select("level", month_name("month_num").alias("month"), "total")
+        write_snapshot(report.coalesce(1), counts_path, batch_id)
     return write
 
 
@@ -28,7 +29,9 @@ def start_log_counts_stream(spark: SparkSession, logs_folder: str, counts_path:
                             checkpoint: str, file_format: str = "parquet",
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Start counting lines per (level, month number) from ``logs_folder``."""
+    """Start counting lines per (level, month) from ``logs_folder``; each
+    micro-batch writes the whole current table (``level, month, total``) as a
+    snapshot under ``counts_path``."""
     reader = spark.readStream.schema(LOG_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -46,5 +49,4 @@ def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     batch = latest_batch(spark, counts_path)
     if batch is None:
         return spark.createDataFrame([], "level string, month string, total bigint")
-    return read_snapshot(spark, counts_path, batch).select(
-        "level", month_name("month_num").alias("month"), "total")
+    return read_snapshot(spark, counts_path, batch)

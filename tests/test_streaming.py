@@ -45,16 +45,16 @@ def _deliver(spark, rows, inbox, i):
 def test_course_ranking_stream_matches_batch_after_each_restart(spark):
     chapters, titles = _catalogue(spark)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inbox, scores, ckpt = (os.path.join(work, p) for p in ("inbox", "scores", "ckpt"))
+    inbox, output, ckpt = (os.path.join(work, p) for p in ("inbox", "output", "ckpt"))
     os.makedirs(inbox)
     seen = []
     for i, rows in enumerate(DELIVERIES):
         _deliver(spark, rows, inbox, i)
         seen += rows
         q = course_ranking.start_course_ranking_stream(
-            spark, inbox + "/*", chapters, scores, ckpt)
+            spark, inbox + "/*", chapters, titles, output, ckpt)
         q.awaitTermination()
-        got = [tuple(r) for r in course_ranking.current_ranking(spark, scores, titles).collect()]
+        got = [tuple(r) for r in course_ranking.current_ranking(spark, output).collect()]
         views = spark.createDataFrame(seen, VIEWS)
         want = [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
         assert got == want, i
@@ -63,14 +63,14 @@ def test_course_ranking_stream_matches_batch_after_each_restart(spark):
 def test_course_ranking_stream_restart_without_new_files_changes_nothing(spark):
     chapters, titles = _catalogue(spark)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inbox, scores, ckpt = (os.path.join(work, p) for p in ("inbox", "scores", "ckpt"))
+    inbox, output, ckpt = (os.path.join(work, p) for p in ("inbox", "output", "ckpt"))
     os.makedirs(inbox)
     _deliver(spark, DELIVERIES[0] + DELIVERIES[1], inbox, 0)
     for _ in range(2):
-        q = course_ranking.start_course_ranking_stream(spark, inbox + "/*", chapters, scores,
-                                                       ckpt)
+        q = course_ranking.start_course_ranking_stream(spark, inbox + "/*", chapters, titles,
+                                                       output, ckpt)
         q.awaitTermination()
-    got = [tuple(r) for r in course_ranking.current_ranking(spark, scores, titles).collect()]
+    got = [tuple(r) for r in course_ranking.current_ranking(spark, output).collect()]
     views = spark.createDataFrame(DELIVERIES[0] + DELIVERIES[1], VIEWS)
     assert got == [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
 
