@@ -50,3 +50,11 @@ def log_day(c: str | Column) -> Column:
         col, F.lit(LOG_DATETIME_PATTERN)).isNotNull()
     parts = [F.regexp_extract(col, LOG_DATETIME_REGEX, i).cast("int") for i in (1, 2, 3)]
     return F.when(valid, F.make_date(*parts))
+
+
+def log_hour(c: str | Column) -> Column:
+    """Hour of day 0-23 written in a log datetime, or null when it does not parse."""
+    col = _col(c)
+    valid = col.rlike(LOG_DATETIME_REGEX) & F.try_to_timestamp(
+        col, F.lit(LOG_DATETIME_PATTERN)).isNotNull()
+    return F.when(valid, F.regexp_extract(col, LOG_DATETIME_REGEX, 4).cast("int"))

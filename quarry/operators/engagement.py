@@ -165,3 +165,25 @@ def chapters_viewed(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .join(lookup, "chapter_id")
             .groupBy("user_id", "course_id")
             .agg(F.sort_array(F.collect_set("chapter_id")).alias("chapters")))
+
+
+def weekly_new_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Learners reached per course and week: ``course_id, week, new_viewers``.
+
+    A learner counts once per course, in the week (Monday start, UTC) of
+    their earliest timed view of one of its chapters. The
+    earliest view per (user, course) is found with partial minimums, so a
+    heavy user sends one value per course per task.
+    """
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
+    first = (views.select("user_id", "chapter_id", "viewed_at")
+             .where(F.col("viewed_at").isNotNull())
+             .join(lookup, "chapter_id")
+             .groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("first_view")))
+    # The UTC calendar day from epoch microseconds, then the Monday on or
+    # before it: plain date arithmetic, whatever the session time zone.
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("first_view") / F.lit(86_400_000_000)).cast("int"))
+    week = F.next_day(F.date_sub(day, 7), "Mon")
+    return (first.select("course_id", week.alias("week"))
+            .groupBy("course_id", "week").agg(F.count(F.lit(1)).alias("new_viewers")))

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import log_day, log_month, month_name, month_two_digits
+from quarry.functions.dates import (
+    log_day,
+    log_hour,
+    log_month,
+    month_name,
+    month_two_digits,
+)
 
 
 def monthly_number_counts(logs: DataFrame) -> DataFrame:
@@ -110,3 +116,10 @@ def daily_counts(logs: DataFrame) -> DataFrame:
     unparseable or null datetimes under a null day."""
     return (logs.select("level", log_day("datetime").alias("day"))
             .groupBy("level", "day").agg(F.count(F.lit(1)).alias("total")))
+
+
+def hourly_profile(logs: DataFrame) -> DataFrame:
+    """Lines per level and hour of day over all days: ``level, hour, total``;
+    unparseable or null datetimes under a null hour."""
+    return (logs.select("level", log_hour("datetime").alias("hour"))
+            .groupBy("level", "hour").agg(F.count(F.lit(1)).alias("total")))

@@ -79,6 +79,11 @@ def course_chapters_viewed(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.chapters_viewed(_views(spark, base_dir), _chapters(spark, base_dir))
 
 
+def course_weekly_new_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learners whose first timed view of a course falls in each week."""
+    return ops.weekly_new_viewers(_views(spark, base_dir), _chapters(spark, base_dir))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -163,3 +168,13 @@ FROM course_views v JOIN course_chapters c ON v.chapter_id = c.chapter_id
 WHERE c.course_id IS NOT NULL
 GROUP BY v.user_id, c.course_id
 """
+
+COURSE_WEEKLY_NEW_VIEWERS_SQL = """
+SELECT course_id, CAST(date_trunc('week', first_view) AS DATE) AS week,
+       CAST(COUNT(*) AS BIGINT) AS new_viewers
+FROM (SELECT v.user_id, c.course_id, MIN(v.viewed_at) AS first_view
+      FROM course_views v JOIN course_chapters c ON v.chapter_id = c.chapter_id
+      WHERE c.course_id IS NOT NULL AND v.viewed_at IS NOT NULL
+      GROUP BY v.user_id, c.course_id)
+GROUP BY 1, 2
+"""

@@ -52,6 +52,11 @@ def log_level_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.daily_counts(_logs(spark, base_dir))
 
 
+def log_level_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per level and hour of day over all days."""
+    return ops.hourly_profile(_logs(spark, base_dir))
+
+
 def log_level_line_counts_from_text(spark: SparkSession, lines_path: str) -> DataFrame:
     """Lines per level of plain-text ``level:datetime`` log files at ``lines_path``."""
     return ops.level_line_counts(text_line_scan(spark, lines_path))
@@ -121,3 +126,12 @@ SELECT level,
        CAST(COUNT(*) AS BIGINT) AS total
 FROM app_logs GROUP BY 1, 2
 """
+
+LOG_LEVEL_HOURLY_PROFILE_SQL = r"""
+SELECT level,
+       CASE WHEN regexp_full_match(datetime, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}')
+             AND try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN CAST(regexp_extract(datetime, ' (\d{1,2}):', 1) AS INTEGER) END AS hour,
+       CAST(COUNT(*) AS BIGINT) AS total
+FROM app_logs GROUP BY 1, 2
+"""

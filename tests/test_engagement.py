@@ -101,6 +101,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.learner_view_counts, plans.LEARNER_VIEW_COUNTS_SQL, False),
     (plans.course_engagement_by_country, plans.COURSE_ENGAGEMENT_BY_COUNTRY_SQL, False),
     (plans.course_chapters_viewed, plans.COURSE_CHAPTERS_VIEWED_SQL, False),
+    (plans.course_weekly_new_viewers, plans.COURSE_WEEKLY_NEW_VIEWERS_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -133,3 +134,22 @@ def test_chapter_lists_match_completion_counts(spark):
     lists = {(r.user_id, r.course_id): r.chapters
              for r in ops.chapters_viewed(views, chapters).collect()}
     assert lists == {(14, 1): [96, 97], (13, 1): [96], (14, 2): [99], (13, 3): [100]}
+
+
+def test_weekly_new_viewers_ignore_session_time_zone(spark):
+    import datetime as dt
+    views = spark.createDataFrame(
+        [(1, 96, dt.datetime(2016, 1, 4, 0, 30)),    # Monday 00:30 UTC
+         (1, 97, dt.datetime(2016, 1, 20)),          # later view, same course
+         (2, 96, dt.datetime(2016, 1, 3, 23, 30)),   # Sunday 23:30 UTC
+         (3, 99, None)],
+        VIEWS)
+    chapters = spark.createDataFrame([(96, 1), (97, 1), (99, 2)], CHAPTERS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = sorted(tuple(r) for r in ops.weekly_new_viewers(views, chapters).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    plain = sorted(tuple(r) for r in ops.weekly_new_viewers(views, chapters).collect())
+    assert plain == shifted == [(1, dt.date(2015, 12, 28), 1), (1, dt.date(2016, 1, 4), 1)]

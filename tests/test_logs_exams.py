@@ -55,6 +55,7 @@ def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     (log_plans.log_datetime_counts_by_month, log_plans.LOG_DATETIME_COUNTS_BY_MONTH_SQL, True),
     (log_plans.log_level_count, log_plans.LOG_LEVEL_COUNT_SQL, False),
     (log_plans.log_level_daily_counts, log_plans.LOG_LEVEL_DAILY_COUNTS_SQL, False),
+    (log_plans.log_level_hourly_profile, log_plans.LOG_LEVEL_HOURLY_PROFILE_SQL, False),
     (exam_plans.exam_subject_year_summary, exam_plans.EXAM_SUBJECT_YEAR_SUMMARY_SQL, False),
     (exam_plans.exam_subject_filter, exam_plans.EXAM_SUBJECT_FILTER_SQL, False),
     (exam_plans.exam_subject_since_year, exam_plans.EXAM_SUBJECT_SINCE_YEAR_SQL, False),
