@@ -49,7 +49,7 @@ def message_words(df: DataFrame, key: str = "message_id", text: str = "text") ->
             .where(F.col("word").isNotNull()))
 
 
-def sparse_entries(df: DataFrame, vector: str) -> Column:
+def sparse_entries(vector: str) -> Column:
     """The (index, value) pairs of a sparse ML vector column as an array of
     structs ``bucket int, count double``.
 
@@ -70,7 +70,7 @@ def _hashed(df: DataFrame, key: str, text: str, num_buckets: int) -> DataFrame:
 
 
 def _entries(df: DataFrame, key: str, vector: str, value: str) -> DataFrame:
-    return (df.select(key, F.explode(sparse_entries(df, vector)).alias("e"))
+    return (df.select(key, F.explode(sparse_entries(vector)).alias("e"))
             .select(key, F.col("e.bucket").alias("bucket"), F.col("e.count").alias(value)))
 
 
