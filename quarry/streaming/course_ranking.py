@@ -26,37 +26,51 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quarry.functions.scoring import ENGAGEMENT_TIERS
 from quarry.operators.engagement import chapter_catalogue
 from quarry.operators.joins import bounded_broadcast
-from quarry.streaming.snapshots import latest_batch, read_snapshot, write_snapshot
+from quarry.streaming.snapshots import (
+    latest_batch,
+    read_snapshot,
+    start_with_state_partitions,
+    write_snapshot,
+)
 
 VIEW_SCHEMA = "user_id bigint, chapter_id bigint, viewed_at timestamp"
 DELTA_SCHEMA = "course_id bigint, delta bigint, pairs bigint"
 STATE_SCHEMA = "viewed bigint, total bigint"
 
 
-def _tier(viewed: int, total: int) -> int:
-    if viewed == 0:
+def _pair_updater(tiers):
+    """The per-(user, course) state function.
+
+    Built as a closure over plain values so that it is shipped to the
+    executors by value: workers need pandas, not this package.
+    """
+    bounds = [(float(b), int(score)) for b, score in tiers]
+
+    def tier(viewed: int, total: int) -> int:
+        if viewed == 0:
+            return 0
+        share = viewed / total
+        for bound, score in bounds:
+            if share > bound:
+                return score
         return 0
-    share = viewed / total
-    for bound, score in ENGAGEMENT_TIERS:
-        if share > bound:
-            return score
-    return 0
-
-
-def _update_pair(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    # Each row is a (user, chapter) pair seen for the first time.
-    before, total = state.get if state.exists else (0, None)
-    after = before
-    for pdf in batches:
-        after += len(pdf)
-        total = int(pdf["total"].iloc[0])
-    if after == before:
-        return
-    state.update((after, total))
-    delta = _tier(after, total) - _tier(before, total)
-    yield pd.DataFrame({"course_id": [int(key[1])], "delta": [delta],
-                        "pairs": [1 if before == 0 else 0]})
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        # Each row is a (user, chapter) pair seen for the first time.
+        before, total = state.get if state.exists else (0, None)
+        after = before
+        for pdf in batches:
+            after += len(pdf)
+            total = int(pdf["total"].iloc[0])
+        if after == before:
+            return
+        state.update((after, total))
+        delta = tier(after, total) - tier(before, total)
+        yield pd.DataFrame({"course_id": [int(key[1])], "delta": [delta],
+                            "pairs": [1 if before == 0 else 0]})
+
+    return update
 
 
 def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -67,7 +81,8 @@ def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
                    .join(catalogue, "chapter_id")
                    .dropDuplicates(["user_id", "chapter_id"]))
     return first_views.groupBy("user_id", "course_id").applyInPandasWithState(
-        _update_pair, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _pair_updater(ENGAGEMENT_TIERS), DELTA_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def _ranking(scores: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -103,7 +118,8 @@ def start_course_ranking_stream(spark: SparkSession, views_folder: str, chapters
                                 titles: DataFrame, output: str, checkpoint: str,
                                 file_format: str = "parquet",
                                 max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Start ranking views from files arriving in ``views_folder``.
 
     Each micro-batch writes, under ``output``, a snapshot of the per-course
@@ -111,7 +127,9 @@ def start_course_ranking_stream(spark: SparkSession, views_folder: str, chapters
     (``ranking``: ``course_id, title, score``); progress and state go to
     ``checkpoint``. With ``available_now`` the query processes the files
     present and stops; otherwise it keeps running. Restarting with the
-    same checkpoint resumes where it stopped.
+    same checkpoint resumes where it stopped. ``state_partitions`` sets how
+    many partitions the state is split into on the first start (size it to
+    the state: distinct (user, chapter) pairs).
     """
     reader = spark.readStream.schema(VIEW_SCHEMA).format(file_format)
     if max_files_per_trigger:
@@ -120,7 +138,7 @@ def start_course_ranking_stream(spark: SparkSession, views_folder: str, chapters
     writer = (deltas.writeStream.foreachBatch(_fold_batch(output, titles))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def current_ranking(spark: SparkSession, output: str) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.dates import log_month, month_name
-from quarry.streaming.snapshots import latest_batch, read_snapshot, write_snapshot
+from quarry.streaming.snapshots import (
+    latest_batch,
+    read_snapshot,
+    start_with_state_partitions,
+    write_snapshot,
+)
 
 LOG_SCHEMA = "level string, datetime string"
 
@@ -28,10 +33,12 @@ def _write(counts_path: str):
 def start_log_counts_stream(spark: SparkSession, logs_folder: str, counts_path: str,
                             checkpoint: str, file_format: str = "parquet",
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Start counting lines per (level, month) from ``logs_folder``; each
     micro-batch writes the whole current table (``level, month, total``) as a
-    snapshot under ``counts_path``."""
+    snapshot under ``counts_path``. The state is a few dozen keys, so a few
+    ``state_partitions`` suffice."""
     reader = spark.readStream.schema(LOG_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -41,7 +48,7 @@ def start_log_counts_stream(spark: SparkSession, logs_folder: str, counts_path:
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_write(counts_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:

@@ -39,3 +39,22 @@ def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> i
 
 def read_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
+
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
+    """Start a streaming query whose state is split into ``state_partitions``.
+
+    A query fixes its number of state partitions on its first start, from
+    ``spark.sql.shuffle.partitions``, and keeps it in the checkpoint; the
+    setting is applied only while the query starts and then restored.
+    Restarts from a checkpoint keep the recorded number.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from quarry.session import build_session
+from quarry.session import build_session, shared_dir
 
 TABLES = [
     "course_views", "course_chapters", "course_titles", "learners", "app_logs",
@@ -32,14 +31,15 @@ def scale_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="quarry-test-")
     session = build_session("local[8]", "quarry-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": ckpt,
     })
     session.sparkContext.setLogLevel("ERROR")
+    # The shared folder comes from spark.checkpoint.dir when the installation
+    # sets it; otherwise a fresh local folder is made for this run.
+    shared_dir(session)
     yield session
     session.stop()
 

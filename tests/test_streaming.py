@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 
 from quarry.operators import engagement, logs
+from quarry.session import fresh_subdir
 from quarry.streaming import course_ranking, log_counts
 from tests.conftest import normalize_rows
 
@@ -44,9 +44,8 @@ def _deliver(spark, rows, inbox, i):
 
 def test_course_ranking_stream_matches_batch_after_each_restart(spark):
     chapters, titles = _catalogue(spark)
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = fresh_subdir(spark, "stream-test")
     inbox, output, ckpt = (os.path.join(work, p) for p in ("inbox", "output", "ckpt"))
-    os.makedirs(inbox)
     seen = []
     for i, rows in enumerate(DELIVERIES):
         _deliver(spark, rows, inbox, i)
@@ -62,9 +61,8 @@ def test_course_ranking_stream_matches_batch_after_each_restart(spark):
 
 def test_course_ranking_stream_restart_without_new_files_changes_nothing(spark):
     chapters, titles = _catalogue(spark)
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = fresh_subdir(spark, "stream-test")
     inbox, output, ckpt = (os.path.join(work, p) for p in ("inbox", "output", "ckpt"))
-    os.makedirs(inbox)
     _deliver(spark, DELIVERIES[0] + DELIVERIES[1], inbox, 0)
     for _ in range(2):
         q = course_ranking.start_course_ranking_stream(spark, inbox + "/*", chapters, titles,
@@ -81,9 +79,8 @@ def test_log_counts_stream_matches_batch(spark):
         [("WARN", "2015-3-1 0:00:00"), ("WARN", "bad"), ("warn", "2016-12-1 1:00:00"),
          ("INFO", "2016-3-8 4:05:09")],
     ]
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = fresh_subdir(spark, "stream-test")
     inbox, counts, ckpt = (os.path.join(work, p) for p in ("inbox", "counts", "ckpt"))
-    os.makedirs(inbox)
     seen = []
     for i, rows in enumerate(parts):
         (spark.createDataFrame(rows, "level string, datetime string").coalesce(1)
