@@ -10,6 +10,7 @@ scores are summed per course.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scoring import ratio, tier_score
@@ -187,3 +188,50 @@ def weekly_new_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
     week = F.next_day(F.date_sub(day, 7), "Mon")
     return (first.select("course_id", week.alias("week"))
             .groupBy("course_id", "week").agg(F.count(F.lit(1)).alias("new_viewers")))
+
+
+def chapter_positions(chapters: DataFrame) -> DataFrame:
+    """Each assigned chapter's place in its course, 1 for the lowest chapter
+    id: ``chapter_id, course_id, position``. A window per course over the
+    catalogue, whose partitions hold at most one course's chapters."""
+    order = Window.partitionBy("course_id").orderBy("chapter_id")
+    return assigned_chapters(chapters).select(
+        "chapter_id", "course_id", F.row_number().over(order).alias("position"))
+
+
+def dropoff_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """How far learners get through each course: ``course_id, position,
+    chapter_id, viewers, learners, share``.
+
+    ``learners`` counts the users who viewed any chapter of the course,
+    ``viewers`` those who viewed this chapter (0 when nobody did), and
+    ``share`` is their ratio. Views without a user count for nobody;
+    courses no one viewed are absent.
+
+    The view log is read once: each (user, course) gathers its set of
+    chapters, merged map-side, so a heavy user sends at most one course's
+    chapters per task. Each set is then exploded, its first element also
+    marking the user as one learner of the course, and one small aggregate
+    per chapter gives both counts.
+    """
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
+    sets = (views.select("user_id", "chapter_id")
+            .where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+            .join(lookup, "chapter_id")
+            .groupBy("user_id", "course_id")
+            .agg(F.collect_set("chapter_id").alias("seen")))
+    counted = (sets.select("course_id", F.posexplode("seen").alias("i", "chapter_id"))
+               .groupBy("course_id", "chapter_id")
+               .agg(F.count(F.lit(1)).alias("viewers"),
+                    F.count_if(F.col("i") == 0).alias("firsts")))
+    # At most one row per assigned chapter from here on; the per-course sum
+    # of first marks is a window over one course's chapters.
+    per_chapter = (chapter_positions(chapters)
+                   .join(counted, ["course_id", "chapter_id"], "left")
+                   .select("course_id", "position", "chapter_id",
+                           F.coalesce(F.col("viewers"), F.lit(0)).alias("viewers"),
+                           F.sum("firsts").over(Window.partitionBy("course_id"))
+                           .cast("bigint").alias("learners")))
+    return (per_chapter.where(F.col("learners") > 0)
+            .select("course_id", "position", "chapter_id", "viewers", "learners",
+                    ratio(F.col("viewers"), F.col("learners")).alias("share")))

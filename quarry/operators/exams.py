@@ -8,6 +8,7 @@ and markers such as ``ABS`` or ``n/a`` become null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_int
@@ -83,3 +84,23 @@ def subject_year_summary(exams: DataFrame) -> DataFrame:
                  F.count("s").alias("scored"),
                  F.avg("s").alias("mean_score"),
                  F.max("s").alias("best_score")))
+
+
+def center_subject_ranking(exams: DataFrame) -> DataFrame:
+    """Exam centres ranked within each subject (as stored) and year:
+    ``subject, year, exam_center_id, sittings, scored, mean_score, rank``.
+
+    ``rank`` is 1 for the best mean numeric score; centres with no numeric
+    score come last, and equal means go by centre id. The centre totals are
+    built with map-side partial aggregates, so the window only ever sees
+    one row per centre, however many sittings a popular subject has.
+    """
+    totals = (exams.select("subject", "year", "exam_center_id", parse_int("score").alias("s"))
+              .groupBy("subject", "year", "exam_center_id")
+              .agg(F.count(F.lit(1)).alias("sittings"),
+                   F.count("s").alias("scored"),
+                   F.avg("s").alias("mean_score")))
+    order = Window.partitionBy("subject", "year").orderBy(
+        F.col("mean_score").desc_nulls_last(), F.col("exam_center_id").asc_nulls_last())
+    return totals.select("subject", "year", "exam_center_id", "sittings", "scored",
+                         "mean_score", F.row_number().over(order).alias("rank"))

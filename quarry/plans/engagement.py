@@ -84,6 +84,11 @@ def course_weekly_new_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.weekly_new_viewers(_views(spark, base_dir), _chapters(spark, base_dir))
 
 
+def course_dropoff_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course and chapter position, the share of its learners who viewed it."""
+    return ops.dropoff_chapters(_views(spark, base_dir), _chapters(spark, base_dir))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -178,3 +183,23 @@ FROM (SELECT v.user_id, c.course_id, MIN(v.viewed_at) AS first_view
       GROUP BY v.user_id, c.course_id)
 GROUP BY 1, 2
 """
+
+COURSE_DROPOFF_CHAPTERS_SQL = """
+WITH pos AS (
+  SELECT chapter_id, course_id,
+         CAST(ROW_NUMBER() OVER (PARTITION BY course_id ORDER BY chapter_id) AS INTEGER) AS position
+  FROM course_chapters WHERE chapter_id IS NOT NULL AND course_id IS NOT NULL
+),
+seen AS (
+  SELECT DISTINCT v.user_id, p.course_id, p.chapter_id
+  FROM course_views v JOIN pos p ON v.chapter_id = p.chapter_id
+  WHERE v.user_id IS NOT NULL
+),
+learners AS (SELECT course_id, COUNT(DISTINCT user_id) AS learners FROM seen GROUP BY course_id),
+viewers AS (SELECT chapter_id, COUNT(*) AS viewers FROM seen GROUP BY chapter_id)
+SELECT p.course_id, p.position, p.chapter_id, CAST(COALESCE(v.viewers, 0) AS BIGINT) AS viewers,
+       CAST(l.learners AS BIGINT) AS learners,
+       CAST(COALESCE(v.viewers, 0) AS DOUBLE) / CAST(l.learners AS DOUBLE) AS share
+FROM pos p JOIN learners l ON p.course_id = l.course_id
+LEFT JOIN viewers v ON p.chapter_id = v.chapter_id
+"""

@@ -58,6 +58,11 @@ def exam_subject_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.subject_year_summary(_exams(spark, base_dir))
 
 
+def exam_center_subject_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exam centres ranked by mean score within each subject and year."""
+    return ops.center_subject_ranking(_exams(spark, base_dir))
+
+
 _ALL = "student_id, exam_center_id, subject, year, quarter, score, grade"
 
 EXAM_SUBJECT_FILTER_SQL = f"SELECT {_ALL} FROM exam_results WHERE subject = 'Modern Art'"
@@ -89,3 +94,15 @@ SELECT subject, year, CAST(COUNT(*) AS BIGINT) AS sittings, CAST(COUNT(s) AS BIG
 FROM (SELECT subject, year, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
 GROUP BY subject, year
 """
+
+EXAM_CENTER_SUBJECT_RANKING_SQL = """
+SELECT subject, year, exam_center_id, sittings, scored, mean_score,
+       CAST(ROW_NUMBER() OVER (PARTITION BY subject, year
+                               ORDER BY mean_score DESC NULLS LAST,
+                                        exam_center_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT subject, year, exam_center_id, CAST(COUNT(*) AS BIGINT) AS sittings,
+             CAST(COUNT(s) AS BIGINT) AS scored, AVG(s) AS mean_score
+      FROM (SELECT subject, year, exam_center_id, TRY_CAST(trim(score) AS INTEGER) AS s
+            FROM exam_results)
+      GROUP BY subject, year, exam_center_id)
+"""

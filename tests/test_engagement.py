@@ -102,6 +102,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.course_engagement_by_country, plans.COURSE_ENGAGEMENT_BY_COUNTRY_SQL, False),
     (plans.course_chapters_viewed, plans.COURSE_CHAPTERS_VIEWED_SQL, False),
     (plans.course_weekly_new_viewers, plans.COURSE_WEEKLY_NEW_VIEWERS_SQL, False),
+    (plans.course_dropoff_chapters, plans.COURSE_DROPOFF_CHAPTERS_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -153,3 +154,24 @@ def test_weekly_new_viewers_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     plain = sorted(tuple(r) for r in ops.weekly_new_viewers(views, chapters).collect())
     assert plain == shifted == [(1, dt.date(2015, 12, 28), 1), (1, dt.date(2016, 1, 4), 1)]
+
+
+def test_dropoff_small(spark):
+    views, chapters, _ = small_tables(spark)
+    # A view without a user counts for nobody, so chapter 98 stays unviewed.
+    views = views.unionByName(spark.createDataFrame([(None, 98, None)], VIEWS))
+    got = sorted(tuple(r) for r in ops.dropoff_chapters(views, chapters).collect())
+    want = [(1, 1, 96, 2, 2, 1.0), (1, 2, 97, 1, 2, 0.5), (1, 3, 98, 0, 2, 0.0),
+            (2, 1, 99, 1, 1, 1.0), (3, 1, 100, 1, 1, 1.0)]
+    want += [(3, c - 99, c, 0, 1, 0.0) for c in range(101, 110)]
+    assert got == sorted(want)
+
+
+def test_dropoff_learners_match_completion_rows(spark):
+    base = scale_dir("odd")
+    drop = plans.course_dropoff_chapters(spark, base)
+    learners = {r.course_id: r.learners for r in drop.select("course_id", "learners").distinct().collect()}
+    completion = plans.course_completion(spark, base).where(F.col("user_id").isNotNull())
+    counted = {r.course_id: r["count"] for r in completion.groupBy("course_id").count().collect()}
+    assert learners == counted
+    assert drop.where((F.col("share") < 0) | (F.col("share") > 1)).count() == 0

@@ -57,6 +57,7 @@ def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     (log_plans.log_level_daily_counts, log_plans.LOG_LEVEL_DAILY_COUNTS_SQL, False),
     (log_plans.log_level_hourly_profile, log_plans.LOG_LEVEL_HOURLY_PROFILE_SQL, False),
     (exam_plans.exam_subject_year_summary, exam_plans.EXAM_SUBJECT_YEAR_SUMMARY_SQL, False),
+    (exam_plans.exam_center_subject_ranking, exam_plans.EXAM_CENTER_SUBJECT_RANKING_SQL, False),
     (exam_plans.exam_subject_filter, exam_plans.EXAM_SUBJECT_FILTER_SQL, False),
     (exam_plans.exam_subject_since_year, exam_plans.EXAM_SUBJECT_SINCE_YEAR_SQL, False),
     (exam_plans.exam_subject_in_year, exam_plans.EXAM_SUBJECT_IN_YEAR_SQL, False),
@@ -131,3 +132,21 @@ def test_month_parsing_equals_calendar_rules(spark):
     got = [r.m for r in df.select(log_month("datetime").alias("m")).collect()]
     assert got == [_python_month(t) for t in texts]
     assert any(g is not None for g in got) and any(g is None for g in got)
+
+
+def test_center_ranking_orders_means_then_centres(spark):
+    rows = [(1, 1, "French", 2007, 1, "80", "B"), (2, 1, "French", 2007, 2, "60", "C"),
+            (3, 2, "French", 2007, 1, "70", "B"), (4, 2, "French", 2007, 1, "ABS", "F"),
+            (5, 3, "French", 2007, 3, " 90", "A"), (6, 4, "French", 2007, 1, None, "F"),
+            (7, None, "French", 2007, 1, "50", "D"), (8, 1, " French", 2007, 1, "10", "F")]
+    exams = spark.createDataFrame(
+        rows, "student_id bigint, exam_center_id bigint, subject string, year int, quarter int, "
+              "score string, grade string")
+    from quarry.operators.exams import center_subject_ranking
+    got = sorted((tuple(r) for r in center_subject_ranking(exams).collect()),
+                 key=lambda r: (r[0], r[6]))
+    assert got == sorted([
+        ("French", 2007, 3, 1, 1, 90.0, 1), ("French", 2007, 1, 2, 2, 70.0, 2),
+        ("French", 2007, 2, 2, 1, 70.0, 3), ("French", 2007, None, 1, 1, 50.0, 4),
+        ("French", 2007, 4, 1, 0, None, 5), (" French", 2007, 1, 1, 1, 10.0, 1)],
+        key=lambda r: (r[0], r[6]))
