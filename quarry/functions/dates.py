@@ -1,4 +1,4 @@
-"""Parsing the ``year-month-day hour:minute:second`` text of log lines."""
+"""Dates: parsing the ``year-month-day hour:minute:second`` text of log lines, and UTC calendar days of timestamps."""
 
 from __future__ import annotations
 
@@ -58,3 +58,10 @@ def log_hour(c: str | Column) -> Column:
     valid = col.rlike(LOG_DATETIME_REGEX) & F.try_to_timestamp(
         col, F.lit(LOG_DATETIME_PATTERN)).isNotNull()
     return F.when(valid, F.regexp_extract(col, LOG_DATETIME_REGEX, 4).cast("int"))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone:
+    plain arithmetic on its epoch microseconds."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

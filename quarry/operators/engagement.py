@@ -9,10 +9,11 @@ scores are summed per course.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_date
 from quarry.functions.scoring import ratio, tier_score
 from quarry.operators.joins import bounded_broadcast
 
@@ -181,11 +182,8 @@ def weekly_new_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
              .where(F.col("viewed_at").isNotNull())
              .join(lookup, "chapter_id")
              .groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("first_view")))
-    # The UTC calendar day from epoch microseconds, then the Monday on or
-    # before it: plain date arithmetic, whatever the session time zone.
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros("first_view") / F.lit(86_400_000_000)).cast("int"))
-    week = F.next_day(F.date_sub(day, 7), "Mon")
+    # The Monday on or before the UTC day of the first view.
+    week = F.next_day(F.date_sub(utc_date("first_view"), 7), "Mon")
     return (first.select("course_id", week.alias("week"))
             .groupBy("course_id", "week").agg(F.count(F.lit(1)).alias("new_viewers")))
 
@@ -235,3 +233,42 @@ def dropoff_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
     return (per_chapter.where(F.col("learners") > 0)
             .select("course_id", "position", "chapter_id", "viewers", "learners",
                     ratio(F.col("viewers"), F.col("learners")).alias("share")))
+
+
+def _month_index(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def cohort_activity(views: DataFrame, learners: DataFrame) -> DataFrame:
+    """Monthly activity of sign-up cohorts: ``cohort_month, months_since,
+    active_learners, cohort_learners, share``.
+
+    A learner's cohort is the UTC month of their sign-up (the earliest, should
+    a user id repeat); a learner is active in a month when they viewed any
+    chapter then. ``months_since`` counts calendar months from the cohort
+    month, negative for views recorded before the sign-up.
+    ``cohort_learners`` counts every learner of the cohort, active or not.
+    Views without a time or without a learner row are left out.
+
+    The view log is reduced to distinct (user, month) rows with map-side
+    partial dedup before it meets the learners, so even a user with a third
+    of all views adds only one row per active month to the join.
+    """
+    active = (views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull())
+              .select("user_id", F.trunc(utc_date("viewed_at"), "month").alias("month"))
+              .distinct())
+    cohorts = (learners.where(F.col("user_id").isNotNull() & F.col("signed_up_at").isNotNull())
+               .groupBy("user_id").agg(F.min("signed_up_at").alias("signed_up_at"))
+               .select("user_id", F.trunc(utc_date("signed_up_at"), "month").alias("cohort_month")))
+    sizes = (cohorts.groupBy("cohort_month")
+             .agg(F.count(F.lit(1)).alias("cohort_learners")))
+    counts = (active.join(cohorts, "user_id")
+              .select("cohort_month",
+                      (_month_index(F.col("month")) - _month_index(F.col("cohort_month")))
+                      .alias("months_since"))
+              .groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_learners")))
+    # One row per cohort month: a few hundred at most, whatever the data size.
+    return (counts.join(F.broadcast(sizes), "cohort_month")
+            .select("cohort_month", "months_since", "active_learners", "cohort_learners",
+                    ratio(F.col("active_learners"), F.col("cohort_learners")).alias("share")))

@@ -89,6 +89,11 @@ def course_dropoff_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.dropoff_chapters(_views(spark, base_dir), _chapters(spark, base_dir))
 
 
+def learner_cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active learners of each sign-up month cohort in each month since sign-up."""
+    return ops.cohort_activity(_views(spark, base_dir), read_table(spark, base_dir, "learners"))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -203,3 +208,26 @@ SELECT p.course_id, p.position, p.chapter_id, CAST(COALESCE(v.viewers, 0) AS BIG
 FROM pos p JOIN learners l ON p.course_id = l.course_id
 LEFT JOIN viewers v ON p.chapter_id = v.chapter_id
 """
+
+LEARNER_COHORT_ACTIVITY_SQL = """
+WITH cohorts AS (
+  SELECT user_id, CAST(date_trunc('month', MIN(signed_up_at)) AS DATE) AS cohort_month
+  FROM learners WHERE user_id IS NOT NULL AND signed_up_at IS NOT NULL GROUP BY user_id
+),
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', viewed_at) AS DATE) AS month
+  FROM course_views WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL
+),
+counts AS (
+  SELECT c.cohort_month,
+         CAST((year(a.month) * 12 + month(a.month)) - (year(c.cohort_month) * 12 + month(c.cohort_month))
+              AS INTEGER) AS months_since,
+         CAST(COUNT(*) AS BIGINT) AS active_learners
+  FROM active a JOIN cohorts c ON a.user_id = c.user_id
+  GROUP BY 1, 2
+),
+sizes AS (SELECT cohort_month, CAST(COUNT(*) AS BIGINT) AS cohort_learners FROM cohorts GROUP BY 1)
+SELECT n.cohort_month, n.months_since, n.active_learners, s.cohort_learners,
+       CAST(n.active_learners AS DOUBLE) / CAST(s.cohort_learners AS DOUBLE) AS share
+FROM counts n JOIN sizes s ON n.cohort_month = s.cohort_month
+"""

@@ -103,6 +103,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.course_chapters_viewed, plans.COURSE_CHAPTERS_VIEWED_SQL, False),
     (plans.course_weekly_new_viewers, plans.COURSE_WEEKLY_NEW_VIEWERS_SQL, False),
     (plans.course_dropoff_chapters, plans.COURSE_DROPOFF_CHAPTERS_SQL, False),
+    (plans.learner_cohort_activity, plans.LEARNER_COHORT_ACTIVITY_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -175,3 +176,31 @@ def test_dropoff_learners_match_completion_rows(spark):
     counted = {r.course_id: r["count"] for r in completion.groupBy("course_id").count().collect()}
     assert learners == counted
     assert drop.where((F.col("share") < 0) | (F.col("share") > 1)).count() == 0
+
+
+def test_cohort_activity_small(spark):
+    import datetime as dt
+    # Made-up learners and views around a month boundary.
+    learners = spark.createDataFrame(
+        [(1, "A", "de", dt.datetime(2016, 1, 31, 23, 30)),
+         (2, "B", "fr", dt.datetime(2016, 2, 1)),
+         (3, "C", None, dt.datetime(2016, 1, 5)),    # never viewed
+         (4, "D", "us", None)],                      # no sign-up time
+        "user_id bigint, name string, country string, signed_up_at timestamp")
+    views = spark.createDataFrame(
+        [(1, 96, dt.datetime(2016, 1, 31, 23, 50)), (1, 97, dt.datetime(2016, 2, 1, 0, 10)),
+         (1, 98, dt.datetime(2016, 2, 15)), (1, 96, dt.datetime(2015, 12, 20)),
+         (1, 96, None), (2, 99, dt.datetime(2016, 3, 1)),
+         (9, 96, dt.datetime(2016, 1, 10)),           # no learner row
+         (4, 96, dt.datetime(2016, 1, 10))],
+        VIEWS)
+    jan, feb = dt.date(2016, 1, 1), dt.date(2016, 2, 1)
+    want = [(jan, -1, 1, 2, 0.5), (jan, 0, 1, 2, 0.5), (jan, 1, 1, 2, 0.5), (feb, 1, 1, 1, 1.0)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = sorted(tuple(r) for r in ops.cohort_activity(views, learners).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(tuple(r) for r in ops.cohort_activity(views, learners).collect()) == want
+    assert shifted == want
