@@ -104,3 +104,25 @@ def center_subject_ranking(exams: DataFrame) -> DataFrame:
         F.col("mean_score").desc_nulls_last(), F.col("exam_center_id").asc_nulls_last())
     return totals.select("subject", "year", "exam_center_id", "sittings", "scored",
                          "mean_score", F.row_number().over(order).alias("rank"))
+
+
+def grade_distribution(exams: DataFrame) -> DataFrame:
+    """How grades spread within each subject (as stored) and year:
+    ``subject, year, grade, sittings, share, lowest_score, highest_score``.
+
+    ``share`` is the grade's part of the subject's sittings that year; the
+    lowest and highest numeric scores show the band each grade covers
+    (null when none of its scores is numeric). A null grade is a group of
+    its own. Counts are partial aggregates per task; the share is a window
+    over the few grade rows of one subject and year.
+    """
+    bands = (exams.select("subject", "year", "grade", parse_int("score").alias("s"))
+             .groupBy("subject", "year", "grade")
+             .agg(F.count(F.lit(1)).alias("sittings"),
+                  F.min("s").alias("lowest_score"),
+                  F.max("s").alias("highest_score")))
+    total = F.sum("sittings").over(Window.partitionBy("subject", "year"))
+    return bands.select("subject", "year", "grade", "sittings",
+                        F.try_divide(F.col("sittings").cast("double"), total.cast("double"))
+                        .alias("share"),
+                        "lowest_score", "highest_score")

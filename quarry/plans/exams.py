@@ -63,6 +63,11 @@ def exam_center_subject_ranking(spark: SparkSession, base_dir: str) -> DataFrame
     return ops.center_subject_ranking(_exams(spark, base_dir))
 
 
+def exam_grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sittings, share and score band of each grade per subject and year."""
+    return ops.grade_distribution(_exams(spark, base_dir))
+
+
 _ALL = "student_id, exam_center_id, subject, year, quarter, score, grade"
 
 EXAM_SUBJECT_FILTER_SQL = f"SELECT {_ALL} FROM exam_results WHERE subject = 'Modern Art'"
@@ -106,3 +111,13 @@ FROM (SELECT subject, year, exam_center_id, CAST(COUNT(*) AS BIGINT) AS sittings
             FROM exam_results)
       GROUP BY subject, year, exam_center_id)
 """
+
+EXAM_GRADE_DISTRIBUTION_SQL = """
+SELECT subject, year, grade, sittings,
+       CAST(sittings AS DOUBLE) / CAST(SUM(sittings) OVER (PARTITION BY subject, year) AS DOUBLE) AS share,
+       lowest_score, highest_score
+FROM (SELECT subject, year, grade, CAST(COUNT(*) AS BIGINT) AS sittings,
+             MIN(s) AS lowest_score, MAX(s) AS highest_score
+      FROM (SELECT subject, year, grade, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
+      GROUP BY subject, year, grade)
+"""

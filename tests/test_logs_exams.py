@@ -58,6 +58,7 @@ def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     (log_plans.log_level_hourly_profile, log_plans.LOG_LEVEL_HOURLY_PROFILE_SQL, False),
     (exam_plans.exam_subject_year_summary, exam_plans.EXAM_SUBJECT_YEAR_SUMMARY_SQL, False),
     (exam_plans.exam_center_subject_ranking, exam_plans.EXAM_CENTER_SUBJECT_RANKING_SQL, False),
+    (exam_plans.exam_grade_distribution, exam_plans.EXAM_GRADE_DISTRIBUTION_SQL, False),
     (exam_plans.exam_subject_filter, exam_plans.EXAM_SUBJECT_FILTER_SQL, False),
     (exam_plans.exam_subject_since_year, exam_plans.EXAM_SUBJECT_SINCE_YEAR_SQL, False),
     (exam_plans.exam_subject_in_year, exam_plans.EXAM_SUBJECT_IN_YEAR_SQL, False),
@@ -150,3 +151,17 @@ def test_center_ranking_orders_means_then_centres(spark):
         ("French", 2007, 2, 2, 1, 70.0, 3), ("French", 2007, None, 1, 1, 50.0, 4),
         ("French", 2007, 4, 1, 0, None, 5), (" French", 2007, 1, 1, 1, 10.0, 1)],
         key=lambda r: (r[0], r[6]))
+
+
+def test_grade_distribution_small(spark):
+    rows = [(1, 1, "Math", 2010, 1, "95", "A"), (2, 1, "Math", 2010, 1, "88", "A"),
+            (3, 2, "Math", 2010, 2, "ABS", "F"), (4, 2, "Math", 2010, 2, "40", "F"),
+            (5, 2, "Math", 2010, 3, "55", None), (6, 3, "Math", 2011, 1, "n/a", "B")]
+    exams = spark.createDataFrame(
+        rows, "student_id bigint, exam_center_id bigint, subject string, year int, quarter int, "
+              "score string, grade string")
+    from quarry.operators.exams import grade_distribution
+    got = sorted((tuple(r) for r in grade_distribution(exams).collect()),
+                 key=lambda r: (r[1], r[2] or ""))
+    assert got == [("Math", 2010, None, 1, 0.2, 55, 55), ("Math", 2010, "A", 2, 0.4, 88, 95),
+                   ("Math", 2010, "F", 2, 0.4, 40, 40), ("Math", 2011, "B", 1, 1.0, None, None)]
