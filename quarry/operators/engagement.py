@@ -272,3 +272,29 @@ def cohort_activity(views: DataFrame, learners: DataFrame) -> DataFrame:
     return (counts.join(F.broadcast(sizes), "cohort_month")
             .select("cohort_month", "months_since", "active_learners", "cohort_learners",
                     ratio(F.col("active_learners"), F.col("cohort_learners")).alias("share")))
+
+
+def rewatch_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Chapters learners come back to: ``course_id, chapter_id, learners,
+    views, rewatches``.
+
+    A view is one (user, chapter, time) event: resent rows are the same view,
+    and views without a time count as one per user and chapter. ``learners``
+    counts the users who viewed the chapter, ``views`` their views and
+    ``rewatches`` the views beyond each learner's first. Views without a
+    user are left out; only assigned chapters are reported.
+
+    Events are de-duplicated with map-side partial dedup on (user, chapter,
+    time), then counted per (user, chapter) and summed per chapter with
+    partial aggregates, so a heavy user adds one row per chapter per task.
+    """
+    lookup = bounded_broadcast(assigned_chapters(chapters), bound_by=chapters)
+    events = (views.select("user_id", "chapter_id", "viewed_at")
+              .where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
+              .distinct())
+    per_learner = events.groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("n"))
+    per_chapter = (per_learner.groupBy("chapter_id")
+                   .agg(F.count(F.lit(1)).alias("learners"), F.sum("n").alias("views")))
+    return (per_chapter.join(lookup, "chapter_id")
+            .select("course_id", "chapter_id", "learners", "views",
+                    (F.col("views") - F.col("learners")).alias("rewatches")))

@@ -94,6 +94,11 @@ def learner_cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.cohort_activity(_views(spark, base_dir), read_table(spark, base_dir, "learners"))
 
 
+def course_rewatch_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learners, views and rewatches of each assigned chapter."""
+    return ops.rewatch_chapters(_views(spark, base_dir), _chapters(spark, base_dir))
+
+
 COUNTED_VIEWS_SQL = """
 WITH chap AS (
   SELECT c.chapter_id, c.course_id, s.total
@@ -231,3 +236,18 @@ SELECT n.cohort_month, n.months_since, n.active_learners, s.cohort_learners,
        CAST(n.active_learners AS DOUBLE) / CAST(s.cohort_learners AS DOUBLE) AS share
 FROM counts n JOIN sizes s ON n.cohort_month = s.cohort_month
 """
+
+COURSE_REWATCH_CHAPTERS_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, chapter_id, viewed_at FROM course_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL
+),
+per_chapter AS (
+  SELECT chapter_id, COUNT(DISTINCT user_id) AS learners, COUNT(*) AS views
+  FROM events GROUP BY chapter_id
+)
+SELECT c.course_id, p.chapter_id, CAST(p.learners AS BIGINT) AS learners,
+       CAST(p.views AS BIGINT) AS views, CAST(p.views - p.learners AS BIGINT) AS rewatches
+FROM per_chapter p JOIN course_chapters c ON p.chapter_id = c.chapter_id
+WHERE c.course_id IS NOT NULL
+"""

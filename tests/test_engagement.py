@@ -104,6 +104,7 @@ def test_empty_views_give_empty_ranking(spark):
     (plans.course_weekly_new_viewers, plans.COURSE_WEEKLY_NEW_VIEWERS_SQL, False),
     (plans.course_dropoff_chapters, plans.COURSE_DROPOFF_CHAPTERS_SQL, False),
     (plans.learner_cohort_activity, plans.LEARNER_COHORT_ACTIVITY_SQL, False),
+    (plans.course_rewatch_chapters, plans.COURSE_REWATCH_CHAPTERS_SQL, False),
 ])
 def test_matches_sql(spark, duck_views, scale, job, sql, ordered):
     base = scale_dir(scale)
@@ -204,3 +205,18 @@ def test_cohort_activity_small(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(tuple(r) for r in ops.cohort_activity(views, learners).collect()) == want
     assert shifted == want
+
+
+def test_rewatch_small(spark):
+    import datetime as dt
+    t1, t2 = dt.datetime(2016, 1, 1), dt.datetime(2016, 1, 2)
+    views = spark.createDataFrame(
+        [(1, 96, t1), (1, 96, t1),            # a resend: one view
+         (1, 96, t2), (1, 96, None), (1, 96, None),
+         (2, 96, t1), (2, 97, t2),
+         (None, 97, t1),                      # no user
+         (3, 301, t1), (3, 5000, t1)],        # unassigned and unknown chapters
+        VIEWS)
+    chapters = spark.createDataFrame([(96, 1), (97, 1), (98, 1), (301, None)], CHAPTERS)
+    got = sorted(tuple(r) for r in ops.rewatch_chapters(views, chapters).collect())
+    assert got == [(1, 96, 2, 4, 2), (1, 97, 1, 1, 0)]
