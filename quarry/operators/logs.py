@@ -9,6 +9,7 @@ merged: every March lands in one row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import (
@@ -123,3 +124,31 @@ def hourly_profile(logs: DataFrame) -> DataFrame:
     unparseable or null datetimes under a null hour."""
     return (logs.select("level", log_hour("datetime").alias("hour"))
             .groupBy("level", "hour").agg(F.count(F.lit(1)).alias("total")))
+
+
+def level_gaps(logs: DataFrame) -> DataFrame:
+    """Silent periods of each level: ``level, first_day, last_day,
+    active_days, longest_gap_days, gap_start``.
+
+    Between the first and the last calendar day with a parseable line of a
+    level, ``longest_gap_days`` is the longest run of days without one (0
+    when every day has a line) and ``gap_start`` its first day (the earliest
+    such run on ties, null when there is none). Unparseable and null
+    datetimes are left out; levels with none parseable are absent.
+
+    The log is reduced to distinct (level, day) rows with map-side partial
+    dedup, so the window per level sees at most one row per calendar day,
+    however many lines a busy level writes.
+    """
+    days = (logs.select("level", log_day("datetime").alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    prev = F.lag("day").over(Window.partitionBy("level").orderBy("day"))
+    steps = days.select("level", "day", (F.datediff(F.col("day"), prev) - 1).alias("gap"))
+    silent = F.col("gap") > 0
+    # Largest gap first, then the earliest day ending one.
+    order = F.when(silent, F.struct((-F.col("gap")).alias("g"), F.col("day").alias("d")))
+    return (steps.groupBy("level")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.count(F.lit(1)).alias("active_days"),
+                 F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
+                 F.min_by(F.date_sub(F.col("day"), F.col("gap")), order).alias("gap_start")))

@@ -62,6 +62,11 @@ def log_level_line_counts_from_text(spark: SparkSession, lines_path: str) -> Dat
     return ops.level_line_counts(text_line_scan(spark, lines_path))
 
 
+def log_level_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The longest run of days without a line of each level."""
+    return ops.level_gaps(_logs(spark, base_dir))
+
+
 # Month number of a datetime text, or NULL when it is not a real
 # year-month-day hour:minute:second value.
 _MONTH_SQL = r"""
@@ -135,3 +140,23 @@ SELECT level,
        CAST(COUNT(*) AS BIGINT) AS total
 FROM app_logs GROUP BY 1, 2
 """
+
+LOG_LEVEL_GAPS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT level, CAST(try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+  FROM app_logs
+  WHERE regexp_full_match(datetime, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}')
+    AND try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+s AS (
+  SELECT level, day,
+         CAST(datediff('day', lag(day) OVER (PARTITION BY level ORDER BY day), day) - 1 AS INTEGER) AS gap
+  FROM d
+),
+g AS (SELECT level, MAX(gap) AS longest FROM s GROUP BY level)
+SELECT s.level, MIN(s.day) AS first_day, MAX(s.day) AS last_day,
+       CAST(COUNT(*) AS BIGINT) AS active_days, CAST(COALESCE(g.longest, 0) AS INTEGER) AS longest_gap_days,
+       MIN(CASE WHEN s.gap > 0 AND s.gap = g.longest THEN s.day - s.gap END) AS gap_start
+FROM s JOIN g ON s.level IS NOT DISTINCT FROM g.level
+GROUP BY s.level, g.longest
+"""

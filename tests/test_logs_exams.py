@@ -56,6 +56,7 @@ def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     (log_plans.log_level_count, log_plans.LOG_LEVEL_COUNT_SQL, False),
     (log_plans.log_level_daily_counts, log_plans.LOG_LEVEL_DAILY_COUNTS_SQL, False),
     (log_plans.log_level_hourly_profile, log_plans.LOG_LEVEL_HOURLY_PROFILE_SQL, False),
+    (log_plans.log_level_gaps, log_plans.LOG_LEVEL_GAPS_SQL, False),
     (exam_plans.exam_subject_year_summary, exam_plans.EXAM_SUBJECT_YEAR_SUMMARY_SQL, False),
     (exam_plans.exam_center_subject_ranking, exam_plans.EXAM_CENTER_SUBJECT_RANKING_SQL, False),
     (exam_plans.exam_grade_distribution, exam_plans.EXAM_GRADE_DISTRIBUTION_SQL, False),
@@ -165,3 +166,23 @@ def test_grade_distribution_small(spark):
                  key=lambda r: (r[1], r[2] or ""))
     assert got == [("Math", 2010, None, 1, 0.2, 55, 55), ("Math", 2010, "A", 2, 0.4, 88, 95),
                    ("Math", 2010, "F", 2, 0.4, 40, 40), ("Math", 2011, "B", 1, 1.0, None, None)]
+
+
+def test_level_gaps_small(spark):
+    import datetime as dt
+    lines = [("WARN", "2016-1-1 0:00:00"), ("WARN", "2016-1-2 3:00:00"), ("WARN", "2016-1-5 4:00:00"),
+             ("WARN", "2016-1-9 23:59:59"), ("WARN", "2016-2-30 1:00:00"),   # not a real date
+             ("ERROR", "2016-2-1 1:00:00"), ("ERROR", "2016-2-4 1:00:00"),
+             ("ERROR", "2016-2-7 1:00:00"),                                   # two gaps of 2 days
+             ("INFO", "2016-3-7 4:05:09"), ("INFO", "2016-3-7 5:05:09"),
+             ("FATAL", "2015-12-31 1:00:00"), ("FATAL", "2016-1-2 1:00:00"),
+             ("DEBUG", "x"), ("DEBUG", None), (None, "2016-1-1 1:00:00")]
+    logs = spark.createDataFrame(lines, LOGS)
+    got = sorted((tuple(r) for r in log_ops.level_gaps(logs).collect()), key=lambda r: r[0] or "")
+    d = dt.date
+    assert got == [
+        (None, d(2016, 1, 1), d(2016, 1, 1), 1, 0, None),
+        ("ERROR", d(2016, 2, 1), d(2016, 2, 7), 3, 2, d(2016, 2, 2)),
+        ("FATAL", d(2015, 12, 31), d(2016, 1, 2), 2, 1, d(2016, 1, 1)),
+        ("INFO", d(2016, 3, 7), d(2016, 3, 7), 1, 0, None),
+        ("WARN", d(2016, 1, 1), d(2016, 1, 9), 4, 3, d(2016, 1, 6))]
