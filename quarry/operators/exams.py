@@ -126,3 +126,24 @@ def grade_distribution(exams: DataFrame) -> DataFrame:
                         F.try_divide(F.col("sittings").cast("double"), total.cast("double"))
                         .alias("share"),
                         "lowest_score", "highest_score")
+
+
+def student_progress(exams: DataFrame) -> DataFrame:
+    """How each student's scores move in each subject (as stored):
+    ``student_id, subject, first_year, first_mean, last_year, last_mean,
+    change``.
+
+    Only sittings with a numeric score count: the first and last years are
+    those with one, the means are over that year's numeric scores, and
+    ``change`` is the last mean minus the first (0.0 for a single year).
+    Pairs without any numeric score are absent. Year means are partial
+    aggregates per task; the second aggregate sees one row per year.
+    """
+    yearly = (exams.select("student_id", "subject", "year", parse_int("score").alias("s"))
+              .where(F.col("s").isNotNull())
+              .groupBy("student_id", "subject", "year").agg(F.avg("s").alias("mean")))
+    ends = (yearly.groupBy("student_id", "subject")
+            .agg(F.min("year").alias("first_year"), F.min_by("mean", "year").alias("first_mean"),
+                 F.max("year").alias("last_year"), F.max_by("mean", "year").alias("last_mean")))
+    return ends.select("student_id", "subject", "first_year", "first_mean", "last_year",
+                       "last_mean", (F.col("last_mean") - F.col("first_mean")).alias("change"))

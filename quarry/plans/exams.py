@@ -68,6 +68,11 @@ def exam_grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.grade_distribution(_exams(spark, base_dir))
 
 
+def exam_student_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's mean score per subject in their first and last scored year."""
+    return ops.student_progress(_exams(spark, base_dir))
+
+
 _ALL = "student_id, exam_center_id, subject, year, quarter, score, grade"
 
 EXAM_SUBJECT_FILTER_SQL = f"SELECT {_ALL} FROM exam_results WHERE subject = 'Modern Art'"
@@ -121,3 +126,20 @@ FROM (SELECT subject, year, grade, CAST(COUNT(*) AS BIGINT) AS sittings,
       FROM (SELECT subject, year, grade, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
       GROUP BY subject, year, grade)
 """
+
+EXAM_STUDENT_PROGRESS_SQL = """
+WITH yearly AS (
+  SELECT student_id, subject, year, AVG(s) AS mean
+  FROM (SELECT student_id, subject, year, TRY_CAST(trim(score) AS INTEGER) AS s FROM exam_results)
+  WHERE s IS NOT NULL
+  GROUP BY student_id, subject, year
+),
+ends AS (
+  SELECT student_id, subject, MIN(year) AS first_year, arg_min(mean, year) AS first_mean,
+         MAX(year) AS last_year, arg_max(mean, year) AS last_mean
+  FROM yearly GROUP BY student_id, subject
+)
+SELECT student_id, subject, first_year, first_mean, last_year, last_mean,
+       last_mean - first_mean AS change
+FROM ends
+"""

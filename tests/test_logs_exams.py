@@ -60,6 +60,7 @@ def test_level_lines_keep_blanks_and_split_at_first_colon(spark):
     (exam_plans.exam_subject_year_summary, exam_plans.EXAM_SUBJECT_YEAR_SUMMARY_SQL, False),
     (exam_plans.exam_center_subject_ranking, exam_plans.EXAM_CENTER_SUBJECT_RANKING_SQL, False),
     (exam_plans.exam_grade_distribution, exam_plans.EXAM_GRADE_DISTRIBUTION_SQL, False),
+    (exam_plans.exam_student_progress, exam_plans.EXAM_STUDENT_PROGRESS_SQL, False),
     (exam_plans.exam_subject_filter, exam_plans.EXAM_SUBJECT_FILTER_SQL, False),
     (exam_plans.exam_subject_since_year, exam_plans.EXAM_SUBJECT_SINCE_YEAR_SQL, False),
     (exam_plans.exam_subject_in_year, exam_plans.EXAM_SUBJECT_IN_YEAR_SQL, False),
@@ -186,3 +187,20 @@ def test_level_gaps_small(spark):
         ("FATAL", d(2015, 12, 31), d(2016, 1, 2), 2, 1, d(2016, 1, 1)),
         ("INFO", d(2016, 3, 7), d(2016, 3, 7), 1, 0, None),
         ("WARN", d(2016, 1, 1), d(2016, 1, 9), 4, 3, d(2016, 1, 6))]
+
+
+def test_student_progress_small(spark):
+    rows = [(1, 1, "Math", 2010, 1, "50", "D"), (1, 1, "Math", 2010, 2, "70", "B"),
+            (1, 1, "Math", 2012, 1, "80", "A"), (1, 1, "Math", 2013, 1, "ABS", "F"),
+            (1, 1, "Math", 2009, 1, None, "F"),          # no numeric score: not a scored year
+            (2, 1, "Math", 2011, 1, " 65", "C"),
+            (3, 2, "Math", 2011, 1, "n/a", "F"),         # never scored
+            (1, 1, " Math", 2014, 1, "90", "A")]
+    exams = spark.createDataFrame(
+        rows, "student_id bigint, exam_center_id bigint, subject string, year int, quarter int, "
+              "score string, grade string")
+    from quarry.operators.exams import student_progress
+    got = sorted(tuple(r) for r in student_progress(exams).collect())
+    assert got == [(1, " Math", 2014, 90.0, 2014, 90.0, 0.0),
+                   (1, "Math", 2010, 60.0, 2012, 80.0, 20.0),
+                   (2, "Math", 2011, 65.0, 2011, 65.0, 0.0)]
