@@ -127,3 +127,33 @@ def content_word_counts(df: DataFrame, stop_words: DataFrame, key: str = "messag
     words = message_words(df, key, text).select("word").where(F.col("word") != "")
     return (words.join(_stop_list(stop_words), "word", "left_anti")
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def word_spam_shares(df: DataFrame, stop_words: DataFrame, is_spam: Column,
+                     min_messages: int = 5, key: str = "message_id",
+                     text: str = "text") -> DataFrame:
+    """How strongly each content word points to spam:
+    ``word, messages, spam_messages, spam_share``.
+
+    ``is_spam`` is a boolean over the rows of ``df``; rows where it is null
+    (unlabelled messages) are left out. A message counts once per word however
+    often the word appears in it, and exact repeated rows count once. Only
+    non-empty words outside the stop list found in at least ``min_messages``
+    messages are reported.
+
+    Repeated rows collapse in a map-side partial aggregate, each text's words
+    are de-duplicated inside its own row (``array_distinct``), stop words go by
+    a broadcast anti-join, and the per-word counts are combined map-side before
+    the one shuffle on ``word``, so a word found in most messages never piles
+    up in one task.
+    """
+    rows = (df.select(key, text, is_spam.alias("_spam"))
+            .where(F.col("_spam").isNotNull()).dropDuplicates())
+    words = (rows.select("_spam", F.explode(F.array_distinct(words_of(text))).alias("word"))
+             .where(F.col("word") != ""))
+    return (words.join(_stop_list(stop_words), "word", "left_anti")
+            .groupBy("word")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("_spam"), 1)).alias("spam_messages"))
+            .where(F.col("messages") >= min_messages)
+            .withColumn("spam_share", F.col("spam_messages") / F.col("messages")))

@@ -5,6 +5,7 @@ spam filter."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.hashing import is_train
 from quarry.operators import models
@@ -59,6 +60,16 @@ def sms_content_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.content_word_counts(_messages(spark, base_dir), _stop_words(spark, base_dir))
 
 
+def sms_spam_words(spark: SparkSession, base_dir: str, min_messages: int = 5) -> DataFrame:
+    """Content words found in at least ``min_messages`` labelled messages, with
+    the share of those messages labelled spam, to see which words the spam
+    filter learns from: ``word, messages, spam_messages, spam_share``."""
+    msgs = _messages(spark, base_dir)
+    return ops.word_spam_shares(msgs, _stop_words(spark, base_dir),
+                                F.when(F.col("label").isNotNull(), F.col("label") == "spam"),
+                                min_messages)
+
+
 def sms_spam_report(spark: SparkSession, base_dir: str) -> models.ClassifierResult:
     """Naive Bayes spam filter: predictions, confusion matrix and accuracy."""
     return models.naive_bayes_text(sms_cleanse(spark, base_dir), "message_id", "label",
@@ -108,3 +119,18 @@ FROM {_WORDS}
 WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
 GROUP BY word
 """
+
+SMS_SPAM_WORDS_SQL = f"""
+WITH m AS (SELECT DISTINCT message_id, text, label = 'spam' AS spam
+           FROM sms_messages WHERE label IS NOT NULL),
+     w AS (SELECT DISTINCT message_id, text, spam, word
+           FROM (SELECT message_id, text, spam,
+                        unnest(regexp_split_to_array(lower(text), '{_WS}')) AS word FROM m))
+SELECT word, CAST(COUNT(*) AS BIGINT) AS messages,
+       CAST(COUNT(*) FILTER (WHERE spam) AS BIGINT) AS spam_messages,
+       COUNT(*) FILTER (WHERE spam) / COUNT(*) AS spam_share
+FROM w
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY word
+HAVING COUNT(*) >= 5
+"""

@@ -125,12 +125,37 @@ def test_stop_words_exact_match(spark, small_messages):
     (messages.sms_train_test_split, messages.SMS_TRAIN_TEST_SPLIT_SQL),
     (messages.sms_stopword_flags, messages.SMS_STOPWORD_FLAGS_SQL),
     (messages.sms_content_word_counts, messages.SMS_CONTENT_WORD_COUNTS_SQL),
+    (messages.sms_spam_words, messages.SMS_SPAM_WORDS_SQL),
 ])
 def test_messages_match_sql(spark, duck_views, scale, job, sql):
     base = scale_dir(scale)
     assert_same_rows(job(spark, base), duck_views(base).execute(sql).fetchall())
 
 
+def test_spam_shares_match_brute_force(spark):
+    # Made-up messages: a repeated row, a word repeated inside one text, an
+    # unlabelled text, upper-case labels and words, and a stop word.
+    rows = [(1, "spam", "win cash now now"), (1, "spam", "win cash now now"),
+            (2, "ham", "call me now"), (3, "SPAM", "WIN a prize"),
+            (4, None, "win win win"), (5, "spam", "cash\tprize  "),
+            (6, "ham", ""), (7, "ham", "the win")]
+    df = spark.createDataFrame(rows, "message_id bigint, label string, text string")
+    stop = spark.createDataFrame([("the",), ("a",), (None,)], "word string")
+    got = {r.word: (r.messages, r.spam_messages, r.spam_share)
+           for r in text_ops.word_spam_shares(
+               df, stop, F.when(F.col("label").isNotNull(), F.col("label") == "spam"),
+               min_messages=2).collect()}
+    seen = {}
+    for mid, label, text in set(rows):
+        if label is None:
+            continue
+        for w in set(java_words(text)) - {"", "the", "a"}:
+            seen.setdefault(w, []).append(label == "spam")
+    want = {w: (len(f), sum(f), sum(f) / len(f)) for w, f in seen.items() if len(f) >= 2}
+    assert got == want
+    assert got["win"] == (3, 1, 1 / 3) and got["now"] == (2, 1, 0.5)
+
+
 def test_term_counts_sum_to_word_counts(spark):
     base = scale_dir("sf0.01")
     tokens = messages.sms_tokens(spark, base).select("message_id", F.size("words").alias("n"))
