@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, sharding
+from quarry.llm import decontamination, packing, quality_rules, sharding
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -31,3 +31,15 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     shards = sharding.size_balanced_shards(read_table(spark, base_dir, "documents"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality_rules.quality_verdicts(read_table(spark, base_dir, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return (decontamination.mark_contaminated(docs, read_table(spark, base_dir, "benchmark"))
+            .select("doc_id", "item_ids", "contaminated"))
