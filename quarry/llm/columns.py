@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\n\x0b\f\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words(text: Column) -> Column:
     """The runs of characters without white space (space, 0x09 to 0x0D); none for null."""
     inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE))
@@ -21,12 +28,18 @@ def hashes(values: Column) -> Column:
 
 
 def windows(values: Column, size: int) -> Column:
-    """A 64-bit hash of every ``size`` neighbouring elements; none for shorter arrays.
+    """A 64-bit hash of every ``size`` neighbouring elements; none for shorter arrays."""
+    moved = F.arrays_zip(*[F.slice(values, k + 1, F.greatest(F.size(values), F.lit(1))).alias(f"w{k}") for k in range(size)])
+    whole = F.slice(moved, F.lit(1), F.greatest(F.size(values) - (size - 1), F.lit(0)))
+    return F.transform(whole, lambda w: F.xxhash64(w))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later expressions read instead of repeating it.
 
-    ``values`` must be a stored column, not an expression, as it is read once per element.
+    Spark may fold an expression, or a filter on it, into the place that uses it.
+    Under a per-element function it would then be evaluated, uncompiled, for every
+    element. It never folds expressions that are not deterministic, so ``value``
+    is put behind a row number test that always holds.
     """
-    last = F.size(values) - size
-    return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(values, i + k) for k in range(size)]))
-    ).otherwise(F.array().cast("array<bigint>"))
+    return rows.withColumn(name, F.when(F.monotonically_increasing_id() >= 0, value))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import hashes, words
+from quarry.llm.columns import hashes, lower_ascii, windows, with_computed, words
+from quarry.llm.stored import checkpointed
 from quarry.operators.joins import bounded_broadcast
 
 UNITS = ("mm|cm|m|km|in|ft|yd|miles?|mg|g|kg|lbs?|oz|ml|l|litres?|liters?|gallons?|s|sec|seconds?|min|minutes?|"
@@ -21,17 +22,20 @@ def template(text: Column) -> Column:
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N}] )\p{Lu}[\p{L}'’-]*", "<name>")
     text = F.regexp_replace(text, r"(?<![^\x20\x09-\x0D])[-+$€£]?\p{Nd}[\p{Nd}.,:/]*(?![^\x20\x09-\x0D\x01])", "<num>")
     text = F.regexp_replace(text, rf"(?i)(?<=<num> )(?:{UNITS})(?![^\x20\x09-\x0D\x01])", "<unit>")
-    return F.lower(F.translate(text, "\x01", ""))
+    return lower_ascii(F.regexp_replace(text, "\x01", ""))
+
+
+def template_words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``raw``, its words, and ``plain``, the words of its template."""
+    texts = with_computed(texts, "template", template(F.coalesce(F.col("text"), F.lit(""))))
+    return with_computed(with_computed(texts, "raw", words(F.col("text"))), "plain", words(F.col("template"))).drop("text", "template")
 
 
 def template_windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Every run of five template words with its place, hash, and the original words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    split = texts.select(*keys, words(text).alias("raw"), words(template(text)).alias("plain"))
-    split = split.select("*", hashes(F.col("plain")).alias("h")).where(F.size("h") >= WINDOW)
-    at = split.select("*", F.explode(F.sequence(F.lit(0), F.size("h") - WINDOW)).alias("at"))
-    return at.select(*keys, "at", F.xxhash64(*[F.get("h", F.col("at") + k) for k in range(WINDOW)]).alias("window"),
-                     "raw", "plain")
+    """``at`` and ``window``: place and hash of every run of five template words."""
+    hashed = with_computed(texts.select(*keys, F.col("plain").alias("_words")), "_hashes", hashes(F.col("_words")))
+    runs = with_computed(hashed, "_windows", windows(F.col("_hashes"), WINDOW))
+    return runs.select(*keys, F.posexplode("_windows").alias("at", "window"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
@@ -44,17 +48,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     windows. ``reworded`` is true if some slot has another value in the document.
     Windows with fewer than three plain words, and items without any other window, match nothing.
     """
-    part = lambda name: F.slice(name, F.col("at") + 1, F.lit(WINDOW))
-    items = (template_windows(benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(), ["item_id"])
-             .select("item_id", F.col("at").alias("item_at"), "window", part("raw").alias("item_raw"), part("plain").alias("item_plain"))
+    part = lambda name, at: F.slice(name, F.col(at) + 1, F.lit(WINDOW))
+    items = template_words(benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates())
+    items = (template_windows(items, ["item_id", "raw", "plain"])
+             .select("item_id", F.col("at").alias("item_at"), "window", part("raw", "at").alias("item_raw"),
+                     part("plain", "at").alias("item_plain"))
              .where(F.size(F.filter("item_plain", lambda w: ~w.rlike("^<(num|unit|name)>$"))) >= 3))
+    items = checkpointed(items)
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = (template_windows(docs, ["doc_id", "text_hash"])
-             .join(bounded_broadcast(items), "window")
-             .select("doc_id", "text_hash", "item_id", "window", (F.col("at") - F.col("item_at")).alias("shift"), "item_plain",
-                     "item_raw", part("raw").alias("raw"), part("plain").alias("plain"))
+    key = ["doc_id", "text_hash"]
+    hits = checkpointed(template_windows(template_words(docs), key)
+                        .join(bounded_broadcast(items.select("window", "item_id", "item_at")), "window").distinct())
+    likely = (hits.groupBy(*key, "item_id").agg(F.countDistinct("window").alias("n"))
+              .join(F.broadcast(sizes), "item_id").where(F.col("n") >= min_share * F.col("n_windows"))
+              .select(*key, "item_id"))
+    likely = checkpointed(likely)
+    equal = lambda a, b, names: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in names]
+    texts = (docs.alias("d").join(bounded_broadcast(likely.select(*key).distinct()).alias("k"), equal("d", "k", key), "left_semi")
+             .dropDuplicates(key))
+    found = (hits.alias("h").join(likely.alias("k"), equal("h", "k", [*key, "item_id"]), "left_semi")
+             .join(items, ["window", "item_id", "item_at"]).alias("h")
+             .join(template_words(texts).alias("t"), equal("h", "t", key))
+             .select("h.*", (F.col("at") - F.col("item_at")).alias("shift"), part("raw", "at").alias("raw"), part("plain", "at").alias("plain"))
              .where(F.col("plain") == F.col("item_plain")))
+    found = checkpointed(found)
     here = ["doc_id", "text_hash", "item_id", "shift"]
     slots = F.filter(F.arrays_zip("item_plain", "item_raw", "raw"), lambda s: s["item_plain"].rlike("^<(num|unit|name)>$"))
     bare = lambda c: F.regexp_replace(c, "[.,;:!?]+$", "")
@@ -64,8 +82,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
               .groupBy(*here).agg(F.max(F.col("low") != F.col("high")).alias("clash"),
                                   F.max((F.col("low") != F.col("value")) | (F.col("high") != F.col("value"))).alias("changed")))
     aligned = found.select(*here, "window").distinct()
-    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"v.{k}")) for k in here]
-    return (aligned.alias("a").join(values.alias("v"), same, "left").where("clash is null or not clash")
+    return (aligned.alias("a").join(values.alias("v"), equal("a", "v", here), "left").where("clash is null or not clash")
             .groupBy("a.doc_id", "a.text_hash", "a.item_id")
             .agg(F.countDistinct("window").alias("n"), F.max(F.coalesce("changed", F.lit(False))).alias("reworded"))
             .join(F.broadcast(sizes), "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
@@ -78,8 +95,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float =
     Null and short texts are clean; repeated rows are marked alike; an empty benchmark
     marks nothing. The columns of ``docs`` stay as they are.
     """
-    leaks = (benchmark_matches(docs, benchmark, min_share).groupBy("doc_id", "text_hash")
-             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    leaks = checkpointed(benchmark_matches(docs, benchmark, min_share).groupBy("doc_id", "text_hash")
+                         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     key = F.xxhash64("d.text") == F.col("l.text_hash")
     return (docs.alias("d").join(bounded_broadcast(leaks.alias("l")), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & key, "left")
             .select("d.*", F.col("l.item_ids").alias("item_ids"), F.col("l.item_ids").isNotNull().alias("contaminated")))

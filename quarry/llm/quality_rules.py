@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import WHITE, hashes, windows, words
+from quarry.llm.columns import WHITE, WHITE_RUN, hashes, lower_ascii, windows, with_computed, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -26,15 +26,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     counted = docs.select(
-        "*", words(F.col("text")).alias("_words"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        "*", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"))
-    counted = counted.select("*", F.size("_words").cast("long").alias("n_words"), hashes(F.col("_words")).alias("_hashes")).drop("_words")
-    counted = counted.withColumn("_triples", windows(F.col("_hashes"), 3)).drop("_hashes")
-    ordered = F.when(F.size(F.array_distinct("_triples")) < F.size("_triples"), F.sort_array(
-        F.transform("_triples", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    counted = counted.withColumn("_ordered", ordered)
+        F.length(F.regexp_replace(text, WHITE_RUN, "")).cast("long").alias("word_chars"))
+    counted = with_computed(counted, "_words", words(F.col("text"))).withColumn("n_words", F.size("_words").cast("long"))
+    counted = with_computed(counted, "_hashes", hashes(F.col("_words"))).drop("_words")
+    counted = with_computed(counted, "_triples", windows(F.col("_hashes"), 3)).drop("_hashes")
+    counted = with_computed(counted, "_ordered", F.when(F.size(F.array_distinct("_triples")) < F.size("_triples"), F.sort_array(
+        F.transform("_triples", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     return (counted.withColumn("n_repeat_words", _repeated_words(F.col("_triples"), F.col("_ordered")))
             .drop("_triples", "_ordered"))
 
@@ -47,7 +46,7 @@ def depleted_texts(docs: DataFrame, max_documents: int, min_left: float) -> Data
     text count once. A text is depleted if less than ``min_left`` of its characters lie
     in other lines.
     """
-    line = F.lower(F.btrim("line", F.lit(WHITE)))
+    line = lower_ascii(F.btrim("line", F.lit(WHITE)))
     lines = (docs.select("_host", "_text", F.explode(F.split("text", "\n")).alias("line"))
              .select("_host", "_text", F.xxhash64(line).alias("line"), F.length(line).alias("chars")).where("chars > 0")
              .groupBy("_host", "_text", "line").agg(F.sum("chars").alias("chars")))
