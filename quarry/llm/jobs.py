@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, packing, quality_rules, sharding
+from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, sharding
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -43,3 +43,14 @@ def document_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return (decontamination.mark_contaminated(docs, read_table(spark, base_dir, "benchmark"))
             .select("doc_id", "item_ids", "contaminated"))
+
+
+def document_unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)
+
+
+def document_ngram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.ngram_groups(read_table(spark, base_dir, "documents"))
