@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, sharding
+from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, repeated_spans, sharding
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def document_unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_ngram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.ngram_groups(read_table(spark, base_dir, "documents"))
+
+
+def document_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones."""
+    cut = repeated_spans.remove_repeated_spans(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
