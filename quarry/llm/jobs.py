@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, repeated_spans, sharding
+from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, repeated_spans, sharding, toxicity
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -60,3 +60,9 @@ def document_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones."""
     cut = repeated_spans.remove_repeated_spans(read_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether it reaches 0.7."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    return toxicity.score_toxicity(docs, labels).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
