@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, line_dedup, ngram_join, packing, quality_rules, repeated_spans, sharding, toxicity
+from quarry.llm import (
+    class_ngrams, decontamination, line_dedup, ngram_join, packing,
+    quality_rules, repeated_spans, sharding, toxicity,
+)
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -66,3 +69,11 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, and whether it reaches 0.7."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     return toxicity.score_toxicity(docs, labels).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_class_ngram_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them."""
+    docs = read_table(spark, base_dir, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = class_ngrams.score_texts(docs, docs.where(~held))
+    return scored.select("doc_id", held.alias("held_out"), *scored.columns[1:])
