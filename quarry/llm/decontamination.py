@@ -93,10 +93,10 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float =
     """``docs`` with ``contaminated`` and the leaked ``item_ids``, one row per input row.
 
     Null and short texts are clean; repeated rows are marked alike; an empty benchmark
-    marks nothing. The columns of ``docs`` stay as they are.
+    marks nothing. Other columns stay, except earlier ones of these two names.
     """
     leaks = checkpointed(benchmark_matches(docs, benchmark, min_share).groupBy("doc_id", "text_hash")
                          .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
     key = F.xxhash64("d.text") == F.col("l.text_hash")
     return (docs.alias("d").join(bounded_broadcast(leaks.alias("l")), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & key, "left")
-            .select("d.*", F.col("l.item_ids").alias("item_ids"), F.col("l.item_ids").isNotNull().alias("contaminated")))
+            .select(*[F.col(f"d.{c}") for c in docs.columns if c not in ("item_ids", "contaminated")], F.col("l.item_ids").alias("item_ids"), F.col("l.item_ids").isNotNull().alias("contaminated")))
