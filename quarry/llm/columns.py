@@ -27,11 +27,15 @@ def hashes(values: Column) -> Column:
     return F.transform(values, lambda w: F.xxhash64(w))
 
 
+def runs(values: Column, size: int) -> Column:
+    """Every ``size`` neighbouring elements as a struct w0, w1, ...; none for shorter arrays."""
+    moved = F.arrays_zip(*[F.slice(values, k + 1, F.greatest(F.size(values), F.lit(1))).alias(f"w{k}") for k in range(size)])
+    return F.slice(moved, F.lit(1), F.greatest(F.size(values) - (size - 1), F.lit(0)))
+
+
 def windows(values: Column, size: int) -> Column:
     """A 64-bit hash of every ``size`` neighbouring elements; none for shorter arrays."""
-    moved = F.arrays_zip(*[F.slice(values, k + 1, F.greatest(F.size(values), F.lit(1))).alias(f"w{k}") for k in range(size)])
-    whole = F.slice(moved, F.lit(1), F.greatest(F.size(values) - (size - 1), F.lit(0)))
-    return F.transform(whole, lambda w: F.xxhash64(w))
+    return F.transform(runs(values, size), lambda run: F.xxhash64(run))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

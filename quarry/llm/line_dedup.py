@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.set_join import SetJoin, ranked_sets, rarity_levels, shingle_sets
+from quarry.llm.set_join import SetJoin, ranked_shingles, rare_heads, rarity_levels
 from quarry.llm.stored import checkpointed
 
 
@@ -23,16 +23,16 @@ def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame
     one place, so repeated rows end alike. Returns ``docs`` with the shortened
     ``text``, plus ``n_lines`` and ``n_removed``; null texts stay null.
     """
-    sets = shingle_sets(_lines(docs), size, keep_short=False)
+    levels = rarity_levels(docs)
 
     def items_of(places: DataFrame) -> DataFrame:
         ids = places.select("doc_id").distinct()
         near = docs.select("doc_id", "text").alias("d").join(ids.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left_semi")
         at = _lines(near).alias("l").join(places.alias("p"), F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("l.at") == F.col("p.at")))
-        return shingle_sets(at.select("set", "l.text"), size, keep_short=False).dropDuplicates(["set"])
+        return ranked_shingles(at.select("set", "l.text"), levels, size).dropDuplicates(["set"])
 
-    join = SetJoin(ranked_sets(sets, rarity_levels(sets), least), least, items_of)
-    place = join.sets.select("set", F.struct("doc_id", "at").alias("first"))
+    join = SetJoin(rare_heads(ranked_shingles(_lines(docs), levels, size), least), least, items_of)
+    place = join.first
 
     def later(links: DataFrame) -> DataFrame:
         other = place.toDF("other", "other_first")
@@ -41,7 +41,7 @@ def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame
 
     found = checkpointed(later(join.links_to_first()).distinct())
     # Sets found already need no further match; they share the group 0 and stay as partners of the rest.
-    group = join.sets.select("set").join(found.withColumn("group", F.lit(0).cast("long")), "set", "left").select(
+    group = join.first.select("set").join(found.withColumn("group", F.lit(0).cast("long")), "set", "left").select(
         "set", F.coalesce("group", F.col("set")).alias("group"))
     found = found.union(later(join.other_links(group))).distinct().withColumn("similar", F.lit(True))
     gone = (join.units.select("set", "doc_id", "at").join(place, "set").join(found, "set", "left")

@@ -2,12 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import lower_ascii
 from quarry.llm.components import connected_components
-from quarry.llm.set_join import SetJoin, ranked_sets, rarity_levels, shingle_sets
+from quarry.llm.set_join import BUCKETS, SetJoin
+from quarry.llm.stored import stored_table
+from quarry.llm.textbatch import LOWER, mix, slices, span_hashes, window_hashes, word_spans
+from quarry.operators.joins import bounded_broadcast
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every run of ``size`` lower-cased words; a shorter text has
+    its whole word sequence as one run."""
+    low = LOWER[data]
+    starts, ends, text = word_spans(data, offsets)
+    words = span_hashes(low, starts, ends)
+    runs = window_hashes(words, size)
+    inside = text[:len(runs)] == text[size - 1:] if len(runs) else np.zeros(0, bool)
+    first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
+    count = np.diff(np.append(first, len(text)))
+    short = [(text[a], mix(words[a:a + n] + np.arange(n, dtype=np.uint64)).sum()) for a, n in zip(first, count) if n < size]
+    more = np.array([h for _, h in short], np.uint64)
+    return np.append(text[:len(runs)][inside], [t for t, _ in short]).astype(np.int64), np.append(runs[inside], mix(more))
+
+
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur, as one level per doubling for each of 16,384 hash buckets."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                total += np.bincount((shingles(data, offsets, size)[1] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["b", "n"])
+
+    levels = np.zeros(BUCKETS, np.uint64)
+    for row in docs.select("text").mapInArrow(count, "b long, n long").groupBy("b").agg(F.sum("n").alias("n")).collect():
+        levels[row["b"]] = int(row["n"]).bit_length()
+    return levels
+
+
+def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float, whole: bool) -> DataFrame:
+    """``doc_id``, ``at`` (0), the set's hash ``set``, its size ``n`` and its rarest shingles
+    ``head``, or all of them if ``whole``, in ascending order of frequency."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch):
+                text, item = shingles(data, offsets, size)
+                rank = levels[item % np.uint64(BUCKETS)] << np.uint64(57) | item >> np.uint64(7)
+                order = np.lexsort((rank, text))
+                text, rank = text[order], rank[order]
+                new = np.append(True, (text[1:] != text[:-1]) | (rank[1:] != rank[:-1]))[:len(text)]
+                text, rank = text[new], rank[new]
+                n = np.bincount(text, minlength=len(rows))
+                first = np.cumsum(n) - n
+                sums = np.append(np.uint64(0), np.cumsum(mix(rank)))
+                name = mix(sums[first + n] - sums[first] + n.astype(np.uint64))
+                take = n if whole else np.where(n > 0, n - np.ceil(n * least - 1e-9).astype(np.int64) + 1, 0)
+                head = rank[np.arange(len(text)) - first[text] < take[text]]
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(take)).astype(np.int32), pa.array(head.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(np.zeros(len(n), np.int32)), pa.array(name.view(np.int64)), pa.array(n.astype(np.int32)), lists],
+                    ["doc_id", "at", "set", "n", "head"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, at int, set long, n int, head array<long>")
 
 
 def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFrame:
@@ -24,19 +87,16 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     A text with fewer words has one shingle; texts without words link with nothing.
     Ids that repeat are one node of the links; rows with a null id stay alone.
     """
-    units = docs.select("doc_id", F.lit(0).alias("at"), lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
-    sets = shingle_sets(units, size, keep_short=True)
+    levels = shingle_levels(docs, size)
+    sizes = stored_table(shingle_sets(docs, levels, size, least, whole=False), "document-sets")
 
     def items_of(places: DataFrame) -> DataFrame:
-        near = units.join(F.broadcast(places) if places.count() < 100_000 else places, ["doc_id", "at"]).select("set", "doc_id", "text")
-        exact = ranked_sets(shingle_sets(near, size, keep_short=True).withColumn("at", F.lit(0)), levels, least)
-        whole = shingle_sets(near, size, keep_short=True)
-        return whole.join(exact.select("doc_id", "set"), ["doc_id", "set"], "left_semi").dropDuplicates(["set"])
+        near = docs.select("doc_id", "text").join(bounded_broadcast(places.select("doc_id").distinct()), "doc_id", "left_semi")
+        whole = shingle_sets(near, levels, size, least, whole=True).select("set", F.col("head").alias("items"))
+        return whole.join(bounded_broadcast(places.select("set")), "set", "left_semi").dropDuplicates(["set"])
 
-    levels = rarity_levels(sets)
-    known = sets.where("doc_id is not null")
-    join = SetJoin(ranked_sets(known, levels, least), least, items_of)
-    first = join.sets.select("set", F.col("doc_id").alias("first"))
+    join = SetJoin(sizes.where("doc_id is not null and n > 0"), least, items_of)
+    first = join.first.select("set", F.col("first.doc_id").alias("first"))
 
     def ids(links: DataFrame) -> DataFrame:
         return links.join(first, "set").join(first.toDF("other", "b"), "other").select(F.col("first").alias("a"), "b")
@@ -46,6 +106,5 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     grouped = connected_components(near)
     group = first.join(grouped, F.col("first") == F.col("id"), "left").select("set", F.coalesce("component", "first").alias("group"))
     grouped = connected_components(grouped.select(F.col("id").alias("a"), F.col("component").alias("b")).union(ids(join.other_links(group))))
-    sizes = sets.select("doc_id", F.size("items").cast("long").alias("n_shingles"))
-    return (sizes.join(grouped, F.col("doc_id") == F.col("id"), "left")
+    return (sizes.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(grouped, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

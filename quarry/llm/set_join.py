@@ -13,41 +13,44 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import hashes, windows, with_computed, words
+from quarry.llm.columns import WHITE_RUN, runs, with_computed, words
 from quarry.llm.stored import checkpointed, stored_table
+from quarry.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 14
 
 
-def shingle_sets(units: DataFrame, size: int, keep_short: bool) -> DataFrame:
-    """Replace ``text`` by ``items``, the distinct shingle hashes. A text with fewer
-    than ``size`` words has its whole word sequence as one shingle if ``keep_short``."""
-    units = with_computed(units, "_hashes", hashes(words(F.col("text")))).drop("text")
-    items = F.array_distinct(windows(F.col("_hashes"), size))
-    if keep_short:
-        short = (F.size("_hashes") > 0) & (F.size("_hashes") < size)
-        items = F.when(short, F.array(F.xxhash64("_hashes"))).otherwise(items)
-    return with_computed(units, "items", items).drop("_hashes")
-
-
-def rarity_levels(sets: DataFrame) -> Column:
-    """How often shingles occur, as one level per doubling for each of 16,384 hash buckets."""
-    counts = (sets.select(F.explode("items").alias("item")).groupBy(F.pmod("item", F.lit(BUCKETS)).cast("int").alias("b"))
-              .count().collect())
+def rarity_levels(texts: DataFrame) -> Column:
+    """How often words occur, as one level per doubling for each of 16,384 hash buckets."""
+    each = texts.select(F.explode(F.split("text", WHITE_RUN)).alias("word")).where("word <> ''")
+    counts = each.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("b")).count().collect()
     levels = [0] * BUCKETS
     for r in counts:
         levels[r["b"]] = int(r["count"]).bit_length()
     return F.from_json(F.lit(str(levels)), "array<tinyint>")
 
 
-def ranked_sets(sets: DataFrame, levels: Column, least: float) -> DataFrame:
-    """``doc_id``, ``at``, the set's hash ``set`` and size ``n``, and ``head``: the rarest
+def ranked_shingles(units: DataFrame, levels: Column, size: int) -> DataFrame:
+    """Replace ``text`` by ``items``: a hash of each different run of ``size`` words, rarest
+    first. The top bits hold the level of the run's rarest word."""
+    def rank(word: Column) -> Column:
+        h = F.xxhash64(word)
+        return F.shiftleft(F.get(levels, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
+
+    def shingle(run: Column) -> Column:
+        rarest = F.least(*[run[f"w{k}"] for k in range(size)])
+        return F.shiftleft(F.shiftright(rarest, 57), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 7))
+
+    units = with_computed(units, "_ranks", F.transform(words(F.col("text")), rank)).drop("text")
+    return with_computed(units, "items", F.sort_array(F.array_distinct(F.transform(runs(F.col("_ranks"), size), shingle)))).drop("_ranks")
+
+
+def rare_heads(sets: DataFrame, least: float) -> DataFrame:
+    """``doc_id``, ``at``, the set's hash ``set`` and size ``n``, and ``head``: its rarest
     shingles, as many as can hold the first one shared with a similar set."""
-    rank = lambda x: F.shiftleft(F.get(levels, F.pmod(x, F.lit(BUCKETS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(x, 7))
-    ranked = with_computed(sets.where(F.size("items") > 0), "_ranked", F.sort_array(F.transform("items", rank)))
-    n = F.size("_ranked")
-    return ranked.select("doc_id", "at", F.xxhash64("_ranked", n).alias("set"), n.alias("n"),
-                         F.slice("_ranked", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"))
+    n = F.size("items")
+    return sets.where(n > 0).select("doc_id", "at", F.xxhash64("items", n).alias("set"), n.alias("n"),
+                                    F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"))
 
 
 def _overlap_possible(least: float) -> Column:
@@ -64,36 +67,40 @@ class SetJoin:
     places again, so that full sets move only for candidate pairs.
     """
 
-    def __init__(self, ranked: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame]):
+    def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame]):
         self.least, self.items_of = least, items_of
-        self.units = stored_table(ranked, "sets")
-        first = self.units.groupBy("set").agg(F.min(F.struct("doc_id", "at", "n", "head")).alias("u"))
-        self.sets = stored_table(first.select("set", "u.*"), "distinct-sets")
-        self.posted = self.sets.select("set", "doc_id", "at", "n", F.posexplode("head").alias("i", "item"))
+        self.units = stored_table(heads, "sets")
+        self.first = stored_table(self.units.groupBy("set").agg(F.min(F.struct("doc_id", "at")).alias("first")), "first-places")
+        lists = self.units.select("set", "n", F.posexplode("head").alias("i", "item"))
+        shared = checkpointed(lists.groupBy("item").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo <> hi").select("item"))
+        self.posted = stored_table(lists.join(bounded_broadcast(shared), "item").distinct().join(self.first, "set"), "shared-shingles")
 
     def links_to_first(self) -> DataFrame:
-        """Similar pairs of a set with the earliest set on each of its rare shingles' lists.
+        """Similar pairs of a set with the one it most often meets as the first of a list.
 
         A group of near copies gives one pair per member here, not all pairs.
         """
-        first = (self.posted.groupBy("item").agg(F.count(F.lit(1)).alias("c"), F.min(F.struct("doc_id", "at", "set", "n", "i")).alias("f"))
-                 .where("c > 1").select("item", F.col("f.set").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j")))
-        return self.verified(self.posted.join(first, "item").where("set <> other"))
+        first = (self.posted.groupBy("item").agg(F.min(F.struct("first", "set", "n", "i")).alias("f"))
+                 .select("item", F.col("f.set").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j")))
+        met = self.posted.join(first, "item").where("set <> other").where(_overlap_possible(self.least))
+        best = met.groupBy("set", "other").count().groupBy("set").agg(F.max(F.struct("count", "other")).alias("b"))
+        return self.verified(best.select("set", "b.other"))
 
     def other_links(self, group: DataFrame) -> DataFrame:
         """Similar pairs of sets that ``group`` (``set``, ``group``) leaves in different groups."""
         lists = self.posted.join(group, "set")
         mixed = lists.groupBy("item").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("item")
-        lists = checkpointed(lists.join(mixed, "item").select("item", "set", "group", "n", "i", F.struct("doc_id", "at").alias("place")))
+        lists = checkpointed(lists.join(mixed, "item").select("item", "set", "group", "n", "i", "first"))
         others = lists.select("item", F.col("set").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"),
-                              F.col("i").alias("j"), F.col("place").alias("other_place"))
-        return self.verified(lists.join(others, "item").where("group <> other_group and other_place < place"))
+                              F.col("i").alias("j"), F.col("first").alias("other_first"))
+        pairs = lists.join(others, "item").where("group <> other_group and other_first < first")
+        return self.verified(pairs.where(_overlap_possible(self.least)).select("set", "other").distinct())
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``set``, ``other``) whose whole sets are similar enough."""
-        pairs = checkpointed(pairs.where(_overlap_possible(self.least)).select("set", "other").distinct())
+        pairs = checkpointed(pairs)
         wanted = pairs.select("set").union(pairs.select("other")).distinct()
-        places = checkpointed(self.sets.join(wanted, "set").select("set", "doc_id", "at"))
+        places = checkpointed(self.first.join(wanted, "set").select("set", "first.*"))
         whole = self.items_of(places).select("set", "items")
         both = (pairs.join(whole, "set").join(whole.select(F.col("set").alias("other"), F.col("items").alias("others")), "other"))
         shared = F.size(F.array_intersect("items", "others"))
