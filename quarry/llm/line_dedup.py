@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.set_join import SetJoin, ranked_shingles, rare_heads, rarity_levels
-from quarry.llm.stored import checkpointed
+from quarry.llm.stored import checkpointed, stored_table
+from quarry.operators.joins import bounded_broadcast
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,9 +47,14 @@ def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame
     found = found.union(later(join.other_links(group))).distinct().withColumn("similar", F.lit(True))
     gone = (join.units.select("set", "doc_id", "at").join(place, "set").join(found, "set", "left")
             .where("similar or struct(doc_id, at) <> first").groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
-    lines = F.split("d.text", "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("g.gone", i))
-    joined = docs.alias("d").join(gone.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")), "left")
-    kept = [F.col(f"d.{c}") if c != "text" else F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(F.array_join(left, "\n")).alias("text")
-            for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return joined.select(*kept, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("g.gone"), F.lit(0)).alias("n_removed"))
+    gone = stored_table(gone, "removed-lines")
+    ids = bounded_broadcast(gone.select(F.col("doc_id").alias("_id")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    lines = F.split("text", "\n")
+    whole = docs.join(ids, same, "left_anti").select(*names, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
+    changed = docs.join(ids, same, "left_semi").join(gone.toDF("_id", "_gone"), same)
+    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    shorter = changed.select(*[left.alias("text") if c == "text" else c for c in names], F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                             F.size("_gone").alias("n_removed"))
+    return whole.union(shorter)

@@ -46,9 +46,9 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
     return levels
 
 
-def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float, whole: bool) -> DataFrame:
-    """``doc_id``, ``at`` (0), the set's hash ``set``, its size ``n`` and its rarest shingles
-    ``head``, or all of them if ``whole``, in ascending order of frequency."""
+def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -> DataFrame:
+    """``doc_id``, ``at`` (a hash of the text), the set's hash ``set``, its size ``n`` and its
+    rarest shingles ``head``: as many as can hold the first one shared with a similar set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
@@ -62,15 +62,34 @@ def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float, w
                 first = np.cumsum(n) - n
                 sums = np.append(np.uint64(0), np.cumsum(mix(rank)))
                 name = mix(sums[first + n] - sums[first] + n.astype(np.uint64))
-                take = n if whole else np.where(n > 0, n - np.ceil(n * least - 1e-9).astype(np.int64) + 1, 0)
+                take = np.where(n > 0, n - np.ceil(n * least - 1e-9).astype(np.int64) + 1, 0)
                 head = rank[np.arange(len(text)) - first[text] < take[text]]
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(take)).astype(np.int32), pa.array(head.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.zeros(len(n), np.int32)), pa.array(name.view(np.int64)), pa.array(n.astype(np.int32)), lists],
-                    ["doc_id", "at", "set", "n", "head"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("at"), pa.array(name.view(np.int64)),
+                                                  pa.array(n.astype(np.int32)), lists], ["doc_id", "at", "set", "n", "head"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, at int, set long, n int, head array<long>")
+    return docs.mapInArrow(sets, f"doc_id {kind}, at long, set long, n int, head array<long>")
+
+
+def similar_texts(pairs: DataFrame, size: int, least: float) -> DataFrame:
+    """The pairs (``set``, ``other``) whose texts ``items`` and ``others`` share enough
+    shingles; each shingle of one text is looked up in the other by binary search."""
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch, "items"):
+                sides = []
+                for _, data, offsets in ((rows, data, offsets), next(slices(rows, "others", 1 << 62))):
+                    text, item = shingles(data, offsets, size)
+                    order = np.argsort(text, kind="stable")
+                    sides.append(np.split(item[order], np.cumsum(np.bincount(text, minlength=len(rows)))[:-1]))
+                keep = []
+                for a, b in zip(*sides):
+                    a, b = np.unique(a), np.unique(b)
+                    shared = int((np.append(b, 0)[np.searchsorted(b, a)] == a).sum())
+                    keep.append(100 * shared >= round(100 * least) * (len(a) + len(b) - shared))
+                yield pa.RecordBatch.from_arrays([rows.column("set"), rows.column("other")], ["set", "other"]).filter(pa.array(keep, pa.bool_()))
+    return pairs.select("set", "other", "items", "others").mapInArrow(probe, "set long, other long")
 
 
 def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFrame:
@@ -88,14 +107,13 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     Ids that repeat are one node of the links; rows with a null id stay alone.
     """
     levels = shingle_levels(docs, size)
-    sizes = stored_table(shingle_sets(docs, levels, size, least, whole=False), "document-sets")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("at"), "text")
+    sizes = stored_table(shingle_sets(docs, levels, size, least), "document-sets")
 
-    def items_of(places: DataFrame) -> DataFrame:
-        near = docs.select("doc_id", "text").join(bounded_broadcast(places.select("doc_id").distinct()), "doc_id", "left_semi")
-        whole = shingle_sets(near, levels, size, least, whole=True).select("set", F.col("head").alias("items"))
-        return whole.join(bounded_broadcast(places.select("set")), "set", "left_semi").dropDuplicates(["set"])
+    def texts_of(places: DataFrame) -> DataFrame:
+        return docs.join(bounded_broadcast(places), ["doc_id", "at"]).select("set", F.col("text").alias("items"))
 
-    join = SetJoin(sizes.where("doc_id is not null and n > 0"), least, items_of)
+    join = SetJoin(sizes.where("doc_id is not null and n > 0"), least, texts_of, lambda pairs, least: similar_texts(pairs, size, least))
     first = join.first.select("set", F.col("first.doc_id").alias("first"))
 
     def ids(links: DataFrame) -> DataFrame:

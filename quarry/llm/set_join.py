@@ -64,11 +64,13 @@ class SetJoin:
     """Links between different sets of one table.
 
     ``items_of(places)`` gives ``doc_id``, ``at`` and ``items`` of the units at the given
-    places again, so that full sets move only for candidate pairs.
+    places again, so that full sets move only for candidate pairs; ``similar`` keeps the pairs
+    whose ``items`` and ``others`` are similar enough.
     """
 
-    def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame]):
-        self.least, self.items_of = least, items_of
+    def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame],
+                 similar: Callable[[DataFrame, float], DataFrame] | None = None):
+        self.least, self.items_of, self.similar = least, items_of, similar or similar_arrays
         self.units = stored_table(heads, "sets")
         self.first = stored_table(self.units.groupBy("set").agg(F.min(F.struct("doc_id", "at")).alias("first")), "first-places")
         lists = self.units.select("set", "n", F.posexplode("head").alias("i", "item"))
@@ -102,7 +104,12 @@ class SetJoin:
         wanted = pairs.select("set").union(pairs.select("other")).distinct()
         places = checkpointed(self.first.join(wanted, "set").select("set", "first.*"))
         whole = self.items_of(places).select("set", "items")
-        both = (pairs.join(whole, "set").join(whole.select(F.col("set").alias("other"), F.col("items").alias("others")), "other"))
-        shared = F.size(F.array_intersect("items", "others"))
-        percent = round(self.least * 100)
-        return checkpointed(both.where(100 * shared >= percent * (F.size("items") + F.size("others") - shared)).select("set", "other"))
+        one = whole.join(bounded_broadcast(pairs), "set")
+        both = one.join(whole.toDF("other", "others"), "other")
+        return checkpointed(self.similar(both, self.least).select("set", "other").distinct())
+
+
+def similar_arrays(pairs: DataFrame, least: float) -> DataFrame:
+    """The rows of ``pairs`` whose arrays ``items`` and ``others`` are similar enough."""
+    shared = F.size(F.array_intersect("items", "others"))
+    return pairs.where(100 * shared >= round(least * 100) * (F.size("items") + F.size("others") - shared))
