@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text with outer blanks removed, read as a double; null when unreadable."""
-    return F.trim(_col(c)).try_cast("double")
+    """Text with outer blanks removed, read as a double; null unless it is a decimal number."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:

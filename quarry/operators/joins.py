@@ -33,15 +33,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes``
     bytes of data.
 
-    Reads at most ``max_rows + 1`` rows, so the check stops early on a big
-    table instead of scanning all of it.
+    Counts and sums in every task; one row per task is shuffled.
     """
     fixed, variable = _row_bytes(df)
     width = F.lit(fixed).cast("long")
     for v in variable:
         width = width + v.cast("long")
-    row = (df.limit(max_rows + 1)
-           .agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first())
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
     return row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 

@@ -28,9 +28,9 @@ def words_of(text: str | Column) -> Column:
     generation: an empty text is one empty word, an all-whitespace text none.
     """
     t = F.col(text) if isinstance(text, str) else text
-    trimmed_end = F.regexp_replace(F.lower(t), WHITESPACE + "+$", "")
+    trimmed_end = F.regexp_replace(F.lower(t), WHITESPACE + r"+\z", "")
     return (F.when(t == "", F.array(F.lit("")))
-            .when(t.rlike("^" + WHITESPACE + "+$"), F.array().cast("array<string>"))
+            .when(t.rlike("^" + WHITESPACE + r"+\z"), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed_end, WHITESPACE, -1)))
 
 
@@ -130,16 +130,14 @@ def content_word_counts(df: DataFrame, stop_words: DataFrame, key: str = "messag
 
 
 def word_spam_shares(df: DataFrame, stop_words: DataFrame, is_spam: Column,
-                     min_messages: int = 5, key: str = "message_id",
-                     text: str = "text") -> DataFrame:
+                     key: str = "message_id", text: str = "text") -> DataFrame:
     """How strongly each content word points to spam:
     ``word, messages, spam_messages, spam_share``.
 
     ``is_spam`` is a boolean over the rows of ``df``; rows where it is null
     (unlabelled messages) are left out. A message counts once per word however
-    often the word appears in it, and exact repeated rows count once. Only
-    non-empty words outside the stop list found in at least ``min_messages``
-    messages are reported.
+    often the word appears in it, and exact repeated rows count once. Every
+    non-empty word outside the stop list is reported.
 
     Repeated rows collapse in a map-side partial aggregate, each text's words
     are de-duplicated inside its own row (``array_distinct``), stop words go by
@@ -155,5 +153,4 @@ def word_spam_shares(df: DataFrame, stop_words: DataFrame, is_spam: Column,
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("_spam"), 1)).alias("spam_messages"))
-            .where(F.col("messages") >= min_messages)
             .withColumn("spam_share", F.col("spam_messages") / F.col("messages")))

@@ -60,14 +60,13 @@ def sms_content_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.content_word_counts(_messages(spark, base_dir), _stop_words(spark, base_dir))
 
 
-def sms_spam_words(spark: SparkSession, base_dir: str, min_messages: int = 5) -> DataFrame:
-    """Content words found in at least ``min_messages`` labelled messages, with
+def sms_spam_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every content word of the labelled messages, with its messages and
     the share of those messages labelled spam, to see which words the spam
     filter learns from: ``word, messages, spam_messages, spam_share``."""
     msgs = _messages(spark, base_dir)
     return ops.word_spam_shares(msgs, _stop_words(spark, base_dir),
-                                F.when(F.col("label").isNotNull(), F.col("label") == "spam"),
-                                min_messages)
+                                F.when(F.col("label").isNotNull(), F.col("label") == "spam"))
 
 
 def sms_spam_report(spark: SparkSession, base_dir: str) -> models.ClassifierResult:
@@ -132,5 +131,4 @@ SELECT word, CAST(COUNT(*) AS BIGINT) AS messages,
 FROM w
 WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
 GROUP BY word
-HAVING COUNT(*) >= 5
 """

@@ -34,10 +34,11 @@ def csv_headerless_scan(spark: SparkSession, path: str, multiline: bool = True)
     """Files without a header: every line is data, columns are ``_c0, _c1, ...``.
 
     ``multiline`` lets a quoted field span line breaks; each file is then read
-    by one task, so large inputs should arrive as many files.
+    by one task, so large inputs should arrive as many files. Records end with a
+    line feed, so a carriage return inside a field is never taken for a line end.
     """
     return spark.read.csv(path, header=False, inferSchema=False, multiLine=multiline,
-                          escape='"', nullValue=NULL_MARKER)
+                          lineSep="\n", escape='"', nullValue=NULL_MARKER)
 
 
 def text_line_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _fold_batch(output: str, titles: DataFrame):
                 (F.coalesce("score", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("score"),
                 (F.coalesce("pairs", F.lit(0)) + F.coalesce("p", F.lit(0))).alias("pairs"))
         write_snapshot(merged.coalesce(1), scores_path, batch_id)
-        current = read_snapshot(spark, scores_path, batch_id)
+        current = read_snapshot(spark, scores_path, batch_id, merged.schema)
         write_snapshot(_ranking(current, lookup).coalesce(1), ranking_path, batch_id)
     return fold
 

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
@@ -37,8 +38,11 @@ def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> i
     return max(ids) if ids else None
 
 
-def read_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+def read_snapshot(spark: SparkSession, path: str, batch_id: int,
+                  schema: StructType | None = None) -> DataFrame:
+    """One snapshot; with its ``schema`` given, one without rows (and so without files) too."""
+    reader = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])) if schema else spark.read
+    return reader.parquet(path).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
 
 def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):

@@ -73,6 +73,19 @@ def test_course_ranking_stream_restart_without_new_files_changes_nothing(spark):
     assert got == [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
 
 
+def test_course_ranking_stream_survives_a_first_delivery_without_counted_views(spark):
+    chapters, titles = _catalogue(spark)
+    work = fresh_subdir(spark, "stream-test")
+    inbox, output, ckpt = (os.path.join(work, p) for p in ("inbox", "output", "ckpt"))
+    for i, rows in enumerate([[(2, 99, _ts(9)), (2, None, _ts(9))], DELIVERIES[0]]):
+        _deliver(spark, rows, inbox, i)
+        q = course_ranking.start_course_ranking_stream(spark, inbox + "/*", chapters, titles, output, ckpt)
+        q.awaitTermination()
+    got = [tuple(r) for r in course_ranking.current_ranking(spark, output).collect()]
+    views = spark.createDataFrame(DELIVERIES[0], VIEWS)
+    assert got == [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
+
+
 def test_log_counts_stream_matches_batch(spark):
     parts = [
         [("WARN", "2016-3-7 4:05:09"), ("INFO", "2016-3-8 4:05:09"), ("INFO", None)],

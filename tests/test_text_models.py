@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import parse_double
 from quarry.operators import text as text_ops
 from quarry.plans import bank, cars, flowers, messages
 from tests.conftest import assert_same_rows, scale_dir
@@ -143,16 +144,16 @@ def test_spam_shares_match_brute_force(spark):
     stop = spark.createDataFrame([("the",), ("a",), (None,)], "word string")
     got = {r.word: (r.messages, r.spam_messages, r.spam_share)
            for r in text_ops.word_spam_shares(
-               df, stop, F.when(F.col("label").isNotNull(), F.col("label") == "spam"),
-               min_messages=2).collect()}
+               df, stop, F.when(F.col("label").isNotNull(), F.col("label") == "spam")).collect()}
     seen = {}
     for mid, label, text in set(rows):
         if label is None:
             continue
         for w in set(java_words(text)) - {"", "the", "a"}:
             seen.setdefault(w, []).append(label == "spam")
-    want = {w: (len(f), sum(f), sum(f) / len(f)) for w, f in seen.items() if len(f) >= 2}
+    want = {w: (len(f), sum(f), sum(f) / len(f)) for w, f in seen.items()}
     assert got == want
+    assert got["call"] == (1, 0, 0.0)
     assert got["win"] == (3, 1, 1 / 3) and got["now"] == (2, 1, 0.5)
 
 
@@ -307,3 +308,15 @@ def test_tfidf_keeps_zero_weight_for_words_in_every_message(spark):
     rows = {(r.message_id, r.bucket): r.weight for r in text_ops.tfidf(df).collect()}
     assert all(rows[(m, the)] == 0.0 for m in (1, 2, 3))
     assert len(rows) == 5
+
+
+def test_words_end_only_at_ascii_white_space(spark):
+    text = "a b \u2028"
+    got = spark.createDataFrame([(text,)], "text string").select(text_ops.words_of("text")).first()[0]
+    assert got == ["a", "b", "\u2028"]
+
+
+def test_only_decimal_text_is_a_number(spark):
+    rows = [("12d",), ("5f",), ("0x1p3",), ("NaN",), ("Infinity",), (" 12.5 ",), ("-.5e1",)]
+    got = spark.createDataFrame(rows, "t string").select(parse_double("t")).collect()
+    assert [r[0] for r in got] == [None] * 5 + [12.5, -5.0]
