@@ -2,7 +2,7 @@
 
 Sorting every suffix of a corpus moves many times its size. Here suffixes are compared
 only at sampled places, chosen by content: within every string of ``length`` bytes
-the place with the smallest hash of 16 bytes is its anchor. Equal strings have equal
+the place with the smallest hash of 26 bytes is its anchor. Equal strings have equal
 anchors, so a string can repeat only where its anchor does. The strings that share one
 anchor in a text form one segment.
 """
@@ -20,7 +20,7 @@ from quarry.llm.stored import stored_table
 from quarry.llm.textbatch import slices, span_hashes
 from quarry.operators.joins import bounded_broadcast
 
-GRAM = 16
+GRAM = 26
 FILTER_BITS = 1 << 27
 BLOCK_BITS = 1 << 15
 
