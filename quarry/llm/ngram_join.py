@@ -48,7 +48,9 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -> DataFrame:
     """``doc_id``, ``at`` (a hash of the text), the set's hash ``set``, its size ``n`` and its
-    rarest shingles ``head``: as many as can hold the first one shared with a similar set."""
+    rarest shingles ``head``: as many as can hold the first one shared with a similar set.
+    In the signature ``bits``, as long as the set is
+    large, each shingle flips one bit."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
@@ -65,11 +67,17 @@ def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -
                 take = np.where(n > 0, n - np.ceil(n * least - 1e-9).astype(np.int64) + 1, 0)
                 head = rank[np.arange(len(text)) - first[text] < take[text]]
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(take)).astype(np.int32), pa.array(head.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("at"), pa.array(name.view(np.int64)),
-                                                  pa.array(n.astype(np.int32)), lists], ["doc_id", "at", "set", "n", "head"])
+                bit = mix(rank)
+                width = 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+                start = np.append(0, np.cumsum(width))
+                bits = np.zeros(start[-1], np.uint64)
+                np.bitwise_xor.at(bits, start[text] + ((bit >> np.uint64(6)).astype(np.int64) & width[text] - 1), np.uint64(1) << (bit & np.uint64(63)))
+                signatures = pa.ListArray.from_arrays(start.astype(np.int32), pa.array(bits.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("at"), pa.array(name.view(np.int64)), pa.array(n.astype(np.int32)),
+                                                  lists, signatures], ["doc_id", "at", "set", "n", "head", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sets, f"doc_id {kind}, at long, set long, n int, head array<long>")
+    return docs.mapInArrow(sets, f"doc_id {kind}, at long, set long, n int, head array<long>, bits array<long>")
 
 
 def similar_texts(pairs: DataFrame, size: int, least: float) -> DataFrame:

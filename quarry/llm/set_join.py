@@ -60,9 +60,30 @@ def _overlap_possible(least: float) -> Column:
             & (most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-9))
 
 
+def signatures_allow(least: float) -> Column:
+    """Whether two sets of sizes ``n`` and ``m`` can be similar by their signatures.
+
+    Each shingle flips one bit of its set's signature. Every bit that differs stands for at
+    least one shingle that only one of the sets has, so no similar pair is refused. A
+    signature twice as long as the other is folded to the same length first.
+    """
+    bits, others = F.col("bits"), F.col("other_bits")
+    flipped = lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+    def folded(long: Column, short: Column) -> Column:
+        half = F.size(short)
+        return F.when(F.size(long) == 2 * half, flipped(F.slice(long, F.lit(1), half), F.slice(long, half + 1, half))).otherwise(long)
+
+    differ = F.aggregate(flipped(folded(bits, others), folded(others, bits)), F.lit(0), lambda total, x: total + F.bit_count(x))
+    most = (F.col("n") + F.col("m") - F.coalesce(differ, F.lit(0))) / 2
+    return most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6
+
+
 class SetJoin:
     """Links between different sets of one table.
 
+    ``heads`` may hold a signature ``bits`` of each whole set (see ``signatures_allow``), which
+    spares most pairs that are not similar the comparison of their sets.
     ``items_of(places)`` gives ``doc_id``, ``at`` and ``items`` of the units at the given
     places again, so that full sets move only for candidate pairs; ``similar`` keeps the pairs
     whose ``items`` and ``others`` are similar enough.
@@ -71,7 +92,9 @@ class SetJoin:
     def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame],
                  similar: Callable[[DataFrame, float], DataFrame] | None = None):
         self.least, self.items_of, self.similar = least, items_of, similar or similar_arrays
-        self.units = stored_table(heads, "sets")
+        heads = stored_table(heads, "sets")
+        self.units = heads.drop("bits")
+        self.bits = heads.groupBy("set").agg(F.min("n").alias("n"), F.min("bits").alias("bits")) if "bits" in heads.columns else None
         self.first = stored_table(self.units.groupBy("set").agg(F.min(F.struct("doc_id", "at")).alias("first")), "first-places")
         lists = self.units.select("set", "n", F.posexplode("head").alias("i", "item"))
         shared = checkpointed(lists.groupBy("item").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo <> hi").select("item"))
@@ -101,6 +124,10 @@ class SetJoin:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``set``, ``other``) whose whole sets are similar enough."""
         pairs = checkpointed(pairs)
+        if self.bits is not None:
+            wanted = checkpointed(self.bits.join(bounded_broadcast(pairs.select("set").union(pairs.select("other")).distinct()), "set"))
+            both = pairs.join(wanted, "set").join(wanted.toDF("other", "m", "other_bits"), "other")
+            pairs = checkpointed(both.where(signatures_allow(self.least)).select("set", "other"))
         wanted = pairs.select("set").union(pairs.select("other")).distinct()
         places = checkpointed(self.first.join(wanted, "set").select("set", "first.*"))
         whole = self.items_of(places).select("set", "items")
