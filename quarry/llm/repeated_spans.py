@@ -90,12 +90,12 @@ def _segments(docs: DataFrame, length: int, anchors) -> DataFrame:
 
 
 def _strings(docs: DataFrame, length: int, wanted) -> DataFrame:
-    """Every single string of the segments in ``wanted``."""
+    """Every single string of the segments whose hash and document are in ``wanted``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 text, first, count, _, segment = segments(data, offsets, length)
-                keep = _in_bits(wanted.value, segment)
+                keep = _in_bits(wanted.value, segment ^ rows.column("doc_id").to_numpy()[text])
                 text, first, count = text[keep], first[keep], count[keep]
                 at = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
                 text = np.repeat(text, count)
@@ -117,10 +117,12 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     shared = _anchors(docs, length).groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     found = stored_table(_segments(docs, length, _bits(shared, "anchor")), "segments")
     whole = _later(found, "segment").select("doc_id", "at", (F.col("at") + F.col("n") + length - 1).alias("to"))
-    # Where one anchor has several segments, strings inside them can still be equal.
+    # Where one anchor has several segments, strings inside them can still be equal. Later
+    # copies of a segment go as a whole, so only its first document is searched.
     mixed = found.groupBy("anchor").agg(F.min("segment").alias("lo"), F.max("segment").alias("hi")).where("lo <> hi")
-    partly = found.join(mixed, "anchor").select("segment").distinct()
-    single = stored_table(_strings(docs, length, _bits(partly, "segment")), "strings")
+    partly = (found.join(mixed, "anchor").groupBy("segment").agg(F.min("doc_id").alias("first"))
+              .select(F.col("segment").bitwiseXOR(F.col("first")).alias("place")))
+    single = stored_table(_strings(docs, length, _bits(partly, "place")), "strings")
     return whole.union(_later(single, "string").select("doc_id", "at", (F.col("at") + length).alias("to")))
 
 
