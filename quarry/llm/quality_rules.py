@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import WHITE, WHITE_RUN, hashes, lower_ascii, windows, with_computed, words
+from quarry.llm.stored import stored_table
 
 SYMBOLS = "#*$%&|<>"
 
@@ -50,6 +51,7 @@ def depleted_texts(docs: DataFrame, max_documents: int, min_left: float) -> Data
     lines = (docs.select("_host", "_text", F.explode(F.split("text", "\n")).alias("line"))
              .select("_host", "_text", F.xxhash64(line).alias("line"), F.length(line).alias("chars")).where("chars > 0")
              .groupBy("_host", "_text", "line").agg(F.sum("chars").alias("chars")))
+    lines = stored_table(lines, "host-lines")
     common = (lines.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > max_documents).select("_host", "line", F.lit(True).alias("common")))
     left = F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars")))
