@@ -67,9 +67,9 @@ def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
     Returns ``user_id, course_id, viewed, total, ratio``. The catalogue is
     broadcast to the view scan; the distinct count of chapters per
-    (user, course) is planned as one shuffle on (user, course) after a
-    map-side dedup of (user, course, chapter), so even a user who holds a
-    large share of all views sends at most one row per chapter per task.
+    (user, course) shuffles by (user, course, chapter) after a map-side dedup,
+    then partial counts by (user, course). So even a user who holds a large
+    share of all views sends at most one row per chapter per task.
     """
     catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
     counted = (views.select("user_id", "chapter_id")

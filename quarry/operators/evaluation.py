@@ -19,12 +19,6 @@ def accuracy(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
             .select("accuracy", F.round(F.col("accuracy") * 100).cast("bigint").alias("percent")))
 
 
-def majority_share(df: DataFrame, label: str) -> DataFrame:
-    """Share of the most frequent label: ``majority_share``."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg((F.max("n") / F.sum("n")).alias("majority_share"))
-
-
 def r2_score(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
     """Coefficient of determination, 1 - SSE / SST: ``r2``.
 

@@ -19,24 +19,24 @@ FUEL = ("vehicle_id bigint, mpg string, cylinders string, displacement string, "
 
 def test_vehicle_row_clean(spark):
     raw = spark.createDataFrame(
-        [(1, "18", "8", "307", "130", "3504", "12", "70", "Chevy")], FUEL)
+        [(1, "24.5", "4", "121", "95", "2410", "15.5", "76", "Brook wagon")], FUEL)
     row = cleanse_fuel_economy(raw).collect()[0]
-    assert tuple(row) == (1, 18.0, 8.0, 307.0, 130.0, 3504.0, 12.0, 70.0, "Chevy")
+    assert tuple(row) == (1, 24.5, 4.0, 121.0, 95.0, 2410.0, 15.5, 76.0, "Brook wagon")
 
 
 def test_vehicle_row_unknown_horsepower_is_filled(spark):
     raw = spark.createDataFrame(
-        [(1, "18", "8", "307", "?", "3504", "12", "70", "Chevy"),
-         (2, " 18 ", "8", "307", " ?", "x", "", "70", None)], FUEL)
-    rows = {r.VEHICLE_ID: r for r in cleanse_fuel_economy(raw, fill=100.0).collect()}
-    assert rows[1].HP == 100.0
-    assert rows[2].MPG == 18.0 and rows[2].HP is None and rows[2].WEIGHT is None
+        [(1, "24.5", "4", "121", "?", "2410", "15.5", "76", "Brook wagon"),
+         (2, " 31 ", "4", "98", " ?", "x", "", "79", None)], FUEL)
+    rows = {r.VEHICLE_ID: r for r in cleanse_fuel_economy(raw, fill=85.0).collect()}
+    assert rows[1].HP == 85.0
+    assert rows[2].MPG == 31.0 and rows[2].HP is None and rows[2].WEIGHT is None
     assert rows[2].ACCELERATION is None and rows[2].NAME is None
 
 
 def test_type_filter():
-    assert is_not_string(StructField("MPG", DoubleType()))
-    assert not is_not_string(StructField("MPG", StringType()))
+    assert is_not_string(StructField("LENGTH", DoubleType()))
+    assert not is_not_string(StructField("LENGTH", StringType()))
 
 
 def test_select_non_string_keeps_order(spark):

@@ -15,19 +15,19 @@ TITLES = "course_id bigint, title string"
 
 
 def small_tables(spark):
-    """Fourteen/thirteen example: three courses of 3, 1 and 10 chapters."""
+    """Two learners; viewed courses of 4, 1 and 12 chapters. All rows are made up."""
     views = spark.createDataFrame(
-        [(14, 96, None), (14, 97, None), (13, 96, None), (13, 96, None), (13, 96, None),
-         (14, 99, None), (13, 100, None),
-         (13, 5000, None),   # unknown chapter
-         (13, None, None)],  # null chapter
+        [(41, 501, None), (41, 502, None), (41, 503, None), (41, 610, None),
+         (52, 501, None), (52, 501, None), (52, 700, None),
+         (52, 5000, None),   # unknown chapter
+         (52, None, None)],  # null chapter
         VIEWS)
     chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)]
-        + [(200, 4), (300, 5), (301, None)],  # 4: unviewed, 5: untitled+unviewed, 301 unassigned
+        [(501, 21), (502, 21), (503, 21), (504, 21), (610, 22)] + [(c, 23) for c in range(700, 712)]
+        + [(820, 24), (930, 25), (931, None)],  # 24: unviewed, 25: untitled+unviewed, 931 unassigned
         CHAPTERS)
     titles = spark.createDataFrame(
-        [(1, "One"), (2, "Two"), (3, None), (4, "Four"), (9, "No chapters")], TITLES)
+        [(21, "Baking bread"), (22, "Knots"), (23, None), (24, "Chess"), (29, "No chapters")], TITLES)
     return views, chapters, titles
 
 
@@ -35,18 +35,18 @@ def test_completion_small(spark):
     views, chapters, _ = small_tables(spark)
     got = sorted(tuple(r) for r in ops.course_completion(views, chapters).collect())
     assert got == sorted([
-        (14, 1, 2, 3, 2 / 3), (13, 1, 1, 3, 1 / 3), (14, 2, 1, 1, 1.0), (13, 3, 1, 10, 0.1)])
+        (41, 21, 3, 4, 0.75), (52, 21, 1, 4, 0.25), (41, 22, 1, 1, 1.0), (52, 23, 1, 12, 1 / 12)])
 
 
 def test_ranking_small_in_order(spark):
     views, chapters, titles = small_tables(spark)
     got = [tuple(r) for r in ops.course_ranking(views, chapters, titles).collect()]
-    assert got == [(2, "Two", 10), (1, "One", 6), (3, None, 0)]
+    assert got == [(22, "Knots", 10), (21, "Baking bread", 4), (23, None, 0)]
 
 
 def test_ranking_ignores_repeated_rows(spark):
     views, chapters, titles = small_tables(spark)
-    doubled = views.unionAll(views).unionAll(views.where(F.col("user_id") == 13))
+    doubled = views.unionAll(views).unionAll(views.where(F.col("user_id") == 52))
     a = ops.course_ranking(views, chapters, titles).collect()
     b = ops.course_ranking(doubled, chapters, titles).collect()
     assert a == b
@@ -70,8 +70,8 @@ def test_chapter_counts_and_sums_small(spark):
     _, chapters, _ = small_tables(spark)
     counts = dict(tuple(r) for r in ops.chapter_counts(chapters).collect())
     sums = dict(tuple(r) for r in ops.chapter_id_sums(chapters).collect())
-    assert counts == {1: 3, 2: 1, 3: 10, 4: 1, 5: 1}
-    assert sums[1] == 291 and sums[2] == 99 and sums[3] == 1045
+    assert counts == {21: 4, 22: 1, 23: 12, 24: 1, 25: 1}
+    assert sums[21] == 2010 and sums[22] == 610 and sums[23] == 8466
 
 
 def test_learner_counts_keep_idle_learners(spark):
@@ -136,18 +136,18 @@ def test_chapter_lists_match_completion_counts(spark):
     views, chapters, _ = small_tables(spark)
     lists = {(r.user_id, r.course_id): r.chapters
              for r in ops.chapters_viewed(views, chapters).collect()}
-    assert lists == {(14, 1): [96, 97], (13, 1): [96], (14, 2): [99], (13, 3): [100]}
+    assert lists == {(41, 21): [501, 502, 503], (52, 21): [501], (41, 22): [610], (52, 23): [700]}
 
 
 def test_weekly_new_viewers_ignore_session_time_zone(spark):
     import datetime as dt
     views = spark.createDataFrame(
-        [(1, 96, dt.datetime(2016, 1, 4, 0, 30)),    # Monday 00:30 UTC
-         (1, 97, dt.datetime(2016, 1, 20)),          # later view, same course
-         (2, 96, dt.datetime(2016, 1, 3, 23, 30)),   # Sunday 23:30 UTC
-         (3, 99, None)],
+        [(1, 501, dt.datetime(2016, 1, 4, 0, 30)),    # Monday 00:30 UTC
+         (1, 502, dt.datetime(2016, 1, 20)),          # later view, same course
+         (2, 501, dt.datetime(2016, 1, 3, 23, 30)),   # Sunday 23:30 UTC
+         (3, 610, None)],
         VIEWS)
-    chapters = spark.createDataFrame([(96, 1), (97, 1), (99, 2)], CHAPTERS)
+    chapters = spark.createDataFrame([(501, 1), (502, 1), (610, 2)], CHAPTERS)
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -160,12 +160,12 @@ def test_weekly_new_viewers_ignore_session_time_zone(spark):
 
 def test_dropoff_small(spark):
     views, chapters, _ = small_tables(spark)
-    # A view without a user counts for nobody, so chapter 98 stays unviewed.
-    views = views.unionByName(spark.createDataFrame([(None, 98, None)], VIEWS))
+    # A view without a user counts for nobody, so chapter 504 stays unviewed.
+    views = views.unionByName(spark.createDataFrame([(None, 504, None)], VIEWS))
     got = sorted(tuple(r) for r in ops.dropoff_chapters(views, chapters).collect())
-    want = [(1, 1, 96, 2, 2, 1.0), (1, 2, 97, 1, 2, 0.5), (1, 3, 98, 0, 2, 0.0),
-            (2, 1, 99, 1, 1, 1.0), (3, 1, 100, 1, 1, 1.0)]
-    want += [(3, c - 99, c, 0, 1, 0.0) for c in range(101, 110)]
+    want = [(21, 1, 501, 2, 2, 1.0), (21, 2, 502, 1, 2, 0.5), (21, 3, 503, 1, 2, 0.5), (21, 4, 504, 0, 2, 0.0),
+            (22, 1, 610, 1, 1, 1.0), (23, 1, 700, 1, 1, 1.0)]
+    want += [(23, c - 699, c, 0, 1, 0.0) for c in range(701, 712)]
     assert got == sorted(want)
 
 
@@ -189,11 +189,11 @@ def test_cohort_activity_small(spark):
          (4, "D", "us", None)],                      # no sign-up time
         "user_id bigint, name string, country string, signed_up_at timestamp")
     views = spark.createDataFrame(
-        [(1, 96, dt.datetime(2016, 1, 31, 23, 50)), (1, 97, dt.datetime(2016, 2, 1, 0, 10)),
-         (1, 98, dt.datetime(2016, 2, 15)), (1, 96, dt.datetime(2015, 12, 20)),
-         (1, 96, None), (2, 99, dt.datetime(2016, 3, 1)),
-         (9, 96, dt.datetime(2016, 1, 10)),           # no learner row
-         (4, 96, dt.datetime(2016, 1, 10))],
+        [(1, 501, dt.datetime(2016, 1, 31, 23, 50)), (1, 502, dt.datetime(2016, 2, 1, 0, 10)),
+         (1, 503, dt.datetime(2016, 2, 15)), (1, 501, dt.datetime(2015, 12, 20)),
+         (1, 501, None), (2, 610, dt.datetime(2016, 3, 1)),
+         (9, 501, dt.datetime(2016, 1, 10)),           # no learner row
+         (4, 501, dt.datetime(2016, 1, 10))],
         VIEWS)
     jan, feb = dt.date(2016, 1, 1), dt.date(2016, 2, 1)
     want = [(jan, -1, 1, 2, 0.5), (jan, 0, 1, 2, 0.5), (jan, 1, 1, 2, 0.5), (feb, 1, 1, 1, 1.0)]
@@ -211,12 +211,12 @@ def test_rewatch_small(spark):
     import datetime as dt
     t1, t2 = dt.datetime(2016, 1, 1), dt.datetime(2016, 1, 2)
     views = spark.createDataFrame(
-        [(1, 96, t1), (1, 96, t1),            # a resend: one view
-         (1, 96, t2), (1, 96, None), (1, 96, None),
-         (2, 96, t1), (2, 97, t2),
-         (None, 97, t1),                      # no user
-         (3, 301, t1), (3, 5000, t1)],        # unassigned and unknown chapters
+        [(1, 501, t1), (1, 501, t1),            # a resend: one view
+         (1, 501, t2), (1, 501, None), (1, 501, None),
+         (2, 501, t1), (2, 502, t2),
+         (None, 502, t1),                      # no user
+         (3, 931, t1), (3, 5000, t1)],        # unassigned and unknown chapters
         VIEWS)
-    chapters = spark.createDataFrame([(96, 1), (97, 1), (98, 1), (301, None)], CHAPTERS)
+    chapters = spark.createDataFrame([(501, 1), (502, 1), (503, 1), (931, None)], CHAPTERS)
     got = sorted(tuple(r) for r in ops.rewatch_chapters(views, chapters).collect())
-    assert got == [(1, 96, 2, 4, 2), (1, 97, 1, 1, 0)]
+    assert got == [(1, 501, 2, 4, 2), (1, 502, 1, 1, 0)]
