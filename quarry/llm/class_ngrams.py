@@ -1,8 +1,9 @@
 """Class-based word bigrams, with classes found by exchange clustering.
 
 The probability of a word is that of its class after the class before it, times that
-of the word within its class. Frequent words move between classes while that raises the
-likelihood of the training texts; all other words have a class by their last byte.
+of the word within its class. All words of the training texts move between classes
+while that raises the likelihood of those texts. Their classes and neighbours stay in
+tables joined by word; only counts between classes are held in one place.
 """
 
 from __future__ import annotations
@@ -12,179 +13,186 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import checkpointed, stored_table
 from quarry.llm.textbatch import LOWER, slices, span_hashes, word_spans
+from quarry.operators.joins import bounded_broadcast
 
-CLASSES, TAILS = 64, 16
+CLASSES = 64
 END = np.uint64(0xE5D)  # stands for the end of a text, which is a token of its own
-END_CLASS = CLASSES + TAILS
+END_CLASS = CLASSES
 ALL_CLASSES = END_CLASS + 1
+UNSEEN = ALL_CLASSES  # stands for words without a class, which may belong to any
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, hash and tail class of every lower-cased word and of the end after each text."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every lower-cased word and of the end after each text."""
     low = LOWER[data]
     starts, ends, text = word_spans(data, offsets)
     n = len(offsets) - 1
     at = np.arange(len(text)) + text
     last = np.cumsum(np.bincount(text, minlength=n)) + np.arange(n)
-    owner, word, tail = np.empty(len(text) + n, np.int64), np.empty(len(text) + n, np.uint64), np.empty(len(text) + n, np.int64)
-    owner[at], word[at], tail[at] = text, span_hashes(low, starts, ends), CLASSES + low[ends - 1] % TAILS
-    owner[last], word[last], tail[last] = np.arange(n), END, END_CLASS
-    return owner, word, tail
+    owner, word = np.empty(len(text) + n, np.int64), np.empty(len(text) + n, np.uint64)
+    owner[at], word[at] = text, span_hashes(low, starts, ends)
+    owner[last], word[last] = np.arange(n), END
+    return owner, word
 
 
 def _lookup(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each word in the sorted ``keys`` and whether it is there."""
-    at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
-    return at, (keys[at] == words) if len(keys) else np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return at, keys[at] == words
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash), its ``tail`` class and its count ``n`` over all texts."""
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """How often (``n``) word ``b`` follows word ``a``, both hashes, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in slices(batch):
-                _, word, tail = tokens(data, offsets)
-                found, first, n = np.unique(word, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(tail[first]), pa.array(n)], ["word", "tail", "n"])
-    return texts.select("text").mapInArrow(count, "word long, tail long, n long").groupBy("word", "tail").agg(F.sum("n").alias("n"))
-
-
-def symbol_pairs(texts: DataFrame, keys) -> DataFrame:
-    """Counts ``n`` of neighbouring symbols ``a``, ``b``. A symbol is a class number for
-    words outside the broadcast ``keys``, and ALL_CLASSES plus the position for those in it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = ALL_CLASSES + len(keys.value)
-        for batch in batches:
-            for _, data, offsets in slices(batch):
-                _, word, tail = tokens(data, offsets)
-                at, known = _lookup(keys.value, word)
-                symbol = np.where(known, ALL_CLASSES + at, tail)
-                pairs, n = np.unique(np.append(END_CLASS, symbol[:-1]) * size + symbol, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], ["a", "b", "n"])
+                words, at = np.unique(np.append(END, tokens(data, offsets)[1]), return_inverse=True)
+                pairs, n = np.unique(at[:-1] * len(words) + at[1:], return_counts=True)
+                words = words.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(words[pairs // len(words)]), pa.array(words[pairs % len(words)]), pa.array(n)], ["a", "b", "n"])
     return texts.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def class_pairs(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other class; ``classes`` gives a class per symbol."""
-    lookup = pairs.sparkSession.sparkContext.broadcast(classes)
+def _placed(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs`` with the classes ``class_a`` and ``class_b`` of their words."""
+    classes = bounded_broadcast(classes.select("word", "class"))
+    for side in "ab":
+        pairs = pairs.join(classes.withColumnsRenamed({"word": side, "class": f"class_{side}"}), side)
+    return pairs
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            code = lookup.value[rows["a"]] * ALL_CLASSES + lookup.value[rows["b"]]
-            yield rows[["n"]].groupby(code).sum().rename_axis("code").reset_index()
 
-    out = np.zeros(ALL_CLASSES * ALL_CLASSES)
-    for row in pairs.mapInPandas(fold, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
-        out[row["code"]] = row["n"]
-    return out.reshape(ALL_CLASSES, ALL_CLASSES)
+def class_pairs(pairs: DataFrame, classes: DataFrame) -> np.ndarray:
+    """How often each class follows each other class."""
+    out = np.zeros((ALL_CLASSES, ALL_CLASSES))
+    for row in _placed(pairs, classes).groupBy("class_a", "class_b").agg(F.sum("n").alias("n")).collect():
+        out[row["class_a"], row["class_b"]] = row["n"]
+    return out
 
 
-def exchange(pairs: DataFrame, classes: np.ndarray, rounds: int) -> np.ndarray:
-    """Move the clustered words to the class that explains their neighbours best.
+def exchange(pairs: DataFrame, rounds: int) -> DataFrame:
+    """``word``, its count ``n`` and its ``class`` for every word of ``pairs``.
 
-    Every round all words are judged in parallel against the class counts of the round
-    before, and one half of them, by turns, may move; so two words do not swap for ever.
+    Words start in classes by their hash and move to the class that explains their
+    neighbours best. Every round words are judged in parallel against the class counts of
+    the round before, one half of them by turns; so two words do not swap for ever.
     """
-    words = len(classes) - ALL_CLASSES
-    sides = (pairs.where(F.col("a") >= ALL_CLASSES).select(F.col("a").alias("w"), F.col("b").alias("o"), F.lit(1).alias("side"), "n")
-             .union(pairs.where(F.col("b") >= ALL_CLASSES).select("b", "a", F.lit(0), "n")))
-    sides = checkpointed(sides.repartition("w"))
-    for turn in range(rounds if words else 0):
+    word, end = F.col("word"), F.lit(int(END))
+    half = F.shiftright("word", 6).bitwiseAND(F.lit(1))
+    classes = checkpointed(pairs.groupBy(F.col("b").alias("word")).agg(F.sum("n").alias("n"))
+                           .withColumn("class", F.when(word == end, END_CLASS).otherwise(F.pmod(word, F.lit(CLASSES))).cast("int")))
+    for turn in range(rounds):
         counts = class_pairs(pairs, classes)
-        joint = np.log(counts + 0.01)
-        own = np.log(counts.sum(0) + 1)
-        shared = pairs.sparkSession.sparkContext.broadcast((classes, joint, own))
-
-        def choose(batches: Iterator[pd.DataFrame], shared=shared, turn=turn) -> Iterator[pd.DataFrame]:
-            classes, joint, own = shared.value
-            near: dict[int, np.ndarray] = {}
-            for rows in batches:
-                place = rows["side"].to_numpy() * ALL_CLASSES + classes[rows["o"]]
-                for word, at in rows.groupby("w").indices.items():
-                    if word % 2 == turn % 2:
-                        near.setdefault(word, np.zeros(2 * ALL_CLASSES))
-                        near[word] += np.bincount(place[at], rows["n"].to_numpy()[at], 2 * ALL_CLASSES)
-            if near:
-                table = np.stack(list(near.values()))
-                gain = table[:, :ALL_CLASSES] @ joint + table[:, ALL_CLASSES:] @ joint.T - table.sum(1)[:, None] * own
-                yield pd.DataFrame({"w": list(near), "c": gain[:, :CLASSES].argmax(1)})
-
-        moved = sides.mapInPandas(choose, "w long, c long").toPandas()
-        classes = classes.copy()
-        classes[moved["w"]] = moved["c"]
+        joint, own = np.log(counts + 0.01), np.log(counts.sum(0) + 1)
+
+        def choose(batches: Iterator[pa.RecordBatch], joint=joint, own=own) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                near = batch.column("near")
+                place = pc.list_parent_indices(near).to_numpy() * 2 * ALL_CLASSES + near.flatten().field("place").to_numpy()
+                table = np.bincount(place, near.flatten().field("n").to_numpy(), len(batch) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES)
+                before, after = table[:, :ALL_CLASSES], table[:, ALL_CLASSES:]
+                gain = before @ joint + after @ joint.T - before.sum(1)[:, None] * own
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("word"), pa.array(before.sum(1).astype(np.int64)), pa.array(gain[:, :CLASSES].argmax(1).astype(np.int32))],
+                    ["word", "n", "class"])
+
+        sides = F.array(F.struct(F.col("b").alias("word"), F.col("class_a").alias("place")),
+                        F.struct(F.col("a").alias("word"), (F.col("class_b") + ALL_CLASSES).alias("place")))
+        judged = (word != end) & (half == turn % 2)
+        near = (_placed(pairs, classes).select(F.explode(sides).alias("s"), "n").select("s.*", "n").where(judged)
+                .groupBy("word", "place").agg(F.sum("n").alias("n"))
+                .groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("near")))
+        classes = checkpointed(near.mapInArrow(choose, "word long, n long, class int").union(classes.where(~judged)))
     return classes
 
 
-def score_texts(docs: DataFrame, training: DataFrame, clustered: int = 5_000, looked_up: int = 1_000_000, rounds: int = 6) -> DataFrame:
+def class_model(pairs: DataFrame, classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of each class after each other, and the log10 weight by which
+    counts within a class are divided. The last row and column are for unseen words: each
+    class keeps room for one, so an unseen word has a share in every class."""
+    size, different = np.zeros(ALL_CLASSES), np.zeros(ALL_CLASSES)
+    for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        size[row["class"]], different[row["class"]] = row["n"], row["v"]
+    follow, share = class_pairs(pairs, classes), (size + 1) / (size + 1).sum()
+    follow = (follow + 0.5 * share) / (follow.sum(1, keepdims=True) + 0.5)
+    within = size + 0.5 * (different + 1)
+    within[END_CLASS] = size[END_CLASS] + 0.5
+    room = np.where(np.arange(ALL_CLASSES) == END_CLASS, 0, 0.5 / within)
+    follow = np.vstack([follow, (share * room) @ follow / (share * room).sum()])
+    return np.log10(np.column_stack([follow, follow @ room])), np.log10(np.append(within, 0.5))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000, rounds: int = 6) -> DataFrame:
     """Log10 probability of every text under a class bigram model of ``training``.
 
     Tokens are the lower-cased words and one end per text; a null text has only the end.
-    Words with at least 1/``clustered`` of all training tokens are clustered, and the counts
-    of those with at least 1/``looked_up`` are shipped to every task; there can be no more
-    than that many. Counts of all rarer words are joined by a shuffle, so none is left out.
+    Counts and classes of words with at least 1/``looked_up`` of all training tokens are
+    shipped to every task; there can be no more than that many. Those of all rarer words
+    are joined by a shuffle, so none is left out.
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (single-word model) and ``score``, one row per different document row
-    and copy. An empty training table gives every token the same probability.
+    and copy. An empty training table gives every word the same probability.
     """
     spark = docs.sparkSession
-    counts = stored_table(word_counts(training), "word-counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    known = counts.where(F.col("n") >= max(total / looked_up, 1)).toPandas()
+    pairs = stored_table(word_pairs(training), "word-pairs")
+    classes = exchange(pairs, rounds)
+    total, kinds = classes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    often = (F.col("n") >= total / looked_up) | (F.col("word") == int(END))
+    known = classes.where(often).toPandas()
+    if not total:
+        known = pd.DataFrame({"word": [int(END)], "n": [0], "class": [END_CLASS]})
     known = known.assign(word=known["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    often = known[(known["n"] >= total / clustered) & (known["tail"] != END_CLASS)]
-    first = np.append(np.arange(ALL_CLASSES), often["n"].rank(method="first", ascending=False).to_numpy().astype(np.int64) % CLASSES)
-    keys = spark.sparkContext.broadcast(often["word"].to_numpy())
-    pairs = checkpointed(symbol_pairs(training, keys))
-    classes = exchange(pairs, first, rounds)
-    follow = class_pairs(pairs, classes)
-
-    # Tokens and different words of each class; clustered words leave their tail class.
-    size, different = np.zeros(ALL_CLASSES), np.zeros(ALL_CLASSES)
-    for row in counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
-        size[row["tail"]], different[row["tail"]] = row["n"], row["v"]
-    for to, sign in ((often["tail"].to_numpy(np.int64), -1), (classes[ALL_CLASSES:], 1)):
-        np.add.at(size, to, sign * often["n"].to_numpy(float))
-        np.add.at(different, to, sign)
-    follow = (follow + 0.5 * (size + 1) / (size + 1).sum()) / (follow.sum(1, keepdims=True) + 0.5)
-    model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(float), classes[ALL_CLASSES:],
-                                          np.log10(follow), np.log10(size + 0.5 * (different + 1))))
+    model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(np.int64), known["class"].to_numpy(np.int64),
+                                          *class_model(pairs, classes)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, n, moved, follow, within = model.value
+        words, n, group, follow, within = model.value
         for batch in batches:
             for rows, data, offsets in slices(batch):
-                text, word, group = tokens(data, offsets)
-                at, clustered = _lookup(keys.value, word)
-                if clustered.any():
-                    group[clustered] = moved[at[clustered]]
+                text, word = tokens(data, offsets)
                 at, found = _lookup(words, word)
-                before = np.append(END_CLASS, group[:-1])
-                log = np.zeros(len(word))
-                log[found] = np.log10(n[at[found]] + 0.5)
+                own = np.where(found, group[at], -1)
+                before, after = np.append(END_CLASS, own[:-1]), np.append(own[1:], -1)
                 total = lambda x: np.bincount(text, x, len(rows))
                 rare = np.append(0, np.cumsum(np.bincount(text[~found], minlength=len(rows)))).astype(np.int32)
+                rest = pa.StructArray.from_arrays([pa.array(x[~found]) for x in (word.view(np.int64), before, after)], ["word", "before", "after"])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("text_hash"), pa.array(total(None)), pa.array(total(found).astype(np.int64)),
-                     pa.array(total(log)), pa.array(total(follow[before, group] - within[group])),
-                     pa.ListArray.from_arrays(rare, pa.array(word[~found].view(np.int64)))],
+                    [rows.column("doc_id"), rows.column("text_hash"), pa.array(total(None)), pa.array(total(found & (n[at] > 0)).astype(np.int64)),
+                     pa.array(total(np.where(found, np.log10(n[at] + 0.5), 0))),
+                     pa.array(total(np.where(found, np.where(before >= 0, follow[before, own], 0) - within[own], 0))),
+                     pa.ListArray.from_arrays(rare, rest)],
                     ["doc_id", "text_hash", "n_tokens", "found", "words", "classes", "rare"])
 
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *_, follow, within = model.value
+        for batch in batches:
+            text = pc.list_parent_indices(batch.column("rare")).to_numpy()
+            before, after, own, n = (batch.column("rare").flatten().field(k).to_numpy() for k in ("before", "after", "class", "n"))
+            before = np.where(before >= 0, before, np.append(END_CLASS, own[:-1]))
+            gain = follow[before, own] - within[own] + np.where(after >= 0, follow[own, after], 0)
+            total = lambda x: np.bincount(text, x, len(batch))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_hash"), pa.array(total(n > 0).astype(np.int64)), pa.array(total(np.log10(n + 0.5))), pa.array(total(gain))],
+                ["text_hash", "more_found", "more_words", "more_classes"])
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored_table(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        score, f"doc_id {kind}, text_hash long, n_tokens long, found long, words double, classes double, rare array<long>"), "scores")
-    # Equal texts have equal rare words, so their counts are looked up once per text.
-    texts = scored.groupBy("text_hash").agg(F.first("rare").alias("rare"))
-    seen = (texts.select("text_hash", F.explode("rare").alias("word")).groupBy("text_hash", "word").agg(F.count(F.lit(1)).alias("times"))
-            .join(counts.select("word", "n"), "word").groupBy("text_hash")
-            .agg(F.sum("times").alias("met"), F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5)))).alias("more")))
-    met, more = F.coalesce("met", F.lit(0)), F.coalesce("more", F.lit(0.0))
-    words = F.col("words") + more + F.size("rare") * F.log10(F.lit(0.5))
+        score, f"doc_id {kind}, text_hash long, n_tokens long, found long, words double, classes double, "
+               "rare array<struct<word: long, before: long, after: long>>"), "scores")
+    # Equal texts have equal rare words, so these are looked up once per text.
+    texts = scored.where(F.size("rare") > 0).groupBy("text_hash").agg(F.first("rare").alias("rare"))
+    looked = F.struct("at", "before", "after", F.coalesce("class", F.lit(UNSEEN)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    rare = (texts.select("text_hash", F.posexplode("rare").alias("at", "r")).select("text_hash", "at", "r.*")
+            .join(classes.where(~often), "word", "left")
+            .groupBy("text_hash").agg(F.sort_array(F.collect_list(looked)).alias("rare"))
+            .mapInArrow(score_rare, "text_hash long, more_found long, more_words double, more_classes double"))
+    both = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
     base = float(np.log10(total + 0.5 * (kinds + 1)))
-    return (scored.join(seen, "text_hash", "left")
-            .select("doc_id", "n_tokens", (F.col("found") + met).cast("long").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-                    (words - F.col("n_tokens") * F.lit(base)).alias("base_score"), (words + F.col("classes")).alias("score")))
+    return (scored.join(rare, "text_hash", "left")
+            .select("doc_id", "n_tokens", both("found").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
+                    (both("words") - F.col("n_tokens") * F.lit(base)).alias("base_score"), (both("words") + both("classes")).alias("score")))

@@ -10,6 +10,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import class_ngrams, decontamination, line_dedup, ngram_join, packing, quality_rules
@@ -155,14 +156,30 @@ def test_class_model_counts_and_base_score(docs, texts):
     tokens = [[*_words((t or "").translate({c: c + 32 for c in range(65, 91)})), None] for t in texts]
     seen = Counter(w for i in training for w in tokens[i])
     total = sum(seen.values())
+    scores = {}
     for looked_up in (1_000_000, 50):
-        got = class_ngrams.score_texts(docs, docs.where("doc_id % 4 <> 0"), clustered=200, looked_up=looked_up, rounds=2).collect()
+        got = class_ngrams.score_texts(docs, docs.where("doc_id % 4 <> 0"), looked_up=looked_up, rounds=2).collect()
         assert len(got) == len(texts)
+        scores[looked_up] = [r.score for r in sorted(got, key=lambda r: r.doc_id)]
         for r in got:
             own = tokens[r.doc_id]
             base = sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in own)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
             assert r.base_score == pytest.approx(base) and r.score < 0
+    assert scores[50] == pytest.approx(scores[1_000_000])
+    empty = class_ngrams.score_texts(docs, docs.limit(0), rounds=2).collect()
+    assert all(r.n_known == 0 and np.isfinite(r.score) for r in empty)
+
+
+def test_words_seen_once_get_the_class_of_their_neighbours(spark):
+    rows = [(f"{side}{i} {side}",) for side in ("left", "right") for i in range(3000)]
+    pairs = class_ngrams.word_pairs(spark.createDataFrame(rows, "text string"))
+    found = class_ngrams.exchange(pairs, rounds=6)
+    assert found.count() == 6003
+    once = found.where("n = 1").join(pairs.withColumnRenamed("a", "word").select("word", "b"), "word")
+    sides = [{r["class"] for r in once.where(F.col("b") == b).select("class").distinct().collect()}
+             for b in [r.word for r in found.where("n = 3000").collect()]]
+    assert all(1 <= len(s) <= 2 for s in sides) and not sides[0] & sides[1]
 
 
 def test_toxicity_ranks_held_out_texts(spark):
