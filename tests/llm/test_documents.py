@@ -128,6 +128,17 @@ def test_benchmark_items_are_found_with_other_numbers(spark):
     assert decontamination.mark_contaminated(docs, benchmark.limit(0)).where("contaminated").isEmpty()
 
 
+def test_benchmark_items_are_found_with_other_names_and_shares(spark):
+    apples = "Tom has 3 red apples. Tom buys 5 more apples at the shop. How many apples does Tom have now?"
+    prices = "A shop cuts all its prices by 20% in May and by another 10% in June (2 cuts). How much lower are they than before?"
+    rows = [(1, apples.replace("Tom", "Anna")), (2, prices.replace("20%", "30%").replace("10%", "15%").replace("(2", "(3")),
+            (3, "We ask: " + apples.replace("How", "so how").replace(". Tom", ",\nTom")), (4, apples.replace("Tom buys", "Anna buys")),
+            (5, apples.lower().replace("tom", "Tom"))]
+    got = decontamination.mark_contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                            spark.createDataFrame([(7, apples), (8, prices)], "item_id long, text string"))
+    assert {r.doc_id: r.item_ids for r in got.collect()} == {1: [7], 2: [8], 3: None, 4: None, 5: [7]}
+
+
 def test_packed_pieces_join_to_the_texts(docs, texts):
     rows = packing.pack_documents(docs, max_length=100, buckets=3, token_budget=1000).collect()
     whole = {i: "".join(r.text for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)) for i in range(len(texts))}
