@@ -113,10 +113,20 @@ def test_quality_measures(docs, texts):
 def test_documents_of_common_lines_are_depleted(spark):
     body = " ".join(f"word{i}" for i in range(60))
     rows = [(i, f"{body}\nnumber {i}", "a", "") for i in range(6)] + [(9, body, "b", "")]
-    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA), max_documents=5).collect()
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.kept for r in got} == {i: False for i in range(6)} | {9: True}
 
 
+def test_common_lines_are_a_share_of_the_host(spark):
+    body = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(f"{host}{i}", f"{body('menu' if i % 5 == 0 else f'own{i}x')}\n{i if i % 10 else 0}", host)
+            for host, size in (("small", 40), ("large", 1000)) for i in range(size)]
+    rows += [(f"large-few{i}", f"{body('few')}\n{i}", "large") for i in range(8)]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id string, text string, source string"))
+    dropped = {r.doc_id for r in got.where("not kept").collect()}
+    assert dropped == {f"{host}{i}" for host, size in (("small", 40), ("large", 1000)) for i in range(0, size, 5)}
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark):
     item = "Sam had 12 apples and gave 5 of them to a friend, so how many of the 12 are left now?"
     rows = [(1, "Some text first. " + item), (2, item.replace("12", "40").replace("5", "8")), (3, "Sam had no apples at all"),
