@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    class_ngrams, decontamination, line_dedup, ngram_join, packing,
+    class_ngrams, decontamination, line_dedup, merkle, ngram_join, packing,
     quality_rules, repeated_spans, sharding, toxicity,
 )
+from quarry.llm.columns import lower_ascii
 from quarry.llm import token_counts as tokens
 from quarry.sources.tables import read_table
 
@@ -77,3 +78,10 @@ def document_class_ngram_scores(spark: SparkSession, base_dir: str) -> DataFrame
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scored = class_ngrams.score_texts(docs, docs.where(~held))
     return scored.select("doc_id", held.alias("held_out"), *scored.columns[1:])
+
+
+def document_manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof of every document in a hash tree, tried on a copy in which a third of the texts lost its capitals."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    return merkle.prove_rows(read_table(spark, base_dir, "documents"),
+                             F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text")))
