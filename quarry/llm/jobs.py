@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     class_ngrams, decontamination, line_dedup, merkle, ngram_join, packing,
-    quality_rules, repeated_spans, sharding, toxicity,
+    quality_rules, repeated_spans, sharding, toxicity, whitening,
 )
 from quarry.llm.columns import lower_ascii
 from quarry.llm import token_counts as tokens
@@ -85,3 +85,8 @@ def document_manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
     changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     return merkle.prove_rows(read_table(spark, base_dir, "documents"),
                              F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text")))
+
+
+def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
