@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     class_ngrams, decontamination, line_dedup, merkle, ngram_join, packing,
-    quality_rules, repeated_spans, sharding, toxicity, whitening,
+    quality_model, quality_rules, repeated_spans, sharding, toxicity, whitening,
 )
 from quarry.llm.columns import lower_ascii
 from quarry.llm import token_counts as tokens
@@ -90,3 +90,9 @@ def document_manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first four whitened coordinates of every embedding."""
     return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, and whether it reaches 0.5."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    return quality_model.score_quality(docs, labels).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
