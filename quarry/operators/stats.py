@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -83,3 +83,27 @@ def standardize(df: DataFrame, features: Sequence[str], key: str,
             z = diff / F.lit(sd)
         cols.append(z.cast("double").alias(c))
     return df.select(*cols)
+
+
+def exact_median(rows: DataFrame, key: str, value: str, bucket: int) -> DataFrame:
+    """The exact median of a whole-numbered column per key: ``key, median`` (a double).
+
+    Equal values are counted together in every task. The counts of buckets, ``bucket`` wide, show
+    where the middle lies; only values of that bucket are then put in order. So no task holds all values of
+    a key. The middle of an even number of values is the mean of two. Nulls play no part.
+    """
+    counts = (rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).cast("bigint").alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", F.floor(F.col("_value") / F.lit(bucket))))
+    before = lambda n, window: F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(n)
+    buckets = counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_size"))
+    ranked = buckets.select(key, "_bucket", "_size", before("_size", Window.partitionBy(key).orderBy("_bucket")).alias("_start"),
+                            F.sum("_size").over(Window.partitionBy(key)).alias("_all"))
+    # Ranks from 0: the two middle ones are the same for an odd number.
+    low, high = F.expr("(_all - 1) div 2"), F.expr("_all div 2")
+    holds = lambda start, size: ((start <= low) & (low < start + size)) | ((start <= high) & (high < start + size))
+    middle = ranked.where(holds(F.col("_start"), F.col("_size"))).select(F.col(key).alias("_key"), F.col("_bucket").alias("_b"), "_start", "_all")
+    inside = Window.partitionBy(key, "_bucket").orderBy("_value")
+    found = (counts.join(middle, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")))
+             .withColumn("_start", F.col("_start") + before("_n", inside)).where(holds(F.col("_start"), F.col("_n"))))
+    # One or two values are left per key.
+    return found.groupBy(key).agg(((F.min("_value") + F.max("_value")) / 2).alias("median"))
