@@ -147,3 +147,27 @@ def student_progress(exams: DataFrame) -> DataFrame:
                  F.max("year").alias("last_year"), F.max_by("mean", "year").alias("last_mean")))
     return ends.select("student_id", "subject", "first_year", "first_mean", "last_year",
                        "last_mean", (F.col("last_mean") - F.col("first_mean")).alias("change"))
+
+
+SUBTOTAL_COLUMNS = ["subject", "year", "exam_center_id"]
+
+
+def score_subtotals(exams: DataFrame) -> DataFrame:
+    """Sittings, students and mean score for every combination of subject, year and centre, with all
+    subtotals and the grand total: ``grouped_by, subject, year, exam_center_id, sittings, students, mean_score``.
+
+    ``grouped_by`` names the columns that a row is grouped by, so a subtotal differs from a group
+    whose key is null. Exact copies are sittings too; unreadable scores count in no mean.
+
+    Sittings are first summed per student and group, so the eight groupings read one row
+    for each of those instead of every sitting.
+    """
+    students = (exams.select(*SUBTOTAL_COLUMNS, "student_id", parse_int("score").alias("score"))
+                .groupBy(*SUBTOTAL_COLUMNS, "student_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"), F.count("score").alias("scored")))
+    names = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, c) for c in SUBTOTAL_COLUMNS]))
+    return (students.cube(*SUBTOTAL_COLUMNS)
+            .agg(names.alias("names"), F.sum("n").alias("sittings"), F.count_distinct("student_id").alias("students"),
+                 F.try_divide(F.sum("total").cast("double"), F.sum("scored")).alias("mean_score"))
+            .select(F.when(F.size("names") == 0, "total").otherwise(F.array_join("names", ", ")).alias("grouped_by"),
+                    *SUBTOTAL_COLUMNS, "sittings", "students", "mean_score"))

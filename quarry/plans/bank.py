@@ -3,12 +3,15 @@ report, a job index, principal components and random forests."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import is_train
 from quarry.operators import models
+from quarry.operators.call_list import share_by_tenth, subscription_chances
 from quarry.operators.cleansing import (
     BANK_FEATURES,
     BANK_FULL_COLUMNS,
@@ -24,6 +27,8 @@ from quarry.sources import read_table
 # How an indexed outcome label reads back.
 OUTCOME_TEXT = {"1.0": "yes", "0.0": "no"}
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark, base_dir):
     return read_table(spark, base_dir, "bank_contacts")
@@ -107,6 +112,14 @@ def _yes(c):
     return f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} = 'yes' THEN 1.0 ELSE 0.0 END"
 
 
+def bank_call_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance to subscribe of every held-out contact; logs the share of subscribers in each tenth of the list."""
+    scored = subscription_chances(_raw(spark, base_dir), is_train("contact_id"))
+    for row in share_by_tenth(scored).collect():
+        log.info("tenth %d: %d of %d contacts subscribed (%.3f)", row["tenth"], row["subscribers"], row["contacts"], row["share"])
+    return scored
+
+
 BANK_CLEANSE_FULL_SQL = f"""
 SELECT contact_id AS CONTACT_ID, {_yes('outcome')} AS OUTCOME, {_num('age')} AS AGE,
        {_yes('has_default')} AS "DEFAULT", {_num('balance')} AS BALANCE, {_yes('loan')} AS LOAN,

@@ -73,6 +73,12 @@ def exam_student_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.student_progress(_exams(spark, base_dir))
 
 
+def exam_score_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sittings, students and mean scores by subject, year and centre, with every subtotal."""
+    return ops.score_subtotals(_exams(spark, base_dir))
+
+
+
 _ALL = "student_id, exam_center_id, subject, year, quarter, score, grade"
 
 EXAM_SUBJECT_FILTER_SQL = f"SELECT {_ALL} FROM exam_results WHERE subject = 'Modern Art'"
@@ -143,3 +149,11 @@ SELECT student_id, subject, first_year, first_mean, last_year, last_mean,
        last_mean - first_mean AS change
 FROM ends
 """
+
+EXAM_SCORE_SUBTOTALS_SQL = """
+SELECT COALESCE(NULLIF(CONCAT_WS(', ', CASE WHEN GROUPING(subject) = 0 THEN 'subject' END, CASE WHEN GROUPING(year) = 0 THEN 'year' END,
+                                 CASE WHEN GROUPING(exam_center_id) = 0 THEN 'exam_center_id' END), ''), 'total') AS grouped_by,
+       subject, year, exam_center_id, COUNT(*) AS sittings, COUNT(DISTINCT student_id) AS students,
+       AVG(TRY_CAST(trim(score) AS INTEGER)) AS mean_score
+FROM exam_results GROUP BY CUBE (subject, year, exam_center_id)
+"""

@@ -3,13 +3,16 @@ and a least-squares model of MPG."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.hashing import split_bucket
 from quarry.operators import models
 from quarry.operators.cleansing import cleanse_fuel_economy
 from quarry.operators.evaluation import r2_score
+from quarry.operators.model_choice import MeasureChoice, choose_measures
 from quarry.operators.schema import select_non_string_columns
 from quarry.operators.stats import correlation_report, numeric_columns
 from quarry.plans.sqlgen import correlation_report_sql, ols3_sql, split_bucket_sql
@@ -18,6 +21,10 @@ from quarry.sources import read_table
 REGRESSION_FEATURES = ["DISPLACEMENT", "WEIGHT", "ACCELERATION"]
 REGRESSION_LABEL = "MPG"
 TRAIN_PERCENT = 90
+ALL_MEASURES = ["CYLINDERS", "DISPLACEMENT", "HP", "WEIGHT", "ACCELERATION", "MODELYEAR"]
+FOLDS = 5
+
+log = logging.getLogger(__name__)
 
 
 def _cleansed(spark, base_dir):
@@ -77,6 +84,19 @@ def fuel_economy_r2(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuel_economy_report(spark, base_dir).r2
 
 
+def fuel_economy_measures(spark: SparkSession, base_dir: str) -> MeasureChoice:
+    """Errors of MPG regressions on every combination of measures, the best one and its coefficients."""
+    return choose_measures(_cleansed(spark, base_dir), REGRESSION_LABEL, ALL_MEASURES, split_bucket("VEHICLE_ID") % FOLDS)
+
+
+def fuel_economy_model_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated error of every combination of measures: ``measures, rmse``; logs the best model."""
+    choice = fuel_economy_measures(spark, base_dir)
+    terms = {r["term"]: r["coefficient"] for r in choice.coefficients.collect()}
+    log.info("lowest error with %s: %s", ", ".join(choice.best), terms)
+    return choice.errors
+
+
 FUEL_ECONOMY_CLEANSE_SQL = """
 SELECT vehicle_id AS VEHICLE_ID,
        TRY_CAST(trim(mpg) AS DOUBLE) AS MPG,
