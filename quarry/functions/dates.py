@@ -65,3 +65,12 @@ def utc_date(ts: str | Column) -> Column:
     plain arithmetic on its epoch microseconds."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def log_timestamp(c: str | Column) -> Column:
+    """The moment written in a log datetime, taken as UTC whatever the session time zone; null when it does not parse."""
+    col = _col(c)
+    valid = col.rlike(LOG_DATETIME_REGEX) & F.try_to_timestamp(
+        col, F.lit(LOG_DATETIME_PATTERN)).isNotNull()
+    parts = [F.regexp_extract(col, LOG_DATETIME_REGEX, i).cast("int") for i in range(1, 7)]
+    return F.when(valid, F.make_timestamp(*parts, F.lit("UTC")))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     NaiveBayes,
@@ -185,6 +185,18 @@ def forest_on_components(df: DataFrame, key: str, label_index, features: Sequenc
     return _finish(preds, key, truth, predicted, model)
 
 
+def fit_naive_bayes_text(train: DataFrame, label: str, text: str,
+                         num_features: int = DEFAULT_NUM_BUCKETS) -> PipelineModel:
+    """Fit word splitting, hashing, IDF and multinomial naive Bayes on ``train`` as one pipeline."""
+    return _fit(Pipeline(stages=[
+        Tokenizer(inputCol=text, outputCol="_words"),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
+        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=0),
+        NaiveBayes(featuresCol="_tfidf", labelCol=label, smoothing=1.0,
+                   modelType="multinomial"),
+    ]), train)
+
+
 def naive_bayes_text(df: DataFrame, key: str, label: str, text: str, seed: int = 42,
                      train_percent: int = 70,
                      num_features: int = DEFAULT_NUM_BUCKETS) -> ClassifierResult:
@@ -194,14 +206,7 @@ def naive_bayes_text(df: DataFrame, key: str, label: str, text: str, seed: int =
     training rows only, then applied to the test rows.
     """
     rows = with_split(df.where(F.col(label).isNotNull()), key, seed, train_percent)
-    pipeline = Pipeline(stages=[
-        Tokenizer(inputCol=text, outputCol="_words"),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=0),
-        NaiveBayes(featuresCol="_tfidf", labelCol=label, smoothing=1.0,
-                   modelType="multinomial"),
-    ])
-    model = _fit(pipeline, rows.where("is_train"))
+    model = fit_naive_bayes_text(rows.where("is_train"), label, text, num_features)
     preds = model.transform(rows.where(~F.col("is_train")))
     return _finish(preds, key, label, "prediction", model)
 

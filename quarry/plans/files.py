@@ -52,6 +52,6 @@ def bank_contact_files(spark: SparkSession, path: str) -> DataFrame:
     return csv_delimited_scan(spark, path, ";")
 
 
-def message_files(spark: SparkSession, path: str) -> DataFrame:
+def message_files(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Header-less message files: ``_c0`` label, ``_c1`` text."""
-    return csv_headerless_scan(spark, path, multiline=True)
+    return csv_headerless_scan(spark, path, multiline=True, line_end=line_end)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import logs as ops
+from quarry.session import shared_dir
 from quarry.sources import read_table, text_line_scan
 
+log = logging.getLogger(__name__)
+
 
 def _logs(spark, base_dir):
     return read_table(spark, base_dir, "app_logs").select("level", "datetime")
@@ -58,8 +63,11 @@ def log_level_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_level_line_counts_from_text(spark: SparkSession, lines_path: str) -> DataFrame:
-    """Lines per level of plain-text ``level:datetime`` log files at ``lines_path``."""
-    return ops.level_line_counts(text_line_scan(spark, lines_path))
+    """Lines per level of plain-text ``level:datetime`` log files at ``lines_path``; logs the number of levels."""
+    shared_dir(spark)
+    counts = ops.level_line_counts(text_line_scan(spark, lines_path)).checkpoint()
+    log.info("%d log levels", ops.level_total(counts).first()["levels"])
+    return counts
 
 
 def log_level_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,3 +168,11 @@ SELECT s.level, MIN(s.day) AS first_day, MAX(s.day) AS last_day,
 FROM s JOIN g ON s.level IS NOT DISTINCT FROM g.level
 GROUP BY s.level, g.longest
 """
+
+# Lines per level and clock hour (UTC) of readable datetimes.
+LOG_LEVEL_RATES_SQL = r"""
+SELECT level, date_trunc('hour', try_strptime(datetime, '%Y-%m-%d %H:%M:%S')) AS hour_start, CAST(COUNT(*) AS BIGINT) AS lines
+FROM app_logs
+WHERE regexp_full_match(datetime, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}') AND try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""

@@ -80,6 +80,12 @@ def sms_spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return sms_spam_report(spark, base_dir).predictions
 
 
+def save_spam_filter(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Fit the spam filter on the training messages and save it in the new folder ``path``."""
+    rows = sms_cleanse(spark, base_dir).where(F.col("label").isNotNull() & is_train("message_id", 42, 70))
+    models.fit_naive_bayes_text(rows, "label", "message").save(path)
+
+
 # Java's whitespace class: space, tab, line feed, vertical tab, form feed, carriage return.
 _WS = r"[ \t\n\x0B\f\r]"
 

@@ -30,15 +30,17 @@ def csv_delimited_scan(spark: SparkSession, path: str, sep: str) -> DataFrame:
                           nullValue=NULL_MARKER)
 
 
-def csv_headerless_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def csv_headerless_scan(spark: SparkSession, path: str, multiline: bool = True,
+                        line_end: str = "\n") -> DataFrame:
     """Files without a header: every line is data, columns are ``_c0, _c1, ...``.
 
     ``multiline`` lets a quoted field span line breaks; each file is then read
-    by one task, so large inputs should arrive as many files. Records end with a
-    line feed, so a carriage return inside a field is never taken for a line end.
+    by one task, so large inputs should arrive as many files. Records end with
+    ``line_end``: a line feed, or ``"\\r\\n"`` for files written on Windows (with ``multiline``).
+    Line breaks of either kind inside a quoted field stay as they are.
     """
     return spark.read.csv(path, header=False, inferSchema=False, multiLine=multiline,
-                          lineSep="\n", escape='"', nullValue=NULL_MARKER)
+                          lineSep=line_end, escape='"', nullValue=NULL_MARKER)
 
 
 def text_line_scan(spark: SparkSession, path: str) -> DataFrame:

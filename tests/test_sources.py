@@ -47,6 +47,16 @@ def test_headerless_messages_span_lines(spark, folder):
                            (None, "x")], key=str)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_messages_with_either_line_end(spark, folder, line_end):
+    # Made-up messages; the quoted one holds line breaks of both kinds.
+    lines = ["ham,plain", 'spam,"one\r\ntwo\nthree"', 'ham,"quoted"', "ham,last", ""]
+    with open(os.path.join(folder, "m.csv"), "w", newline="") as f:
+        f.write(line_end.join(lines))
+    rows = [tuple(r) for r in files.message_files(spark, folder, line_end).collect()]
+    assert rows == [("ham", "plain"), ("spam", "one\r\ntwo\nthree"), ("ham", "quoted"), ("ham", "last")]
+
+
 def test_view_files_by_pattern_with_typed_fields(spark, folder):
     _write(folder, "views-00.csv", "1,10,2016-01-01 00:00:00\n2,,2016-01-02 00:00:00\n")
     _write(folder, "views-01.csv", "3,30,x\n")
