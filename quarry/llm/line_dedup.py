@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.set_join import SetJoin, ranked_shingles, rare_heads, rarity_levels
+from quarry.llm.set_join import PLACE, SetJoin, ranked_shingles, rare_heads, rarity_levels
 from quarry.llm.stored import checkpointed, stored_table
 from quarry.operators.joins import bounded_broadcast
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
+
+
+def _same_row(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join on the id and text that tell documents apart; ``others`` is (``doc_id``, ``text_hash``, ...)."""
+    return docs.alias("d").join(others.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id"))
+                                & (F.xxhash64("d.text") == F.col("o.text_hash")), how)
 
 
 def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame:
@@ -19,42 +25,40 @@ def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame
 
     Earlier means a smaller ``doc_id``, then a smaller line number; null ids come
     first. Similar means a Jaccard similarity of at least ``least`` between the sets
-    of ``size``-word shingles. Lines with fewer than ``size`` words always stay. A line
-    also goes if the earlier line is itself removed. Rows that share an id count as
-    one place, so repeated rows end alike. Returns ``docs`` with the shortened
-    ``text``, plus ``n_lines`` and ``n_removed``; null texts stay null.
+    of ``size``-word shingles. A line with fewer words has one shingle, all of them in
+    order, so it goes if an earlier line has the same words; lines without words stay. A line
+    also goes if the earlier line is itself removed.
+
+    Different texts under one id are different documents, in the order of a hash of the text;
+    repeated rows count as one place and end alike. Texts and lines may have any length. Returns
+    ``docs`` with the shortened ``text``, plus ``n_lines`` and ``n_removed``; null texts stay null. An
+    empty table gives no rows.
     """
     levels = rarity_levels(docs)
 
     def items_of(places: DataFrame) -> DataFrame:
-        ids = places.select("doc_id").distinct()
-        near = docs.select("doc_id", "text").alias("d").join(ids.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left_semi")
-        at = _lines(near).alias("l").join(places.alias("p"), F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("l.at") == F.col("p.at")))
-        return ranked_shingles(at.select("set", "l.text"), levels, size).dropDuplicates(["set"])
-
-    join = SetJoin(rare_heads(ranked_shingles(_lines(docs), levels, size), least), least, items_of)
-    place = join.first
-
-    def later(links: DataFrame) -> DataFrame:
-        other = place.toDF("other", "other_first")
-        both = links.join(place, "set").join(other, "other")
-        return both.select(F.when(F.col("first") > F.col("other_first"), F.col("set")).otherwise(F.col("other")).alias("set"))
+        near = _same_row(docs.select("doc_id", "text"), bounded_broadcast(places.select("doc_id", "text_hash").distinct()), "left_semi")
+        at = _lines(near).alias("l").join(bounded_broadcast(places).alias("p"), F.col("l.doc_id").eqNullSafe(F.col("p.doc_id"))
+                                          & (F.col("l.text_hash") == F.col("p.text_hash")) & (F.col("l.at") == F.col("p.at")))
+        return ranked_shingles(at.select("id", "l.text"), levels, size).dropDuplicates(["id"])
 
+    heads = stored_table(rare_heads(ranked_shingles(_lines(docs), levels, size), least), "lines")
+    join = SetJoin(heads, least, items_of)
+    # Sets are numbered by their first places, so the greater number of a pair is the later line.
+    later = lambda links: links.select(F.greatest("id", "other").alias("id"))
     found = checkpointed(later(join.links_to_first()).distinct())
-    # Sets found already need no further match; they share the group 0 and stay as partners of the rest.
-    group = join.first.select("set").join(found.withColumn("group", F.lit(0).cast("long")), "set", "left").select(
-        "set", F.coalesce("group", F.col("set")).alias("group"))
+    # Sets found already need no further match; they share the group -1 and stay as partners of the rest.
+    group = join.sets.select("id").join(bounded_broadcast(found.withColumn("group", F.lit(-1).cast("long"))), "id", "left").select(
+        "id", F.coalesce("group", "id").alias("group"))
     found = found.union(later(join.other_links(group))).distinct().withColumn("similar", F.lit(True))
-    gone = (join.units.select("set", "doc_id", "at").join(place, "set").join(found, "set", "left")
-            .where("similar or struct(doc_id, at) <> first").groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+    sets = (join.sets.join(bounded_broadcast(found), "id", "left").where("similar or units > 1").select("set", "first", "similar"))
+    gone = (heads.select("set", *PLACE).join(bounded_broadcast(sets), "set")
+            .where(F.col("similar") | (F.struct(*PLACE) != F.col("first"))).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")))
     gone = stored_table(gone, "removed-lines")
-    ids = bounded_broadcast(gone.select(F.col("doc_id").alias("_id")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    lines = F.split("text", "\n")
-    whole = docs.join(ids, same, "left_anti").select(*names, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
-    changed = docs.join(ids, same, "left_semi").join(gone.toDF("_id", "_gone"), same)
-    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    shorter = changed.select(*[left.alias("text") if c == "text" else c for c in names], F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                             F.size("_gone").alias("n_removed"))
-    return whole.union(shorter)
+    names = [F.col(f"d.{c}") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    lines = F.split("d.text", "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("o.gone", i)), "\n")
+    left = F.when(F.col("o.gone").isNull(), F.col("d.text")).otherwise(kept)
+    whole = _same_row(docs, bounded_broadcast(gone), "left").select(
+        *names, left.alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("o.gone"), F.lit(0)).alias("n_removed"))
+    return whole.select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")

@@ -47,7 +47,7 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -> DataFrame:
-    """``doc_id``, ``at`` (a hash of the text), the set's hash ``set``, its size ``n`` and its
+    """``doc_id``, ``text_hash``, the set's hash ``set``, its size ``n`` and its
     rarest shingles ``head``: as many as can hold the first one shared with a similar set.
     In the signature ``bits``, as long as the set is
     large, each shingle flips one bit."""
@@ -73,15 +73,15 @@ def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -
                 bits = np.zeros(start[-1], np.uint64)
                 np.bitwise_xor.at(bits, start[text] + ((bit >> np.uint64(6)).astype(np.int64) & width[text] - 1), np.uint64(1) << (bit & np.uint64(63)))
                 signatures = pa.ListArray.from_arrays(start.astype(np.int32), pa.array(bits.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("at"), pa.array(name.view(np.int64)), pa.array(n.astype(np.int32)),
-                                                  lists, signatures], ["doc_id", "at", "set", "n", "head", "bits"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.array(name.view(np.int64)), pa.array(n.astype(np.int32)),
+                                                  lists, signatures], ["doc_id", "text_hash", "set", "n", "head", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sets, f"doc_id {kind}, at long, set long, n int, head array<long>, bits array<long>")
+    return docs.mapInArrow(sets, f"doc_id {kind}, text_hash long, set long, n int, head array<long>, bits array<long>")
 
 
 def similar_texts(pairs: DataFrame, size: int, least: float) -> DataFrame:
-    """The pairs (``set``, ``other``) whose texts ``items`` and ``others`` share enough
+    """The pairs (``id``, ``other``) whose texts ``items`` and ``others`` share enough
     shingles; each shingle of one text is looked up in the other by binary search."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +96,8 @@ def similar_texts(pairs: DataFrame, size: int, least: float) -> DataFrame:
                     a, b = np.unique(a), np.unique(b)
                     shared = int((np.append(b, 0)[np.searchsorted(b, a)] == a).sum())
                     keep.append(100 * shared >= round(100 * least) * (len(a) + len(b) - shared))
-                yield pa.RecordBatch.from_arrays([rows.column("set"), rows.column("other")], ["set", "other"]).filter(pa.array(keep, pa.bool_()))
-    return pairs.select("set", "other", "items", "others").mapInArrow(probe, "set long, other long")
+                yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("other")], ["id", "other"]).filter(pa.array(keep, pa.bool_()))
+    return pairs.select("id", "other", "items", "others").mapInArrow(probe, "id long, other long")
 
 
 def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFrame:
@@ -115,22 +115,26 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     Ids that repeat are one node of the links; rows with a null id stay alone.
     """
     levels = shingle_levels(docs, size)
-    docs = docs.select("doc_id", F.xxhash64("text").alias("at"), "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sizes = stored_table(shingle_sets(docs, levels, size, least), "document-sets")
+    sign = F.aggregate("bits", F.lit(0).cast("long"), lambda all, x: all.bitwiseXOR(x))
+    heads = sizes.where("doc_id is not null and n > 0").withColumns({"at": F.lit(0), "sign": sign})
 
     def texts_of(places: DataFrame) -> DataFrame:
-        return docs.join(bounded_broadcast(places), ["doc_id", "at"]).select("set", F.col("text").alias("items"))
+        return docs.join(bounded_broadcast(places), ["doc_id", "text_hash"]).select("id", F.col("text").alias("items"))
 
-    join = SetJoin(sizes.where("doc_id is not null and n > 0"), least, texts_of, lambda pairs, least: similar_texts(pairs, size, least))
-    first = join.first.select("set", F.col("first.doc_id").alias("first"))
+    join = SetJoin(heads, least, texts_of, lambda pairs, least: similar_texts(pairs, size, least))
+    first = join.sets.select("id", F.col("first.doc_id").alias("first"))
 
     def ids(links: DataFrame) -> DataFrame:
-        return links.join(first, "set").join(first.toDF("other", "b"), "other").select(F.col("first").alias("a"), "b")
+        return links.join(first, "id").join(first.toDF("other", "b"), "other").select(F.col("first").alias("a"), "b")
 
-    copies = join.units.join(first, "set").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    copied = join.sets.where("units > 1").select("set", F.col("first.doc_id").alias("b"))
+    copies = heads.select("set", F.col("doc_id").alias("a")).join(bounded_broadcast(copied), "set").select("a", "b")
     near = copies.union(ids(join.links_to_first()))
     grouped = connected_components(near)
-    group = first.join(grouped, F.col("first") == F.col("id"), "left").select("set", F.coalesce("component", "first").alias("group"))
+    group = (join.sets.select("id", F.col("first.doc_id").alias("doc_id")).join(grouped.toDF("doc_id", "component"), "doc_id", "left")
+             .select("id", F.coalesce("component", "doc_id").alias("group")))
     grouped = connected_components(grouped.select(F.col("id").alias("a"), F.col("component").alias("b")).union(ids(join.other_links(group))))
     return (sizes.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(grouped, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

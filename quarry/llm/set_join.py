@@ -1,6 +1,6 @@
 """Exact similarity join of word-shingle sets, shared by the line and document operators.
 
-A *unit* is a text with a place (``doc_id``, ``at``). Its set holds the hashes of all
+A *unit* is a text with a place (``doc_id``, ``text_hash``, ``at``). Its set holds the hashes of all
 runs of ``size`` words. Shingles are ordered by rarity, so two sets with a Jaccard
 similarity of at least ``least`` share one of their first few shingles, and only those
 are joined.
@@ -18,6 +18,7 @@ from quarry.llm.stored import checkpointed, stored_table
 from quarry.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 14
+PLACE = ["doc_id", "text_hash", "at"]
 
 
 def rarity_levels(texts: DataFrame) -> Column:
@@ -32,25 +33,31 @@ def rarity_levels(texts: DataFrame) -> Column:
 
 def ranked_shingles(units: DataFrame, levels: Column, size: int) -> DataFrame:
     """Replace ``text`` by ``items``: a hash of each different run of ``size`` words, rarest
-    first. The top bits hold the level of the run's rarest word."""
+    first. The top bits hold the level of the run's rarest word. A shorter text has its whole
+    word sequence as one run."""
     def rank(word: Column) -> Column:
         h = F.xxhash64(word)
         return F.shiftleft(F.get(levels, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
 
-    def shingle(run: Column) -> Column:
-        rarest = F.least(*[run[f"w{k}"] for k in range(size)])
+    def keyed(rarest: Column, run: Column) -> Column:
         return F.shiftleft(F.shiftright(rarest, 57), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 7))
 
+    ranks, shingle = F.col("_ranks"), lambda run: keyed(F.least(*[run[f"w{k}"] for k in range(size)]), run)
     units = with_computed(units, "_ranks", F.transform(words(F.col("text")), rank)).drop("text")
-    return with_computed(units, "items", F.sort_array(F.array_distinct(F.transform(runs(F.col("_ranks"), size), shingle)))).drop("_ranks")
+    short = F.when(F.size(ranks).between(1, size - 1), F.array(keyed(F.array_min(ranks), ranks)))
+    return with_computed(units, "items", F.coalesce(short, F.sort_array(F.array_distinct(F.transform(runs(ranks, size), shingle))))).drop("_ranks")
 
 
 def rare_heads(sets: DataFrame, least: float) -> DataFrame:
-    """``doc_id``, ``at``, the set's hash ``set`` and size ``n``, and ``head``: its rarest
-    shingles, as many as can hold the first one shared with a similar set."""
+    """Each unit's place, its set's hash ``set`` and size ``n``, and ``head``: its rarest shingles, as
+    many as can hold the first one shared with a similar set. In the signature ``sign``
+    each shingle flips one of 64 bits."""
     n = F.size("items")
-    return sets.where(n > 0).select("doc_id", "at", F.xxhash64("items", n).alias("set"), n.alias("n"),
-                                    F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"))
+    sign = F.aggregate("items", F.lit(0).cast("long"), 
+                       lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
+    return sets.where(n > 0).select(*PLACE, F.xxhash64("items", n).alias("set"), n.alias("n"),
+                                    F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"),
+                                    sign.alias("sign"))
 
 
 def _overlap_possible(least: float) -> Column:
@@ -60,13 +67,18 @@ def _overlap_possible(least: float) -> Column:
             & (most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-9))
 
 
-def signatures_allow(least: float) -> Column:
-    """Whether two sets of sizes ``n`` and ``m`` can be similar by their signatures.
+def _similar_by_bits(differ: Column, least: float) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can be similar if their signatures differ in ``differ`` bits.
 
-    Each shingle flips one bit of its set's signature. Every bit that differs stands for at
-    least one shingle that only one of the sets has, so no similar pair is refused. A
-    signature twice as long as the other is folded to the same length first.
+    Every bit that differs stands for at least one shingle that only one of the sets has, so no
+    similar pair is refused.
     """
+    most = (F.col("n") + F.col("m") - F.coalesce(differ, F.lit(0))) / 2
+    return most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6
+
+
+def signatures_allow(least: float) -> Column:
+    """The same for long signatures in arrays; one twice as long as the other is first folded to its length."""
     bits, others = F.col("bits"), F.col("other_bits")
     flipped = lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
@@ -74,66 +86,70 @@ def signatures_allow(least: float) -> Column:
         half = F.size(short)
         return F.when(F.size(long) == 2 * half, flipped(F.slice(long, F.lit(1), half), F.slice(long, half + 1, half))).otherwise(long)
 
-    differ = F.aggregate(flipped(folded(bits, others), folded(others, bits)), F.lit(0), lambda total, x: total + F.bit_count(x))
-    most = (F.col("n") + F.col("m") - F.coalesce(differ, F.lit(0))) / 2
-    return most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6
+    return _similar_by_bits(F.aggregate(flipped(folded(bits, others), folded(others, bits)), F.lit(0), lambda total, x: total + F.bit_count(x)), least)
 
 
 class SetJoin:
     """Links between different sets of one table.
 
-    ``heads`` may hold a signature ``bits`` of each whole set (see ``signatures_allow``), which
-    spares most pairs that are not similar the comparison of their sets.
-    ``items_of(places)`` gives ``doc_id``, ``at`` and ``items`` of the units at the given
-    places again, so that full sets move only for candidate pairs; ``similar`` keeps the pairs
+    ``heads`` is a stored table with the place, ``set``, ``n``, ``head`` and ``sign`` of every unit. For
+    large sets, whose 64 bits say little, it may also hold a longer signature ``bits`` (see ``signatures_allow``).
+    Each different set gets a number ``id`` in the order of first places, and only that moves.
+
+    ``items_of(places)`` gives ``id`` and ``items`` of the units at the given
+    places, so that full sets move only for candidate pairs; ``similar`` keeps the pairs
     whose ``items`` and ``others`` are similar enough.
     """
 
     def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame],
                  similar: Callable[[DataFrame, float], DataFrame] | None = None):
         self.least, self.items_of, self.similar = least, items_of, similar or similar_arrays
-        heads = stored_table(heads, "sets")
-        self.units = heads.drop("bits")
-        self.bits = heads.groupBy("set").agg(F.min("n").alias("n"), F.min("bits").alias("bits")) if "bits" in heads.columns else None
-        self.first = stored_table(self.units.groupBy("set").agg(F.min(F.struct("doc_id", "at")).alias("first")), "first-places")
-        lists = self.units.select("set", "n", F.posexplode("head").alias("i", "item"))
+        known = [F.min(c).alias(c) for c in ("n", "sign", "bits") if c in heads.columns]
+        self.sets = stored_table(heads.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("units"), *known)
+                                 .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "sets")
+        lists = heads.select("set", F.posexplode("head").alias("i", "item"))
         shared = checkpointed(lists.groupBy("item").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo <> hi").select("item"))
-        self.posted = stored_table(lists.join(bounded_broadcast(shared), "item").distinct().join(self.first, "set"), "shared-shingles")
+        # One shuffle by set serves both the removal of repeated sets and the join with their numbers.
+        lists = lists.join(bounded_broadcast(shared), "item").repartition("set").dropDuplicates(["set", "item"])
+        self.posted = stored_table(lists.join(self.sets.select("set", "id", "n", "sign"), "set").drop("set"), "shared-shingles")
+
+    def _possible(self) -> Column:
+        return _overlap_possible(self.least) & _similar_by_bits(F.bit_count(F.col("sign").bitwiseXOR(F.col("other_sign"))), self.least)
 
     def links_to_first(self) -> DataFrame:
         """Similar pairs of a set with the one it most often meets as the first of a list.
 
         A group of near copies gives one pair per member here, not all pairs.
         """
-        first = (self.posted.groupBy("item").agg(F.min(F.struct("first", "set", "n", "i")).alias("f"))
-                 .select("item", F.col("f.set").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j")))
-        met = self.posted.join(first, "item").where("set <> other").where(_overlap_possible(self.least))
-        best = met.groupBy("set", "other").count().groupBy("set").agg(F.max(F.struct("count", "other")).alias("b"))
-        return self.verified(best.select("set", "b.other"))
+        first = (self.posted.groupBy("item").agg(F.min(F.struct("id", "n", "i", "sign")).alias("f"))
+                 .select("item", F.col("f.id").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j"), F.col("f.sign").alias("other_sign")))
+        met = self.posted.join(first, "item").where("id <> other").where(self._possible())
+        best = met.groupBy("id", "other").count().groupBy("id").agg(F.max(F.struct("count", "other")).alias("b"))
+        return self.verified(best.select("id", "b.other"))
 
     def other_links(self, group: DataFrame) -> DataFrame:
-        """Similar pairs of sets that ``group`` (``set``, ``group``) leaves in different groups."""
-        lists = self.posted.join(group, "set")
+        """Similar pairs of sets that ``group`` (``id``, ``group``) leaves in different groups."""
+        lists = checkpointed(self.posted.join(group, "id"))
         mixed = lists.groupBy("item").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("item")
-        lists = checkpointed(lists.join(mixed, "item").select("item", "set", "group", "n", "i", "first"))
-        others = lists.select("item", F.col("set").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"),
-                              F.col("i").alias("j"), F.col("first").alias("other_first"))
-        pairs = lists.join(others, "item").where("group <> other_group and other_first < first")
-        return self.verified(pairs.where(_overlap_possible(self.least)).select("set", "other").distinct())
+        lists = lists.join(mixed, "item")
+        others = lists.select("item", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"),
+                              F.col("i").alias("j"), F.col("sign").alias("other_sign"))
+        pairs = lists.join(others, "item").where("group <> other_group and other < id")
+        return self.verified(pairs.where(self._possible()).select("id", "other").distinct())
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (``set``, ``other``) whose whole sets are similar enough."""
+        """The pairs (``id``, ``other``) whose whole sets are similar enough."""
         pairs = checkpointed(pairs)
-        if self.bits is not None:
-            wanted = checkpointed(self.bits.join(bounded_broadcast(pairs.select("set").union(pairs.select("other")).distinct()), "set"))
-            both = pairs.join(wanted, "set").join(wanted.toDF("other", "m", "other_bits"), "other")
-            pairs = checkpointed(both.where(signatures_allow(self.least)).select("set", "other"))
-        wanted = pairs.select("set").union(pairs.select("other")).distinct()
-        places = checkpointed(self.first.join(wanted, "set").select("set", "first.*"))
-        whole = self.items_of(places).select("set", "items")
-        one = whole.join(bounded_broadcast(pairs), "set")
-        both = one.join(whole.toDF("other", "others"), "other")
-        return checkpointed(self.similar(both, self.least).select("set", "other").distinct())
+        if "bits" in self.sets.columns:
+            wanted = self.sets.select("id", "n", "bits").join(bounded_broadcast(pairs.select("id").union(pairs.select("other")).distinct()), "id")
+            wanted = checkpointed(wanted)
+            both = pairs.join(wanted, "id").join(wanted.toDF("other", "m", "other_bits"), "other")
+            pairs = checkpointed(both.where(signatures_allow(self.least)).select("id", "other"))
+        wanted = pairs.select("id").union(pairs.select("other")).distinct()
+        places = checkpointed(self.sets.select("id", "first.*").join(bounded_broadcast(wanted), "id"))
+        whole = stored_table(self.items_of(places).select("id", "items"), "candidates")
+        both = whole.join(bounded_broadcast(pairs), "id").join(whole.toDF("other", "others"), "other")
+        return checkpointed(self.similar(both, self.least).select("id", "other").distinct())
 
 
 def similar_arrays(pairs: DataFrame, least: float) -> DataFrame:

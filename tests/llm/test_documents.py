@@ -64,7 +64,7 @@ def test_lines_like_earlier_ones_go(docs, texts):
     for i, text in enumerate(texts):
         left = []
         for line in text.split("\n") if text is not None else []:
-            items = _shingles(_words(line), 5, False)
+            items = _shingles(_words(line), 5, True)
             if not any(_similar(items, s, 80) for s in seen):
                 left.append(line)
             seen.append(items)
@@ -72,6 +72,21 @@ def test_lines_like_earlier_ones_go(docs, texts):
     assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()} == want
 
 
+def test_lines_of_odd_rows(spark):
+    """Made-up rows: different texts under one id, repeated rows, null ids, and columns with clashing names."""
+    rows = [(1, "one two\nthree four five six seven"), (1, "only here\none two"), (2, "one  two\nlast"), (2, "one  two\nlast"),
+            (None, "alone\nlast"), (None, None), (3, ""), (4, "word " * 500_000)]
+    docs = spark.createDataFrame([(i, t, "x", k, "y") for k, (i, t) in enumerate(rows)], "doc_id long, text string, _id string, n_lines int, o string")
+    got = line_dedup.dedup_lines(docs)
+    assert got.columns == ["doc_id", "text", "_id", "o", "n_lines", "n_removed"]
+    left = sorted((str(r.doc_id), str(r.text)[:50], r.n_removed) for r in got.collect())
+    one = min(rows[:2], key=lambda r: spark.createDataFrame([(r[1],)], "t string").select(F.xxhash64("t")).first()[0])[1]
+    first, second = ("one two\nthree four five six seven", "only here") if one == rows[0][1] else ("three four five six seven", "only here\none two")
+    assert left == sorted([("1", first, int(one != rows[0][1])), ("1", second, int(one == rows[0][1])), ("2", "", 2), ("2", "", 2),
+                           ("None", "alone\nlast", 0), ("None", "None", 0), ("3", "", 0), ("4", ("word " * 10), 0)])
+    assert line_dedup.dedup_lines(docs.limit(0)).collect() == []
+
+
 def test_ngram_groups_equal_all_pairs(docs, texts):
     sets = [_shingles(_words((t or "").lower()), 4, True) for t in texts]
     group = list(range(len(texts)))
