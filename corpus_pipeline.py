@@ -22,8 +22,8 @@ from quarry.sources.tables import read_table
 
 def _rows_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` with (``left_semi``) or without (``left_anti``) an id in ``ids``."""
-    ids = bounded_broadcast(checkpointed(ids.select(F.col("doc_id").alias("_id")).distinct()))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+    ids = bounded_broadcast(checkpointed(ids.select("doc_id").distinct()))
+    return docs.alias("d").join(ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
