@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.set_join import BUCKETS, SetJoin
+from quarry.llm.set_join import SetJoin
 from quarry.llm.stored import stored_table
 from quarry.llm.textbatch import LOWER, mix, slices, span_hashes, window_hashes, word_spans
 from quarry.operators.joins import bounded_broadcast
 
+BUCKETS = 1 << 18
+BLOCKS = 64
+
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of every run of ``size`` lower-cased words; a shorter text has
@@ -32,18 +35,34 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur, as one level per doubling for each of 16,384 hash buckets."""
+    """How common the shingles of each hash bucket are: 0 for rare ones, then one level per doubling.
+
+    Most shingles occur once or twice, so all buckets hold about the same number of them. What
+    a bucket holds beyond chance is due to a shingle that many documents share. Tasks send their counts as
+    packed blocks of buckets, which are added up block by block.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch):
                 total += np.bincount((shingles(data, offsets, size)[1] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["b", "n"])
+        blocks = [block.tobytes() for block in np.split(total, BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                total[block] = total.get(block, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["block", "counts"])
 
-    levels = np.zeros(BUCKETS, np.uint64)
-    for row in docs.select("text").mapInArrow(count, "b long, n long").groupBy("b").agg(F.sum("n").alias("n")).collect():
-        levels[row["b"]] = int(row["n"]).bit_length()
-    return levels
+    schema = "block int, counts binary"
+    added = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    found = np.zeros((BLOCKS, BUCKETS // BLOCKS))
+    for row in added.collect():
+        found[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    usual = np.median(found)
+    return np.ceil(np.log2(np.maximum(found.ravel() - usual - 3 * np.sqrt(usual), 0) + 1)).astype(np.uint8)
 
 
 def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -> DataFrame:
@@ -55,7 +74,7 @@ def shingle_sets(docs: DataFrame, levels: np.ndarray, size: int, least: float) -
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 text, item = shingles(data, offsets, size)
-                rank = levels[item % np.uint64(BUCKETS)] << np.uint64(57) | item >> np.uint64(7)
+                rank = levels[item % np.uint64(BUCKETS)].astype(np.uint64) << np.uint64(57) | item >> np.uint64(7)
                 order = np.lexsort((rank, text))
                 text, rank = text[order], rank[order]
                 new = np.append(True, (text[1:] != text[:-1]) | (rank[1:] != rank[:-1]))[:len(text)]
