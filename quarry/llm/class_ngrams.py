@@ -1,9 +1,10 @@
 """Class-based word bigrams, with classes found by exchange clustering.
 
 The probability of a word is that of its class after the class before it, times that
-of the word within its class. All words of the training texts move between classes
-while that raises the likelihood of those texts. Their classes and neighbours stay in
-tables joined by word; only counts between classes are held in one place.
+of the word within its class. Words move between classes while that raises the likelihood
+of the training texts. Their neighbours are counted once and stay in a table; each round
+only the classes of up to a million frequent words travel. All rarer words get their classes
+last, joined by word.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import checkpointed, stored_table
-from quarry.llm.textbatch import LOWER, slices, span_hashes, word_spans
+from quarry.llm.textbatch import LOWER, mix, slices, span_hashes, word_spans
 from quarry.operators.joins import bounded_broadcast
 
 CLASSES = 64
 END = np.uint64(0xE5D)  # stands for the end of a text, which is a token of its own
 END_CLASS = CLASSES
 ALL_CLASSES = END_CLASS + 1
+PART = 1 << 20  # tokens whose neighbours are kept together
 UNSEEN = ALL_CLASSES  # stands for words without a class, which may belong to any
 
 
@@ -47,78 +49,240 @@ def _lookup(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, keys[at] == words
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """How often (``n``) word ``b`` follows word ``a``, both hashes, over all texts."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word``, as a hash, stands in the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in slices(batch):
-                words, at = np.unique(np.append(END, tokens(data, offsets)[1]), return_inverse=True)
-                pairs, n = np.unique(at[:-1] * len(words) + at[1:], return_counts=True)
-                words = words.view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words[pairs // len(words)]), pa.array(words[pairs % len(words)]), pa.array(n)], ["a", "b", "n"])
-    return texts.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+                words, n = np.unique(tokens(data, offsets)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _placed(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with the classes ``class_a`` and ``class_b`` of their words."""
-    classes = bounded_broadcast(classes.select("word", "class"))
-    for side in "ab":
-        pairs = pairs.join(classes.withColumnsRenamed({"word": side, "class": f"class_{side}"}), side)
-    return pairs
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words, about ``most`` at most, sorted by hash, and their counts.
+    Words of nearly the same count are taken together or not at all."""
+    grade = F.floor(8 * F.log2("n"))
+    taken, least = 0, 2**31 - 1
+    for row in sorted(counts.groupBy(grade.alias("grade")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        taken += row["words"]
+        if taken > most:
+            break
+        least = row["grade"]
+    found = counts.where((grade >= least) | (F.col("word") == int(END))).toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(words)
+    return words[order], n[order]
+
+
+def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataFrame:
+    """The neighbours of each of ``words`` and how often they stand beside it.
+
+    A row packs the neighbours of many words: ``word`` and ``near`` are positions in ``words``,
+    ``near`` doubled, plus one if the neighbour follows. Rows hold a few million
+    neighbours at any corpus size; those of very frequent words are spread over several rows.
+    """
+    parts = int(n.sum()) // PART + 1
+    shared = texts.sparkSession.sparkContext.broadcast((words, n // PART + 1))
+    names = ["part", "word", "near", "n"]
+
+    def pack(runs: list[np.ndarray]) -> pa.RecordBatch:
+        at = np.concatenate(runs)
+        a, b = at[:-1], at[1:]
+        both = (a >= 0) & (b >= 0)
+        a, b = a[both], b[both]
+        keys, count = np.unique(np.concatenate([b << 32 | a << 1, a << 32 | b << 1 | 1]), return_counts=True)
+        word, near = keys >> 32, keys & 0xFFFFFFFF
+        part = (mix((word << 32 | (near >> 1) % shared.value[1][word]).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, first = np.unique(part[order], return_index=True)
+        cut = lambda x: pa.array([piece.tobytes() for piece in np.split(x[order], first[1:])][:len(found)], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(found), cut(word.astype(np.int32)), cut(near.astype(np.int32)), cut(count)], names)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, size = [], 0
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                at, found = _lookup(shared.value[0], np.append(END, tokens(data, offsets)[1]))
+                runs.append(np.append(np.where(found, at, -1), -1))
+                size += len(at)
+                if size >= 4 * PART:
+                    yield pack(runs)
+                    runs, size = [], 0
+        if runs:
+            yield pack(runs)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        word, near, count = _unpacked(rows)
+        keys, at = np.unique(word.astype(np.int64) << 32 | near, return_inverse=True)
+        packed = (keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32), np.bincount(at, count).astype(np.int64)
+        return pa.table([rows["part"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in packed]], names)
+
+    kind = "part long, word binary, near binary, n binary"
+    return texts.select("text").mapInArrow(find, kind).groupBy("part").applyInArrow(merge, kind)
+
 
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The packed columns ``word``, ``near`` and ``n`` of all rows, one array each."""
+    return [np.concatenate([np.frombuffer(x.as_py(), kind) for x in rows.column(name)])
+            for name, kind in (("word", np.int32), ("near", np.int32), ("n", np.int64))]
 
-def class_pairs(pairs: DataFrame, classes: DataFrame) -> np.ndarray:
-    """How often each class follows each other class."""
+
+def _matrix(cells: DataFrame) -> np.ndarray:
+    """Counts ``n`` of class pairs, ``class_a`` before ``class_b``, as a matrix."""
     out = np.zeros((ALL_CLASSES, ALL_CLASSES))
-    for row in _placed(pairs, classes).groupBy("class_a", "class_b").agg(F.sum("n").alias("n")).collect():
+    for row in cells.groupBy("class_a", "class_b").agg(F.sum("n").alias("n")).collect():
         out[row["class_a"], row["class_b"]] = row["n"]
     return out
 
 
-def exchange(pairs: DataFrame, rounds: int) -> DataFrame:
-    """``word``, its count ``n`` and its ``class`` for every word of ``pairs``.
+def class_pairs(table: DataFrame, group: np.ndarray) -> np.ndarray:
+    """How often each class follows each other class, if word ``i`` has the class ``group[i]``."""
+    shared = table.sparkSession.sparkContext.broadcast(group)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ALL_CLASSES**2)
+        for batch in batches:
+            for row in range(len(batch)):
+                word, near, n = _unpacked(batch.slice(row, 1))
+                first = near & 1 == 0
+                total += np.bincount(shared.value[near[first] >> 1] * ALL_CLASSES + shared.value[word[first]], n[first], len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells // ALL_CLASSES), pa.array(cells % ALL_CLASSES), pa.array(total[cells])], ["class_a", "class_b", "n"])
+
+    return _matrix(table.mapInArrow(count, "class_a long, class_b long, n double"))
+
+
+def likelihood(counts: np.ndarray) -> float:
+    """The part of the log10 likelihood of the counted texts that depends on the classes."""
+    weigh = lambda x: float((x * np.log10(np.maximum(x, 1))).sum())
+    return weigh(counts) - weigh(counts.sum(0)) - weigh(counts.sum(1))
+
+
+def _gains(counts: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """What words add to the log likelihood in each class. ``near`` has a row for each word:
+    how often each class stands before it, then how often each follows."""
+    joint, own = np.log(counts + 0.01), np.log(counts.sum(0) + 1)
+    before, after = near[:, :ALL_CLASSES], near[:, ALL_CLASSES:]
+    return (before @ joint + after @ joint.T - near.sum(1)[:, None] * own)[:, :CLASSES]
+
+
+def _best_classes(table: DataFrame, group: np.ndarray, counts: np.ndarray, split: np.ndarray, turn: int) -> np.ndarray:
+    """``group`` after every second word moved to the class with the largest gain."""
+    shared = table.sparkSession.sparkContext.broadcast((group, split))
 
-    Words start in classes by their hash and move to the class that explains their
-    neighbours best. Every round words are judged in parallel against the class counts of
-    the round before, one half of them by turns; so two words do not swap for ever.
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, split = shared.value
+        for batch in batches:
+            for row in range(len(batch)):
+                word, near, n = _unpacked(batch.slice(row, 1))
+                judged = (word % 2 == turn % 2) & (group[word] != END_CLASS)
+                words, at = np.unique(word[judged], return_inverse=True)
+                place = (near[judged] & 1) * ALL_CLASSES + group[near[judged] >> 1]
+                gain = _gains(counts, np.bincount(at * 2 * ALL_CLASSES + place, n[judged], len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
+                # The gains of a word spread over several rows are added up first.
+                whole, some = ~split[words], split[words]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(words[whole], np.repeat(words[some], CLASSES))),
+                     pa.array(np.append(gain[whole].argmax(1), np.tile(np.arange(CLASSES), some.sum())).astype(np.int32)),
+                     pa.array(np.append(np.zeros(whole.sum()), gain[some].ravel()))], ["word", "class", "gain"])
+
+    best = (table.mapInArrow(judge, "word int, class int, gain double").groupBy("word", "class").agg(F.sum("gain").alias("gain"))
+            .groupBy("word").agg(F.max_by("class", "gain").alias("class")).toArrow())
+    group = group.copy()
+    group[best["word"].to_numpy()] = best["class"].to_numpy()
+    return group
+
+
+def exchange(table: DataFrame, n: np.ndarray, start: np.ndarray, rounds: int) -> tuple[np.ndarray, list[float]]:
+    """Classes of the words of a neighbour table, and the likelihood after each round.
+
+    Every round one half of the words, by turns, is judged in parallel against the
+    classes of the round before. Moves that do not raise the likelihood are undone.
     """
-    word, end = F.col("word"), F.lit(int(END))
-    half = F.shiftright("word", 6).bitwiseAND(F.lit(1))
-    classes = checkpointed(pairs.groupBy(F.col("b").alias("word")).agg(F.sum("n").alias("n"))
-                           .withColumn("class", F.when(word == end, END_CLASS).otherwise(F.pmod(word, F.lit(CLASSES))).cast("int")))
+    group, counts = start, class_pairs(table, start)
+    reached = [likelihood(counts)]
     for turn in range(rounds):
-        counts = class_pairs(pairs, classes)
-        joint, own = np.log(counts + 0.01), np.log(counts.sum(0) + 1)
-
-        def choose(batches: Iterator[pa.RecordBatch], joint=joint, own=own) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                near = batch.column("near")
-                place = pc.list_parent_indices(near).to_numpy() * 2 * ALL_CLASSES + near.flatten().field("place").to_numpy()
-                table = np.bincount(place, near.flatten().field("n").to_numpy(), len(batch) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES)
-                before, after = table[:, :ALL_CLASSES], table[:, ALL_CLASSES:]
-                gain = before @ joint + after @ joint.T - before.sum(1)[:, None] * own
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("word"), pa.array(before.sum(1).astype(np.int64)), pa.array(gain[:, :CLASSES].argmax(1).astype(np.int32))],
-                    ["word", "n", "class"])
+        moved = _best_classes(table, group, counts, n >= PART, turn)
+        after = class_pairs(table, moved)
+        if likelihood(after) > reached[-1]:
+            group, counts = moved, after
+        reached.append(likelihood(counts))
+    return group, reached
+
+
+def _rare_pairs(texts: DataFrame, words: np.ndarray, group: np.ndarray) -> DataFrame:
+    """Neighbours of which one or both are not in ``words``: these as hashes ``a`` and ``b``,
+    the others as ``class_a`` and ``class_b``."""
+    shared = texts.sparkSession.sparkContext.broadcast((words, group))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                word = np.append(END, tokens(data, offsets)[1])
+                at, found = _lookup(shared.value[0], word)
+                pair = np.flatnonzero(~(found[:-1] & found[1:]))
+                sides = [(word[k].view(np.int64), shared.value[1][at[k]].astype(np.int32), found[k]) for k in (pair, pair + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(w, mask=f) for w, _, f in sides] + [pa.array(c, mask=~f) for _, c, f in sides],
+                                                 ["a", "b", "class_a", "class_b"])
+    return texts.select("text").mapInArrow(find, "a long, b long, class_a int, class_b int")
+
+
+def word_classes(texts: DataFrame, rounds: int, in_memory: int = 1_000_000) -> tuple[DataFrame, np.ndarray]:
+    """``word``, its count ``n`` and its ``class`` for every word of ``texts``, and how often
+    each class follows each other class.
 
-        sides = F.array(F.struct(F.col("b").alias("word"), F.col("class_a").alias("place")),
-                        F.struct(F.col("a").alias("word"), (F.col("class_b") + ALL_CLASSES).alias("place")))
-        judged = (word != end) & (half == turn % 2)
-        near = (_placed(pairs, classes).select(F.explode(sides).alias("s"), "n").select("s.*", "n").where(judged)
-                .groupBy("word", "place").agg(F.sum("n").alias("n"))
-                .groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("near")))
-        classes = checkpointed(near.mapInArrow(choose, "word long, n long, class int").union(classes.where(~judged)))
-    return classes
+    The most frequent words, up to ``in_memory``, start in classes by their rank and
+    are exchanged between them. Each rarer word then joins the class that gains most by it.
+    """
+    counted = checkpointed(word_counts(texts))
+    words, n = frequent_words(counted, in_memory)
+    if not len(words):
+        return counted.withColumn("class", F.lit(0)), np.zeros((ALL_CLASSES, ALL_CLASSES))
+    start = np.empty(len(words), np.int64)
+    start[np.lexsort((words, -n))] = np.arange(len(words)) % CLASSES
+    start[words == END] = END_CLASS
+    table = stored_table(neighbour_table(texts, words, n), "neighbours")
+    group, _ = exchange(table, n, start, rounds)
+    counts = class_pairs(table, group)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            place = pc.list_parent_indices(near).to_numpy() * 2 * ALL_CLASSES + near.flatten().field("place").to_numpy()
+            table = np.bincount(place, near.flatten().field("n").to_numpy(), len(batch) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(_gains(counts, table).argmax(1).astype(np.int32))], ["word", "class"])
+
+    pairs = stored_table(_rare_pairs(texts, words, group), "rare-pairs")
+    near = (pairs.where("a is null or b is null")
+            .select(F.coalesce("a", "b").alias("word"), F.coalesce("class_a", F.col("class_b") + ALL_CLASSES).alias("place"))
+            .groupBy("word", "place").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("near")))
+    rare = near.mapInArrow(choose, "word long, class int")
+    shared = texts.sparkSession.sparkContext.broadcast((words, group))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, found = _lookup(shared.value[0], batch.column("word").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value[1][at].astype(np.int32), mask=~found)], ["word", "n", "known"])
+
+    # A rare word with rare neighbours only has no class to follow and gets one by its hash.
+    classes = checkpointed(counted.mapInArrow(known, "word long, n long, known int").join(rare, "word", "left").select(
+        "word", "n", F.coalesce("known", "class", F.pmod("word", F.lit(CLASSES)).cast("int")).alias("class")))
+    for side in "ab":
+        placed = bounded_broadcast(classes.select(F.col("word").alias(side), F.col("class").alias("found")))
+        pairs = pairs.join(placed, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", "found")).drop("found")
+    return classes, counts + _matrix(pairs.withColumn("n", F.lit(1)))
 
 
-def class_model(pairs: DataFrame, classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def class_model(follow: np.ndarray, classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probability of each class after each other, and the log10 weight by which
-    counts within a class are divided. The last row and column are for unseen words: each
+    counts within a class are divided, from how often classes ``follow`` each other. The last row and column are for unseen words: each
     class keeps room for one, so an unseen word has a share in every class."""
     size, different = np.zeros(ALL_CLASSES), np.zeros(ALL_CLASSES)
     for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         size[row["class"]], different[row["class"]] = row["n"], row["v"]
-    follow, share = class_pairs(pairs, classes), (size + 1) / (size + 1).sum()
+    share = (size + 1) / (size + 1).sum()
     follow = (follow + 0.5 * share) / (follow.sum(1, keepdims=True) + 0.5)
     within = size + 0.5 * (different + 1)
     within[END_CLASS] = size[END_CLASS] + 0.5
@@ -127,7 +291,7 @@ def class_model(pairs: DataFrame, classes: DataFrame) -> tuple[np.ndarray, np.nd
     return np.log10(np.column_stack([follow, follow @ room])), np.log10(np.append(within, 0.5))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000, rounds: int = 6) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000, rounds: int = 12) -> DataFrame:
     """Log10 probability of every text under a class bigram model of ``training``.
 
     Tokens are the lower-cased words and one end per text; a null text has only the end.
@@ -139,8 +303,7 @@ def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000
     and copy. An empty training table gives every word the same probability.
     """
     spark = docs.sparkSession
-    pairs = stored_table(word_pairs(training), "word-pairs")
-    classes = exchange(pairs, rounds)
+    classes, follow = word_classes(training, rounds)
     total, kinds = classes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     often = (F.col("n") >= total / looked_up) | (F.col("word") == int(END))
     known = classes.where(often).toPandas()
@@ -148,7 +311,7 @@ def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000
         known = pd.DataFrame({"word": [int(END)], "n": [0], "class": [END_CLASS]})
     known = known.assign(word=known["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     model = spark.sparkContext.broadcast((known["word"].to_numpy(), known["n"].to_numpy(np.int64), known["class"].to_numpy(np.int64),
-                                          *class_model(pairs, classes)))
+                                          *class_model(follow, classes)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n, group, follow, within = model.value

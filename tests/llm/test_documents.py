@@ -207,17 +207,36 @@ def test_class_model_counts_and_base_score(docs, texts):
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in empty)
 
 
-def test_words_seen_once_get_the_class_of_their_neighbours(spark):
-    rows = [(f"{side}{i} {side}",) for side in ("left", "right") for i in range(3000)]
-    pairs = class_ngrams.word_pairs(spark.createDataFrame(rows, "text string"))
-    found = class_ngrams.exchange(pairs, rounds=6)
-    assert found.count() == 6003
-    once = found.where("n = 1").join(pairs.withColumnRenamed("a", "word").select("word", "b"), "word")
-    sides = [{r["class"] for r in once.where(F.col("b") == b).select("class").distinct().collect()}
-             for b in [r.word for r in found.where("n = 3000").collect()]]
+@pytest.mark.parametrize("again, in_memory", [(0, 1_000_000), (1500, 3100)])
+def test_words_seen_once_get_the_class_of_their_neighbours(spark, again, in_memory):
+    """With the smaller memory, words seen once are placed after the exchange of the others."""
+    rows = [(f"{side}{i} {side}",) for side in ("left", "right") for i in [*range(3000), *range(again)]]
+    classes, follow = class_ngrams.word_classes(spark.createDataFrame(rows, "text string"), rounds=6, in_memory=in_memory)
+    found = {r["word"]: r["class"] for r in classes.collect()}
+    assert len(found) == 6003 and follow.sum() == 3 * len(rows)
+    data = np.frombuffer(" ".join(r[0] for r in rows).encode(), np.uint8)
+    words = class_ngrams.tokens(data, np.array([0, len(data)]))[1].view(np.int64)[:-1].tolist()
+    sides = [{found[w] for w in words[k:k + len(rows):2]} for k in (0, len(rows))]
     assert all(1 <= len(s) <= 2 for s in sides) and not sides[0] & sides[1]
 
 
+def test_exchange_raises_the_likelihood_and_held_out_scores(spark):
+    """Made-up sentences in which nouns follow articles and verbs follow nouns."""
+    draw = Random(9)
+    kinds = [[f"{kind}{i}" for i in range(150)] for kind in ("the", "dog", "runs", "fast")]
+    rows = [(i, " ".join(draw.choice(kinds[k % 4]) for k in range(40))) for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words, n = class_ngrams.frequent_words(class_ngrams.word_counts(docs), 10_000)
+    start = np.where(words == class_ngrams.END, class_ngrams.END_CLASS, np.arange(len(words)) % class_ngrams.CLASSES)
+    table = class_ngrams.neighbour_table(docs, words, n).cache()
+    group, reached = class_ngrams.exchange(table, n, start, 8)
+    assert len(words) == 601 and reached == sorted(reached) and reached[-1] > reached[0]
+    assert class_ngrams.likelihood(class_ngrams.class_pairs(table, group)) == pytest.approx(reached[-1])
+    held = [class_ngrams.score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 <> 0"), rounds=r).agg(F.sum("score")).first()[0]
+            for r in (0, 8)]
+    assert held[1] > held[0] + 1000
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     draw = Random(5)
     plain = lambda: " ".join(draw.choices([f"w{i}" for i in range(300)], k=40))
