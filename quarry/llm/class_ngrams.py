@@ -78,7 +78,7 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataFrame:
     """The neighbours of each of ``words`` and how often they stand beside it.
 
-    A row packs the neighbours of many words: ``word`` and ``near`` are positions in ``words``,
+    A row packs the neighbours of many words, in order: ``word`` and ``near`` are positions in ``words``,
     ``near`` doubled, plus one if the neighbour follows. Rows hold a few million
     neighbours at any corpus size; those of very frequent words are spread over several rows.
     """
@@ -106,7 +106,7 @@ def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataF
                 at, found = _lookup(shared.value[0], np.append(END, tokens(data, offsets)[1]))
                 runs.append(np.append(np.where(found, at, -1), -1))
                 size += len(at)
-                if size >= 4 * PART:
+                if size >= PART:
                     yield pack(runs)
                     runs, size = [], 0
         if runs:
@@ -177,7 +177,8 @@ def _best_classes(table: DataFrame, group: np.ndarray, counts: np.ndarray, split
             for row in range(len(batch)):
                 word, near, n = _unpacked(batch.slice(row, 1))
                 judged = (word % 2 == turn % 2) & (group[word] != END_CLASS)
-                words, at = np.unique(word[judged], return_inverse=True)
+                new = np.diff(word[judged], prepend=-1) != 0
+                words, at = word[judged][new], np.cumsum(new) - 1
                 place = (near[judged] & 1) * ALL_CLASSES + group[near[judged] >> 1]
                 gain = _gains(counts, np.bincount(at * 2 * ALL_CLASSES + place, n[judged], len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
                 # The gains of a word spread over several rows are added up first.
@@ -239,7 +240,7 @@ def word_classes(texts: DataFrame, rounds: int, in_memory: int = 1_000_000) -> t
     words, n = frequent_words(counted, in_memory)
     if not len(words):
         return counted.withColumn("class", F.lit(0)), np.zeros((ALL_CLASSES, ALL_CLASSES))
-    start = np.empty(len(words), np.int64)
+    start = np.empty(len(words), np.int32)
     start[np.lexsort((words, -n))] = np.arange(len(words)) % CLASSES
     start[words == END] = END_CLASS
     table = stored_table(neighbour_table(texts, words, n), "neighbours")
