@@ -25,8 +25,8 @@ def size_balanced_shards(docs: DataFrame, shards: int = 16, samples_per_range: i
 
     1. A sample of keys, drawn in proportion to size, gives boundaries of ranges
        with nearly equal bytes; there are as many ranges as shuffle partitions.
-    2. Bytes and rows of every range are counted. A range above twice its share
-       (one text with very many copies) is subdivided by document id.
+    2. Bytes and rows of every range are counted. In a range above twice its share, a text
+       with very many copies is subdivided by document id; other texts stay as they are.
     3. Running totals over the ranges and inside each give every row its place in
        the whole order, and so its shard and slot.
 
@@ -50,9 +50,11 @@ def size_balanced_shards(docs: DataFrame, shards: int = 16, samples_per_range: i
         seen += r.draws
 
     rows = rows.withColumn("range", _range_of(F.col("key"), bounds))
-    sizes = rows.groupBy("range").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * total / ranges).collect()
-    parts = F.coalesce(*[F.when(F.col("range") == r["range"], F.lit(int(r.bytes * ranges / total) + 1)) for r in sizes], F.lit(1))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    full = [r["range"] for r in rows.groupBy("range").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * total / ranges).collect()]
+    large = (rows.where(F.col("range").isin(full)).groupBy("key").agg(F.sum("size").alias("bytes"))
+             .where(F.col("bytes") > max(total / ranges, total / shards / 100)).collect())
+    part = [F.when(F.col("key") == r["key"], F.pmod(F.xxhash64("doc_id"), F.lit(int(r.bytes * ranges / total) + 1)) + 1) for r in large]
+    rows = rows.withColumn("part", F.coalesce(*part, F.lit(0)).cast("int"))
 
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = F.broadcast(rows.groupBy("range", "part").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"))
