@@ -40,36 +40,38 @@ def text_measures(docs: DataFrame) -> DataFrame:
             .drop("_triples", "_ordered"))
 
 
-def depleted_texts(docs: DataFrame, common_share: float, least: int, min_left: float) -> DataFrame:
+def depleted_texts(docs: DataFrame, common_share: float, least: int, min_left: float, min_words: int) -> DataFrame:
     """``_host`` and ``_text`` (a hash) of texts that lose too much with their host's common lines.
 
     Lines are compared in lower case without outer white space. A line is common if
     more than ``common_share`` of its host's documents hold it, and more than ``least``
     of them; exact copies count as documents of their own, repeated rows do not. A text is
-    depleted if less than ``min_left`` of its characters lie in other lines.
+    depleted if less than ``min_left`` of its characters, or fewer than ``min_words`` words,
+    lie in other lines.
     """
     copies = checkpointed(docs.groupBy("_host", "_text").agg(F.countDistinct(F.struct("doc_id")).alias("copies")))
     limits = copies.groupBy("_host").agg(F.greatest(F.lit(least), common_share * F.sum("copies")).alias("limit"))
     copied = bounded_broadcast(copies.where("copies > 1"))
     line = lower_ascii(F.btrim("line", F.lit(WHITE)))
     lines = (docs.select("_host", "_text", F.explode(F.split("text", "\n")).alias("line"))
-             .select("_host", "_text", F.xxhash64(line).alias("line"), F.length(line).alias("chars")).where("chars > 0")
-             .groupBy("_host", "_text", "line").agg(F.sum("chars").alias("chars")))
+             .select("_host", "_text", F.xxhash64(line).alias("line"), F.length(line).alias("chars"),
+                     F.size(F.split(line, WHITE_RUN)).alias("words")).where("chars > 0")
+             .groupBy("_host", "_text", "line").agg(F.sum("chars").alias("chars"), F.sum("words").alias("words")))
     lines = stored_table(lines, "host-lines")
     common = (lines.join(copied, ["_host", "_text"], "left")
               .groupBy("_host", "line").agg(F.sum(F.coalesce("copies", F.lit(1))).alias("n")).where(F.col("n") > least)
               .join(bounded_broadcast(limits), "_host").where(F.col("n") > F.col("limit")).select("_host", "line", F.lit(True).alias("common")))
-    left = F.sum(F.when(F.col("common"), 0).otherwise(F.col("chars")))
+    left = lambda size: F.sum(F.when(F.col("common"), 0).otherwise(F.col(size)))
     return (lines.join(common, ["_host", "line"], "left").groupBy("_host", "_text")
-            .agg(left.alias("left"), F.sum("chars").alias("chars"))
-            .where(F.col("left") < min_left * F.col("chars")).select("_host", "_text", F.lit(True).alias("_depleted")))
+            .agg(left("chars").alias("left"), F.sum("chars").alias("chars"), left("words").alias("words"))
+            .where((F.col("left") < min_left * F.col("chars")) | (F.col("words") < min_words)).select("_host", "_text", F.lit(True).alias("_depleted")))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", common_share: float = 0.01, least: int = 5,
-                     min_left: float = 0.3) -> DataFrame:
+                     min_left: float = 0.3, min_words: int = 50) -> DataFrame:
     """Measures and verdict of every document, one row per input row.
 
-    ``base_failed``: fewer than 50 words, or more than half of the words in repeated
+    ``base_failed``: fewer than ``min_words`` words, or more than half of the words in repeated
     three-word windows. ``kept``: not failed, and not depleted by the removal of lines
     common on its host (see ``depleted_texts``). Null hosts form one host; null texts
     have no words and fail; repeated rows each get the same verdict.
@@ -77,8 +79,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", common_share: float
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
                        F.xxhash64("text", F.length("text")).alias("_text"))
     measured = text_measures(docs).drop("text")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.join(depleted_texts(docs, common_share, least, min_left), ["_host", "_text"], "left")
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (measured.join(depleted_texts(docs, common_share, least, min_left, min_words), ["_host", "_text"], "left")
             .withColumn("base_failed", failed)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.col("_depleted").isNull()).alias("kept")))

@@ -132,6 +132,14 @@ def test_documents_of_common_lines_are_depleted(spark):
     assert {r.doc_id: r.kept for r in got} == {i: False for i in range(6)} | {9: True}
 
 
+def test_too_few_words_left_is_depleted(spark):
+    """Made-up pages of 65 or 75 words, 20 of them in a line that all pages share."""
+    menu = " ".join(f"menu{i}" for i in range(20))
+    rows = [(i, f"{menu}\n{' '.join(f'own{i}x{k}' for k in range(45 if i < 4 else 55))}", "a", "") for i in range(8)]
+    got = quality_rules.quality_verdicts(spark.createDataFrame([*rows, (9, rows[0][1], "b", "")], SCHEMA)).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in got} == {i: (False, i >= 4) for i in range(8)} | {9: (False, True)}
+
+
 def test_common_lines_are_a_share_of_the_host(spark):
     body = lambda name: " ".join(f"{name}{i}" for i in range(60))
     rows = [(f"{host}{i}", f"{body('menu' if i % 5 == 0 else f'own{i}x')}\n{i if i % 10 else 0}", host)
@@ -187,6 +195,17 @@ def test_shards_are_gapless_and_even(spark):
     assert all(sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got))) for s in range(4))
 
 
+def test_only_the_most_copied_text_is_spread_over_shards(spark):
+    rows = [(i, "one text with very many copies") for i in range(3000)] + [(3000 + i, f"text {i // 2} with one copy") for i in range(6000)]
+    got = sharding.size_balanced_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    shards = {r.doc_id: r.shard for r in got}
+    assert all(shards[i] == shards[i + 1] for i in range(3000, 9000, 2))
+    sizes = Counter()
+    for r in got:
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 16 and max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_class_model_counts_and_base_score(docs, texts):
     training = [i for i in range(len(texts)) if i % 4]
     tokens = [[*_words((t or "").translate({c: c + 32 for c in range(65, 91)})), None] for t in texts]
