@@ -26,7 +26,7 @@ CLASSES = 64
 END = np.uint64(0xE5D)  # stands for the end of a text, which is a token of its own
 END_CLASS = CLASSES
 ALL_CLASSES = END_CLASS + 1
-PART = 1 << 20  # tokens whose neighbours are kept together
+PART = 1 << 19  # tokens whose neighbours are kept together
 UNSEEN = ALL_CLASSES  # stands for words without a class, which may belong to any
 
 
@@ -78,9 +78,9 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataFrame:
     """The neighbours of each of ``words`` and how often they stand beside it.
 
-    A row packs the neighbours of many words, in order: ``word`` and ``near`` are positions in ``words``,
-    ``near`` doubled, plus one if the neighbour follows. Rows hold a few million
-    neighbours at any corpus size; those of very frequent words are spread over several rows.
+    ``word`` is a position in ``words``. ``near`` packs those of its neighbours as integers,
+    doubled, plus one if the neighbour follows, and ``n`` their counts. The neighbours of very
+    frequent words are spread over several rows.
     """
     parts = int(n.sum()) // PART + 1
     shared = texts.sparkSession.sparkContext.broadcast((words, n // PART + 1))
@@ -113,19 +113,28 @@ def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataF
             yield pack(runs)
 
     def merge(rows: pa.Table) -> pa.Table:
-        word, near, count = _unpacked(rows)
+        word, near, count = (np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+                             for name, kind in (("word", np.int32), ("near", np.int32), ("n", np.int64)))
         keys, at = np.unique(word.astype(np.int64) << 32 | near, return_inverse=True)
-        packed = (keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32), np.bincount(at, count).astype(np.int64)
-        return pa.table([rows["part"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in packed]], names)
+        near, count = (keys & 0xFFFFFFFF).astype(np.int32), np.bincount(at, count).astype(np.int64)
+        found, first = np.unique(keys >> 32, return_index=True)
+        edges = np.append(first, len(keys))
+        packed = [pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((edges * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+                  for x in (near, count)]
+        return pa.table([pa.array(found.astype(np.int32)), *packed], ["word", "near", "n"])
 
-    kind = "part long, word binary, near binary, n binary"
-    return texts.select("text").mapInArrow(find, kind).groupBy("part").applyInArrow(merge, kind)
+    return (texts.select("text").mapInArrow(find, "part long, word binary, near binary, n binary")
+            .groupBy("part").applyInArrow(merge, "word int, near binary, n binary"))
 
 
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    """The packed columns ``word``, ``near`` and ``n`` of all rows, one array each."""
-    return [np.concatenate([np.frombuffer(x.as_py(), kind) for x in rows.column(name)])
-            for name, kind in (("word", np.int32), ("near", np.int32), ("n", np.int64))]
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, neighbour and count of every neighbour in the rows of a neighbour table."""
+    out = []
+    for name, kind in (("near", np.int32), ("n", np.int64)):
+        packed = rows.column(name).cast(pa.large_binary())
+        edges = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1]
+        out.append(np.frombuffer(packed.buffers()[2], np.uint8)[edges[0]:edges[-1]].view(kind))
+    return np.repeat(np.arange(len(rows)), np.diff(edges) // 8), *out
 
 
 def _matrix(cells: DataFrame) -> np.ndarray:
@@ -143,10 +152,9 @@ def class_pairs(table: DataFrame, group: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ALL_CLASSES**2)
         for batch in batches:
-            for row in range(len(batch)):
-                word, near, n = _unpacked(batch.slice(row, 1))
-                first = near & 1 == 0
-                total += np.bincount(shared.value[near[first] >> 1] * ALL_CLASSES + shared.value[word[first]], n[first], len(total))
+            row, near, n = _unpacked(batch)
+            own, first = shared.value[batch.column("word").to_numpy()], near & 1 == 0
+            total += np.bincount(shared.value[near[first] >> 1] * ALL_CLASSES + own[row[first]], n[first], len(total))
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells // ALL_CLASSES), pa.array(cells % ALL_CLASSES), pa.array(total[cells])], ["class_a", "class_b", "n"])
 
@@ -174,19 +182,20 @@ def _best_classes(table: DataFrame, group: np.ndarray, counts: np.ndarray, split
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, split = shared.value
         for batch in batches:
-            for row in range(len(batch)):
-                word, near, n = _unpacked(batch.slice(row, 1))
-                judged = (word % 2 == turn % 2) & (group[word] != END_CLASS)
-                new = np.diff(word[judged], prepend=-1) != 0
-                words, at = word[judged][new], np.cumsum(new) - 1
-                place = (near[judged] & 1) * ALL_CLASSES + group[near[judged] >> 1]
-                gain = _gains(counts, np.bincount(at * 2 * ALL_CLASSES + place, n[judged], len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
-                # The gains of a word spread over several rows are added up first.
-                whole, some = ~split[words], split[words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(words[whole], np.repeat(words[some], CLASSES))),
-                     pa.array(np.append(gain[whole].argmax(1), np.tile(np.arange(CLASSES), some.sum())).astype(np.int32)),
-                     pa.array(np.append(np.zeros(whole.sum()), gain[some].ravel()))], ["word", "class", "gain"])
+            words = batch.column("word").to_numpy()
+            judged = (words % 2 == turn % 2) & (group[words] != END_CLASS)
+            batch, words = batch.filter(pa.array(judged)), words[judged]
+            if not len(words):
+                continue
+            row, near, n = _unpacked(batch)
+            place = row * 2 * ALL_CLASSES + (near & 1) * ALL_CLASSES + group[near >> 1]
+            gain = _gains(counts, np.bincount(place, n, len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
+            # The gains of a word spread over several rows are added up first.
+            whole, some = ~split[words], split[words]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(words[whole], np.repeat(words[some], CLASSES))),
+                 pa.array(np.append(gain[whole].argmax(1), np.tile(np.arange(CLASSES), some.sum())).astype(np.int32)),
+                 pa.array(np.append(np.zeros(whole.sum()), gain[some].ravel()))], ["word", "class", "gain"])
 
     best = (table.mapInArrow(judge, "word int, class int, gain double").groupBy("word", "class").agg(F.sum("gain").alias("gain"))
             .groupBy("word").agg(F.max_by("class", "gain").alias("class")).toArrow())
