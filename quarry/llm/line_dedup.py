@@ -40,17 +40,15 @@ def dedup_lines(docs: DataFrame, size: int = 5, least: float = 0.8) -> DataFrame
         near = _same_row(docs.select("doc_id", "text"), bounded_broadcast(places.select("doc_id", "text_hash").distinct()), "left_semi")
         at = _lines(near).alias("l").join(bounded_broadcast(places).alias("p"), F.col("l.doc_id").eqNullSafe(F.col("p.doc_id"))
                                           & (F.col("l.text_hash") == F.col("p.text_hash")) & (F.col("l.at") == F.col("p.at")))
-        return ranked_shingles(at.select("id", "l.text"), levels, size).dropDuplicates(["id"])
+        return ranked_shingles(at.select("id", "l.text"), levels, size)
 
     heads = stored_table(rare_heads(ranked_shingles(_lines(docs), levels, size), least), "lines")
     join = SetJoin(heads, least, items_of)
-    # Sets are numbered by their first places, so the greater number of a pair is the later line.
-    later = lambda links: links.select(F.greatest("id", "other").alias("id"))
-    found = checkpointed(later(join.links_to_first()).distinct())
-    # Sets found already need no further match; they share the group -1 and stay as partners of the rest.
-    group = join.sets.select("id").join(bounded_broadcast(found.withColumn("group", F.lit(-1).cast("long"))), "id", "left").select(
-        "id", F.coalesce("group", "id").alias("group"))
-    found = found.union(later(join.other_links(group))).distinct().withColumn("similar", F.lit(True))
+    # Sets are numbered by their first places, so ``id`` is the later line of a pair.
+    found = checkpointed(join.links_to_first().select("id").distinct().withColumn("similar", F.lit(True)))
+    # Lines found already need no further match, but stay as partners of the rest.
+    group = join.sets.select("id").join(bounded_broadcast(found), "id", "left").select("id", F.when(F.col("similar").isNull(), F.col("id")).alias("group"))
+    found = found.union(join.other_links(group).select("id", F.lit(True))).distinct()
     sets = (join.sets.join(bounded_broadcast(found), "id", "left").where("similar or units > 1").select("set", "first", "similar"))
     gone = (heads.select("set", *PLACE).join(bounded_broadcast(sets), "set")
             .where(F.col("similar") | (F.struct(*PLACE) != F.col("first"))).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")))

@@ -127,8 +127,8 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     links. To be similar, a set of n shingles must share T of them. Its T - 1 longest
     inverted lists are skipped; the short lists are merged by a shuffle on the shingle, and
     only their hits are probed for the rest. Equal sets are handled as one, near copies meet
-    the first document of each list, and only lists that still hold several groups are
-    compared in full.
+    the first document of each list, and only documents that this leaves in different groups
+    are compared with each other.
 
     A text with fewer words has one shingle; texts without words link with nothing.
     Ids that repeat are one node of the links; rows with a null id stay alone.
@@ -136,8 +136,7 @@ def ngram_groups(docs: DataFrame, size: int = 4, least: float = 0.85) -> DataFra
     levels = shingle_levels(docs, size)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sizes = stored_table(shingle_sets(docs, levels, size, least), "document-sets")
-    sign = F.aggregate("bits", F.lit(0).cast("long"), lambda all, x: all.bitwiseXOR(x))
-    heads = sizes.where("doc_id is not null and n > 0").withColumns({"at": F.lit(0), "sign": sign})
+    heads = sizes.where("doc_id is not null and n > 0").withColumn("at", F.lit(0))
 
     def texts_of(places: DataFrame) -> DataFrame:
         return docs.join(bounded_broadcast(places), ["doc_id", "text_hash"]).select("id", F.col("text").alias("items"))

@@ -50,35 +50,26 @@ def ranked_shingles(units: DataFrame, levels: Column, size: int) -> DataFrame:
 
 def rare_heads(sets: DataFrame, least: float) -> DataFrame:
     """Each unit's place, its set's hash ``set`` and size ``n``, and ``head``: its rarest shingles, as
-    many as can hold the first one shared with a similar set. In the signature ``sign``
-    each shingle flips one of 64 bits."""
-    n = F.size("items")
-    sign = F.aggregate("items", F.lit(0).cast("long"), 
-                       lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
-    return sets.where(n > 0).select(*PLACE, F.xxhash64("items", n).alias("set"), n.alias("n"),
-                                    F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"),
-                                    sign.alias("sign"))
-
-
-def _overlap_possible(least: float) -> Column:
-    """Size and position filters for a pair of sets that share the shingle at ``i`` and ``j``."""
-    most = F.least("i", "j") + 1 + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) - 1
-    return ((F.least("n", "m") >= least * F.greatest("n", "m") - 1e-9)
-            & (most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-9))
+    many as can hold the first one shared with a similar set. In the signature ``bits``, as long as
+    the set is large, each shingle flips one bit."""
+    n, width = F.size("items"), F.col("_width")
+    sets = with_computed(sets.where(n > 0), "_width", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(64)) / 64))).cast("int"))
 
+    def flipped(slot: Column) -> Column:
+        bit = lambda x: F.when(F.shiftright(x, 6).bitwiseAND(width - 1) == slot, F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int")))
+        return F.aggregate("items", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.coalesce(bit(x), F.lit(0).cast("long"))))
 
-def _similar_by_bits(differ: Column, least: float) -> Column:
-    """Whether sets of sizes ``n`` and ``m`` can be similar if their signatures differ in ``differ`` bits.
+    return sets.select(*PLACE, F.xxhash64("items", n).alias("set"), n.alias("n"),
+                       F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"),
+                       F.transform(F.sequence(F.lit(0), width - 1), flipped).alias("bits"))
 
-    Every bit that differs stands for at least one shingle that only one of the sets has, so no
-    similar pair is refused.
-    """
-    most = (F.col("n") + F.col("m") - F.coalesce(differ, F.lit(0))) / 2
-    return most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6
 
+def may_be_similar(least: float) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` with the signatures ``bits`` and ``other_bits`` can be similar.
 
-def signatures_allow(least: float) -> Column:
-    """The same for long signatures in arrays; one twice as long as the other is first folded to its length."""
+    Every bit that differs stands for at least one shingle that only one of the sets has, so no
+    similar pair is refused. A signature twice as long as the other is first folded to its length.
+    """
     bits, others = F.col("bits"), F.col("other_bits")
     flipped = lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
@@ -86,15 +77,21 @@ def signatures_allow(least: float) -> Column:
         half = F.size(short)
         return F.when(F.size(long) == 2 * half, flipped(F.slice(long, F.lit(1), half), F.slice(long, half + 1, half))).otherwise(long)
 
-    return _similar_by_bits(F.aggregate(flipped(folded(bits, others), folded(others, bits)), F.lit(0), lambda total, x: total + F.bit_count(x)), least)
+    differ = F.aggregate(flipped(folded(bits, others), folded(others, bits)), F.lit(0), lambda total, x: total + F.bit_count(x))
+    most = (F.col("n") + F.col("m") - F.coalesce(differ, F.lit(0))) / 2
+    return ((F.least("n", "m") >= least * F.greatest("n", "m") - 1e-9)
+            & (most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6))
 
 
 class SetJoin:
     """Links between different sets of one table.
 
-    ``heads`` is a stored table with the place, ``set``, ``n``, ``head`` and ``sign`` of every unit. For
-    large sets, whose 64 bits say little, it may also hold a longer signature ``bits`` (see ``signatures_allow``).
-    Each different set gets a number ``id`` in the order of first places, and only that moves.
+    ``heads`` is a stored table with the place, ``set``, ``n``, ``head`` and ``bits`` of every unit. Each
+    different set gets a number ``id`` in the order of first places.
+
+    The sets that hold one shingle form a list, led by the first of them. Near copies share many
+    shingles, so they meet in many lists, but these have few leaders. ``met`` therefore keeps each set
+    once per leader, and sets are compared if they have a leader in common.
 
     ``items_of(places)`` gives ``id`` and ``items`` of the units at the given
     places, so that full sets move only for candidate pairs; ``similar`` keeps the pairs
@@ -104,52 +101,49 @@ class SetJoin:
     def __init__(self, heads: DataFrame, least: float, items_of: Callable[[DataFrame], DataFrame],
                  similar: Callable[[DataFrame, float], DataFrame] | None = None):
         self.least, self.items_of, self.similar = least, items_of, similar or similar_arrays
-        known = [F.min(c).alias(c) for c in ("n", "sign", "bits") if c in heads.columns]
-        self.sets = stored_table(heads.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("units"), *known)
+        self.sets = stored_table(heads.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("units"),
+                                                          F.min("n").alias("n"), F.min("bits").alias("bits"))
                                  .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "sets")
-        lists = heads.select("set", F.posexplode("head").alias("i", "item"))
+        lists = heads.select("set", F.explode("head").alias("item"))
         shared = checkpointed(lists.groupBy("item").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo <> hi").select("item"))
         # One shuffle by set serves both the removal of repeated sets and the join with their numbers.
         lists = lists.join(bounded_broadcast(shared), "item").repartition("set").dropDuplicates(["set", "item"])
-        self.posted = stored_table(lists.join(self.sets.select("set", "id", "n", "sign"), "set").drop("set"), "shared-shingles")
-
-    def _possible(self) -> Column:
-        return _overlap_possible(self.least) & _similar_by_bits(F.bit_count(F.col("sign").bitwiseXOR(F.col("other_sign"))), self.least)
+        posted = stored_table(lists.join(self.sets.select("set", "id"), "set").select("item", "id"), "shared-shingles")
+        met = posted.join(posted.groupBy("item").agg(F.min("id").alias("leader")), "item").groupBy("id", "leader").count()
+        self.met = stored_table(met.join(self.sets.select("id", "n", "bits"), "id"), "leaders")
 
     def links_to_first(self) -> DataFrame:
-        """Similar pairs of a set with the one it most often meets as the first of a list.
+        """Similar pairs of a set with the leader that it most often meets.
 
         A group of near copies gives one pair per member here, not all pairs.
         """
-        first = (self.posted.groupBy("item").agg(F.min(F.struct("id", "n", "i", "sign")).alias("f"))
-                 .select("item", F.col("f.id").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j"), F.col("f.sign").alias("other_sign")))
-        met = self.posted.join(first, "item").where("id <> other").where(self._possible())
-        best = met.groupBy("id", "other").count().groupBy("id").agg(F.max(F.struct("count", "other")).alias("b"))
-        return self.verified(best.select("id", "b.other"))
+        leaders = self.met.where("id = leader").select("leader", F.col("n").alias("m"), F.col("bits").alias("other_bits"))
+        near = self.met.where("id <> leader").join(leaders, "leader").where(may_be_similar(self.least))
+        best = near.groupBy("id").agg(F.max(F.struct("count", "leader")).alias("b"))
+        return self.verified(best.select("id", F.col("b.leader").alias("other")))
 
     def other_links(self, group: DataFrame) -> DataFrame:
-        """Similar pairs of sets that ``group`` (``id``, ``group``) leaves in different groups."""
-        lists = checkpointed(self.posted.join(group, "id"))
-        mixed = lists.groupBy("item").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("item")
-        lists = lists.join(mixed, "item")
-        others = lists.select("item", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"),
-                              F.col("i").alias("j"), F.col("sign").alias("other_sign"))
-        pairs = lists.join(others, "item").where("group <> other_group and other < id")
-        return self.verified(pairs.where(self._possible()).select("id", "other").distinct())
+        """Similar pairs of sets that ``group`` (``id``, ``group``) leaves in different groups.
+
+        ``other`` is the earlier set. Sets whose group is null need no partner any more; they are only
+        partners of later sets.
+        """
+        met = checkpointed(self.met.drop("count").join(group, "id"))
+        mixed = (met.groupBy("leader").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count_if(F.col("group").isNull()).alias("done"))
+                 .where("lo <> hi or (lo is not null and done > 0)").select("leader"))
+        met = met.join(mixed, "leader")
+        others = met.toDF(*[{"id": "other", "n": "m", "bits": "other_bits", "group": "other_group"}.get(c, c) for c in met.columns])
+        pairs = met.where("group is not null").join(others, "leader").where("other < id and not group <=> other_group")
+        return self.verified(pairs.where(may_be_similar(self.least)).select("id", "other").distinct())
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``id``, ``other``) whose whole sets are similar enough."""
         pairs = checkpointed(pairs)
-        if "bits" in self.sets.columns:
-            wanted = self.sets.select("id", "n", "bits").join(bounded_broadcast(pairs.select("id").union(pairs.select("other")).distinct()), "id")
-            wanted = checkpointed(wanted)
-            both = pairs.join(wanted, "id").join(wanted.toDF("other", "m", "other_bits"), "other")
-            pairs = checkpointed(both.where(signatures_allow(self.least)).select("id", "other"))
         wanted = pairs.select("id").union(pairs.select("other")).distinct()
         places = checkpointed(self.sets.select("id", "first.*").join(bounded_broadcast(wanted), "id"))
-        whole = stored_table(self.items_of(places).select("id", "items"), "candidates")
+        whole = stored_table(self.items_of(places).select("id", "items").dropDuplicates(["id"]), "candidates")
         both = whole.join(bounded_broadcast(pairs), "id").join(whole.toDF("other", "others"), "other")
-        return checkpointed(self.similar(both, self.least).select("id", "other").distinct())
+        return checkpointed(self.similar(both, self.least).select("id", "other"))
 
 
 def similar_arrays(pairs: DataFrame, least: float) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import class_ngrams, decontamination, line_dedup, ngram_join, packing, quality_rules
-from quarry.llm import repeated_spans, sharding, token_counts, toxicity
+from quarry.llm import repeated_spans, set_join, sharding, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, source string, n_tokens string"
 
@@ -87,6 +87,24 @@ def test_lines_of_odd_rows(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).collect() == []
 
 
+def test_near_copies_are_compared_once(spark, monkeypatch):
+    """Sixty made-up versions of one line, each with two words changed: every pair shares many shingles."""
+    base, draw = [f"w{k}" for k in range(100)], Random(5)
+    lines = []
+    for k in range(60):
+        a, b = sorted(draw.sample(range(5, 95), 2))
+        lines.append(" ".join([*base[:a], f"x{k}", *base[a + 1:b], f"y{k}", *base[b + 1:]]))
+    asked = []
+    check = set_join.SetJoin.verified
+    monkeypatch.setattr(set_join.SetJoin, "verified", lambda self, pairs: asked.append((self, pairs.count())) or check(self, pairs))
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    items = [_shingles(line.split(), 5, True) for line in lines]
+    assert {r.doc_id for r in got.where("n_removed = 1").collect()} == {k for k in range(60) if any(_similar(items[k], s, 80) for s in items[:k])}
+    met = asked[0][0].met
+    assert met.count() == met.select("id", "leader").distinct().count() < 60 * 21
+    assert asked[0][1] < 60 and asked[1][1] < 60 * 59 / 2
+
+
 def test_ngram_groups_equal_all_pairs(docs, texts):
     sets = [_shingles(_words((t or "").lower()), 4, True) for t in texts]
     group = list(range(len(texts)))
