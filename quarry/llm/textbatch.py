@@ -74,6 +74,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of ``span_hashes`` for each run of ``size`` bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    n = len(data) - size + 1
+    return mix((sums[size:] - sums[:n]) * _powers(pow(_BASE, -1, 1 << 64), n) + np.uint64(size))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, the same wherever the span lies."""
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import class_ngrams, decontamination, line_dedup, ngram_join, packing, quality_rules
 from quarry.llm import repeated_spans, set_join, sharding, token_counts, toxicity
+from quarry.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, n_tokens string"
 
@@ -132,6 +133,17 @@ def test_repeated_spans_equal_a_search_of_every_string(docs, texts):
     assert got == want
 
 
+def test_span_search_stores_less_than_the_texts(spark):
+    """Texts made up of one phrase between random letters share short strings, but none of 50 bytes."""
+    draw = Random(5)
+    texts = ["".join("a phrase that all of them hold" + "".join(draw.choices("abcdefghij", k=45)) for _ in range(40)) for _ in range(200)]
+    stored = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_dir(spark).removeprefix("file:")) for f in files)
+    before = stored()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.n_removed, r.n_spans) for r in repeated_spans.remove_repeated_spans(docs).collect()} == {(0, 0)}
+    assert stored() - before < sum(map(len, texts))
+
+
 def test_quality_measures(docs, texts):
     for r in quality_rules.quality_verdicts(docs).collect():
         words = _words(texts[r.doc_id])
