@@ -1,4 +1,4 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables whose size is checked before broadcasting, and tasks of bounded size."""
 
 from __future__ import annotations
 
@@ -57,3 +57,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """
     probe = df if bound_by is None else bound_by
     return F.broadcast(df) if fits_broadcast(probe, max_rows, max_bytes) else df
+
+
+def in_bounded_tasks(df: DataFrame, keys: list[str], rows: int, per_task: int = 1_000_000) -> DataFrame:
+    """Spread ``df`` by ``keys`` over so many tasks that each gets about ``per_task`` of its ``rows`` rows.
+
+    What a task sorts or groups then takes the same memory however large the table is.
+    """
+    return df.repartition(max(-(-rows // per_task), df.sparkSession.sparkContext.defaultParallelism), *keys)

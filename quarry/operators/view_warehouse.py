@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import bounded_broadcast, in_bounded_tasks
 
 TRUSTED, REJECTED = "trusted", "rejected"
 VIEW_SCHEMA = "user_id bigint, chapter_id bigint, viewed_at timestamp, course_id bigint, copies bigint, problem string"
@@ -24,9 +24,10 @@ LOG_SCHEMA = "load bigint, folder string, finished_at timestamp, log_rows bigint
 def check_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Every distinct view with its course, its number of copies and its first problem, if any.
 
-    Copies are counted in each task before they move. A chapter listed twice counts with its lowest course.
+    Nearly all views differ, so they are spread first and counted once. A chapter listed twice counts with its lowest course.
     """
-    distinct = views.groupBy("user_id", "chapter_id", "viewed_at").agg(F.count(F.lit(1)).alias("copies"))
+    view = ["user_id", "chapter_id", "viewed_at"]
+    distinct = in_bounded_tasks(views.select(*view), view, views.count()).groupBy(*view).agg(F.count(F.lit(1)).alias("copies"))
     catalogue = chapters.where("chapter_id IS NOT NULL").groupBy("chapter_id").agg(F.min("course_id").alias("course_id"))
     lookup = bounded_broadcast(catalogue.withColumn("known", F.lit(True)), bound_by=chapters)
     problem = (F.when(F.col("chapter_id").isNull(), "no chapter").when(F.col("known").isNull(), "unknown chapter")

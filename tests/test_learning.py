@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import recommendations, view_warehouse, viewing_paths
+from quarry.operators import joins, recommendations, view_warehouse, viewing_paths
 from quarry.operators.stats import exact_median
 from quarry.plans import learning
 from tests.conftest import assert_same_rows, scale_dir
@@ -112,3 +112,11 @@ def test_an_unfinished_load_is_not_seen(spark, tmp_path, monkeypatch):
         view_warehouse.load_views(views(spark, [(2, 10, 0)]), chapters, folder)
     monkeypatch.undo()
     assert [r.user_id for r in view_warehouse.current_views(spark, folder).collect()] == [1]
+
+
+@pytest.mark.parametrize("job", [view_warehouse.check_views])
+def test_a_longer_log_gives_more_tasks_not_larger_ones(spark, monkeypatch, job):
+    monkeypatch.setattr(joins.in_bounded_tasks, "__defaults__", (1000,))
+    log = spark.range(20_000).selectExpr("id % 100 AS user_id", "id % 7 AS chapter_id", "timestamp_seconds(id) AS viewed_at")
+    chapters = spark.createDataFrame([(k, k % 2) for k in range(7)], CHAPTERS)
+    assert ", 20), REPARTITION_BY_NUM" in job(log, chapters)._jdf.queryExecution().toString()
