@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scoring import ENGAGEMENT_TIERS, ratio
 from quarry.operators.engagement import assigned_chapters, chapter_catalogue
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import bounded_broadcast, in_bounded_tasks
 from quarry.operators.stats import exact_median
 
 DAY = 86_400_000_000  # microseconds
@@ -44,7 +44,8 @@ def chapter_transitions(views: DataFrame, chapters: DataFrame) -> DataFrame:
               .groupBy("user_id", "course_id", "slice")
               .agg(F.collect_set(F.when(following.isNotNull(), step)).alias("steps"), F.min(view).alias("first"), F.max(view).alias("last")))
     after = F.lead("first").over(Window.partitionBy("user_id", "course_id").orderBy("slice"))["chapter_id"]
-    return (slices.withColumn("after", after)
+    # A slice may hold many steps, so tasks are sized by the number of views.
+    return (in_bounded_tasks(slices, ["user_id", "course_id"], views.count()).withColumn("after", after)
             .withColumn("bridge", F.when(F.col("after").isNotNull(), F.array(F.struct(F.col("last.chapter_id").alias("from"), F.col("after").alias("to")))))
             .select("user_id", "course_id", F.explode(F.concat("steps", F.coalesce("bridge", F.slice("steps", 1, 0)))).alias("step"))
             .distinct()

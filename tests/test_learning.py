@@ -114,7 +114,7 @@ def test_an_unfinished_load_is_not_seen(spark, tmp_path, monkeypatch):
     assert [r.user_id for r in view_warehouse.current_views(spark, folder).collect()] == [1]
 
 
-@pytest.mark.parametrize("job", [view_warehouse.check_views])
+@pytest.mark.parametrize("job", [view_warehouse.check_views, viewing_paths.chapter_transitions])
 def test_a_longer_log_gives_more_tasks_not_larger_ones(spark, monkeypatch, job):
     monkeypatch.setattr(joins.in_bounded_tasks, "__defaults__", (1000,))
     log = spark.range(20_000).selectExpr("id % 100 AS user_id", "id % 7 AS chapter_id", "timestamp_seconds(id) AS viewed_at")
