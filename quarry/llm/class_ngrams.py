@@ -28,6 +28,8 @@ END_CLASS = CLASSES
 ALL_CLASSES = END_CLASS + 1
 PART = 1 << 19  # tokens whose neighbours are kept together
 UNSEEN = ALL_CLASSES  # stands for words without a class, which may belong to any
+COUNT_BITS = 40  # a neighbour and its count share one integer, the count in the lower bits
+RUN = 1 << 18  # neighbours that are looked at together
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +80,12 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataFrame:
     """The neighbours of each of ``words`` and how often they stand beside it.
 
-    ``word`` is a position in ``words``. ``near`` packs those of its neighbours as integers,
-    doubled, plus one if the neighbour follows, and ``n`` their counts. The neighbours of very
-    frequent words are spread over several rows.
+    ``word`` is a position in ``words``. ``near`` packs an integer for each of its neighbours: that
+    word's position, doubled, plus one if it follows, and below it the count. The neighbours of
+    very frequent words are spread over several rows.
     """
     parts = int(n.sum()) // PART + 1
     shared = texts.sparkSession.sparkContext.broadcast((words, n // PART + 1))
-    names = ["part", "word", "near", "n"]
 
     def pack(runs: list[np.ndarray]) -> pa.RecordBatch:
         at = np.concatenate(runs)
@@ -97,7 +98,7 @@ def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataF
         order = np.argsort(part, kind="stable")
         found, first = np.unique(part[order], return_index=True)
         cut = lambda x: pa.array([piece.tobytes() for piece in np.split(x[order], first[1:])][:len(found)], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(found), cut(word.astype(np.int32)), cut(near.astype(np.int32)), cut(count)], names)
+        return pa.RecordBatch.from_arrays([pa.array(found), cut(word.astype(np.int32)), cut(near << COUNT_BITS | count)], ["part", "word", "near"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, size = [], 0
@@ -113,28 +114,41 @@ def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataF
             yield pack(runs)
 
     def merge(rows: pa.Table) -> pa.Table:
-        word, near, count = (np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-                             for name, kind in (("word", np.int32), ("near", np.int32), ("n", np.int64)))
-        keys, at = np.unique(word.astype(np.int64) << 32 | near, return_inverse=True)
-        near, count = (keys & 0xFFFFFFFF).astype(np.int32), np.bincount(at, count).astype(np.int64)
+        word, near = (_flat(rows[name].combine_chunks(), kind)[0] for name, kind in (("word", np.int32), ("near", np.int64)))
+        keys = word.astype(np.int64) << 32 | near >> COUNT_BITS
+        order = np.argsort(keys)
+        keys, near = keys[order], near[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, count = keys[first], np.add.reduceat(near & (1 << COUNT_BITS) - 1, first)
+        near = (keys & 0xFFFFFFFF) << COUNT_BITS | count
         found, first = np.unique(keys >> 32, return_index=True)
-        edges = np.append(first, len(keys))
-        packed = [pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((edges * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
-                  for x in (near, count)]
-        return pa.table([pa.array(found.astype(np.int32)), *packed], ["word", "near", "n"])
+        edges = (np.append(first, len(keys)) * near.itemsize).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(edges), pa.py_buffer(near)])
+        return pa.table([pa.array(found.astype(np.int32)), packed], ["word", "near"])
 
-    return (texts.select("text").mapInArrow(find, "part long, word binary, near binary, n binary")
-            .groupBy("part").applyInArrow(merge, "word int, near binary, n binary"))
+    return (texts.select("text").mapInArrow(find, "part long, word binary, near binary")
+            .groupBy("part").applyInArrow(merge, "word int, near binary"))
 
 
-def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, neighbour and count of every neighbour in the rows of a neighbour table."""
-    out = []
-    for name, kind in (("near", np.int32), ("n", np.int64)):
-        packed = rows.column(name).cast(pa.large_binary())
-        edges = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1]
-        out.append(np.frombuffer(packed.buffers()[2], np.uint8)[edges[0]:edges[-1]].view(kind))
-    return np.repeat(np.arange(len(rows)), np.diff(edges) // 8), *out
+def _flat(packed: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in all rows of a binary column, and where each row's begin."""
+    packed = packed.cast(pa.large_binary())
+    edges = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(packed.buffers()[2], kind, edges[-1])[edges[0]:], edges - edges[0]
+
+
+def neighbours(rows: pa.RecordBatch, most: int = RUN) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Unpack the rows of a neighbour table in runs of about ``most`` neighbours (one row at least),
+    so that memory does not grow with how many the words have. Yields the words of each run,
+    then for each neighbour the index of its word in the run, itself and its count."""
+    words = rows.column("word").to_numpy()
+    packed, edges = _flat(rows.column("near"), np.int64) if len(rows) else (None, None)
+    at = 0
+    while at < len(words):
+        end = max(int(np.searchsorted(edges, edges[at] + most, side="right")) - 1, at + 1)
+        near = packed[edges[at]:edges[end]]
+        yield words[at:end], np.repeat(np.arange(end - at), np.diff(edges[at:end + 1])), near >> COUNT_BITS, near & (1 << COUNT_BITS) - 1
+        at = end
 
 
 def _matrix(cells: DataFrame) -> np.ndarray:
@@ -152,9 +166,9 @@ def class_pairs(table: DataFrame, group: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ALL_CLASSES**2)
         for batch in batches:
-            row, near, n = _unpacked(batch)
-            own, first = shared.value[batch.column("word").to_numpy()], near & 1 == 0
-            total += np.bincount(shared.value[near[first] >> 1] * ALL_CLASSES + own[row[first]], n[first], len(total))
+            for words, row, near, n in neighbours(batch):
+                own, first = shared.value[words], near & 1 == 0
+                total += np.bincount(shared.value[near[first] >> 1] * ALL_CLASSES + own[row[first]], n[first], len(total))
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells // ALL_CLASSES), pa.array(cells % ALL_CLASSES), pa.array(total[cells])], ["class_a", "class_b", "n"])
 
@@ -184,18 +198,15 @@ def _best_classes(table: DataFrame, group: np.ndarray, counts: np.ndarray, split
         for batch in batches:
             words = batch.column("word").to_numpy()
             judged = (words % 2 == turn % 2) & (group[words] != END_CLASS)
-            batch, words = batch.filter(pa.array(judged)), words[judged]
-            if not len(words):
-                continue
-            row, near, n = _unpacked(batch)
-            place = row * 2 * ALL_CLASSES + (near & 1) * ALL_CLASSES + group[near >> 1]
-            gain = _gains(counts, np.bincount(place, n, len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
-            # The gains of a word spread over several rows are added up first.
-            whole, some = ~split[words], split[words]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(words[whole], np.repeat(words[some], CLASSES))),
-                 pa.array(np.append(gain[whole].argmax(1), np.tile(np.arange(CLASSES), some.sum())).astype(np.int32)),
-                 pa.array(np.append(np.zeros(whole.sum()), gain[some].ravel()))], ["word", "class", "gain"])
+            for words, row, near, n in neighbours(batch.filter(pa.array(judged))):
+                place = row * 2 * ALL_CLASSES + (near & 1) * ALL_CLASSES + group[near >> 1]
+                gain = _gains(counts, np.bincount(place, n, len(words) * 2 * ALL_CLASSES).reshape(-1, 2 * ALL_CLASSES))
+                # The gains of a word spread over several rows are added up first.
+                whole, some = ~split[words], split[words]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(words[whole], np.repeat(words[some], CLASSES))),
+                     pa.array(np.append(gain[whole].argmax(1), np.tile(np.arange(CLASSES), some.sum())).astype(np.int32)),
+                     pa.array(np.append(np.zeros(whole.sum()), gain[some].ravel()))], ["word", "class", "gain"])
 
     best = (table.mapInArrow(judge, "word int, class int, gain double").groupBy("word", "class").agg(F.sum("gain").alias("gain"))
             .groupBy("word").agg(F.max_by("class", "gain").alias("class")).toArrow())
@@ -246,7 +257,7 @@ def word_classes(texts: DataFrame, rounds: int, in_memory: int = 1_000_000) -> t
     are exchanged between them. Each rarer word then joins the class that gains most by it.
     """
     counted = checkpointed(word_counts(texts))
-    words, n = frequent_words(counted, in_memory)
+    words, n = frequent_words(counted, min(in_memory, (1 << 62 - COUNT_BITS) - 1))
     if not len(words):
         return counted.withColumn("class", F.lit(0)), np.zeros((ALL_CLASSES, ALL_CLASSES))
     start = np.empty(len(words), np.int32)

@@ -9,6 +9,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -286,6 +287,15 @@ def test_exchange_raises_the_likelihood_and_held_out_scores(spark):
     assert held[1] > held[0] + 1000
 
 
+def test_neighbours_are_unpacked_in_bounded_runs():
+    near = np.arange(700, dtype=np.int64) << class_ngrams.COUNT_BITS | 3
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(50, dtype=np.int32)), pa.array([near[k:].tobytes() for k in range(50)])], ["word", "near"])
+    runs = list(class_ngrams.neighbours(rows, most=2000))
+    assert max(len(near) for _, _, near, _ in runs) <= 2000 and np.concatenate([w for w, *_ in runs]).tolist() == list(range(50))
+    got = [(words[at], k, n) for words, row, near, n in runs for at, k, n in zip(row, near, n)]
+    assert got == [(w, k, 3) for w in range(50) for k in range(w, 700)]
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     draw = Random(5)
     plain = lambda: " ".join(draw.choices([f"w{i}" for i in range(300)], k=40))
