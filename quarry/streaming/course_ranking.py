@@ -1,12 +1,13 @@
 """The course ranking kept current while view files keep arriving.
 
 Views of assigned chapters first pass a streaming de-duplication on
-(user, chapter), held in the JVM state store: rows are spread by that pair,
-so a heavy user's views land on many tasks, and each pair goes on exactly
-once however often it is resent or rewatched, and however late. Each
-(user, course) pair then keeps, as state, how many distinct chapters it has
-seen; when a micro-batch raises that number the pair's tier score may
-change, and only the change (a delta per course) leaves the state operator.
+(user, chapter): rows are spread by that pair, so a heavy user's views land
+on many tasks, and each pair goes on exactly once however often it is resent
+or rewatched, and however late. Each
+(user, course) pair then keeps, as state, the micro-batch in which each of its
+chapters was first seen. Its chapters before and after a micro-batch give the
+change of its tier score, which is all that leaves the state.
+Both states are kept in RocksDB, on disk, so they may outgrow the executors' memory.
 Per-course totals are folded into a snapshot per batch, so keeping the
 ranking current costs a catalogue-sized write per batch, not a pass over
 all views.
@@ -15,15 +16,12 @@ all views.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.functions.scoring import ENGAGEMENT_TIERS
+from quarry.functions.scoring import ratio, tier_score
 from quarry.operators.engagement import chapter_catalogue
 from quarry.operators.joins import bounded_broadcast
 from quarry.streaming.snapshots import (
@@ -34,55 +32,23 @@ from quarry.streaming.snapshots import (
 )
 
 VIEW_SCHEMA = "user_id bigint, chapter_id bigint, viewed_at timestamp"
-DELTA_SCHEMA = "course_id bigint, delta bigint, pairs bigint"
-STATE_SCHEMA = "viewed bigint, total bigint"
-
-
-def _pair_updater(tiers):
-    """The per-(user, course) state function.
-
-    Built as a closure over plain values so that it is shipped to the
-    executors by value: workers need pandas, not this package.
-    """
-    bounds = [(float(b), int(score)) for b, score in tiers]
-
-    def tier(viewed: int, total: int) -> int:
-        if viewed == 0:
-            return 0
-        share = viewed / total
-        for bound, score in bounds:
-            if share > bound:
-                return score
-        return 0
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        # Each row is a (user, chapter) pair seen for the first time.
-        before, total = state.get if state.exists else (0, None)
-        after = before
-        for pdf in batches:
-            after += len(pdf)
-            total = int(pdf["total"].iloc[0])
-        if after == before:
-            return
-        state.update((after, total))
-        delta = tier(after, total) - tier(before, total)
-        yield pd.DataFrame({"course_id": [int(key[1])], "delta": [delta],
-                            "pairs": [1 if before == 0 else 0]})
-
-    return update
 
 
 def score_deltas(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Streaming per-course score changes from a stream of view rows."""
     catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
-    first_views = (views.select("user_id", "chapter_id")
+    # The time is that of the micro-batch, the same for all of its rows.
+    first_views = (views.select("user_id", "chapter_id", F.current_timestamp().alias("at"))
                    .where(F.col("chapter_id").isNotNull())
                    .join(catalogue, "chapter_id")
                    .dropDuplicates(["user_id", "chapter_id"]))
-    return first_views.groupBy("user_id", "course_id").applyInPandasWithState(
-        _pair_updater(ENGAGEMENT_TIERS), DELTA_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    seen = first_views.groupBy("user_id", "course_id").agg(
+        F.max("total").alias("total"), F.collect_list("at").alias("seen"))
+    after = F.size("seen")
+    before = F.size(F.filter("seen", lambda at: at != F.current_timestamp()))
+    score = lambda viewed: tier_score(ratio(viewed, F.col("total")))
+    return seen.select("course_id", (score(after) - score(before)).alias("delta"),
+                       (before == 0).cast("bigint").alias("pairs"))
 
 
 def _ranking(scores: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -135,10 +101,10 @@ def start_course_ranking_stream(spark: SparkSession, views_folder: str, chapters
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     deltas = score_deltas(reader.load(views_folder), chapters)
-    writer = (deltas.writeStream.foreachBatch(_fold_batch(output, titles))
+    writer = (deltas.writeStream.outputMode("update").foreachBatch(_fold_batch(output, titles))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state_partitions(spark, writer, state_partitions)
+    return start_with_state_partitions(spark, writer, state_partitions, on_disk=True)
 
 
 def current_ranking(spark: SparkSession, output: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
@@ -45,20 +46,26 @@ def read_snapshot(spark: SparkSession, path: str, batch_id: int,
     return reader.parquet(path).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
 
-def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None):
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None,
+                                on_disk: bool = False):
     """Start a streaming query whose state is split into ``state_partitions``.
 
     A query fixes its number of state partitions on its first start, from
     ``spark.sql.shuffle.partitions``, and keeps it in the checkpoint; the
-    setting is applied only while the query starts and then restored.
-    Restarts from a checkpoint keep the recorded number.
+    setting is applied only while the query starts and then restored. So is
+    the choice to keep the state ``on_disk``, in RocksDB, not in memory.
+    Restarts from a checkpoint keep what is recorded there.
     """
-    if not state_partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    wanted = {}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if on_disk:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

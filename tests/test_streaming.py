@@ -73,6 +73,16 @@ def test_course_ranking_stream_restart_without_new_files_changes_nothing(spark):
     assert got == [tuple(r) for r in engagement.course_ranking(views, chapters, titles).collect()]
 
 
+def test_course_ranking_stream_calls_no_function_per_learner(spark):
+    """A Python call for every learner and course took most of the time of a large stream."""
+    chapters, _ = _catalogue(spark)
+    inbox = fresh_subdir(spark, "stream-test")
+    _deliver(spark, DELIVERIES[0], inbox, 0)
+    views = spark.readStream.schema(VIEWS).parquet(inbox + "/*")
+    plan = course_ranking.score_deltas(views, chapters)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_course_ranking_stream_survives_a_first_delivery_without_counted_views(spark):
     chapters, titles = _catalogue(spark)
     work = fresh_subdir(spark, "stream-test")
