@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import WHITE_RUN, runs, with_computed, words
@@ -40,7 +40,8 @@ def ranked_shingles(units: DataFrame, levels: Column, size: int) -> DataFrame:
         return F.shiftleft(F.get(levels, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
 
     def keyed(rarest: Column, run: Column) -> Column:
-        return F.shiftleft(F.shiftright(rarest, 57), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 7))
+        # Arrays known to hold no null are sorted much faster.
+        return F.coalesce(rarest.bitwiseAND(-1 << 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 7)), F.lit(0).cast("long"))
 
     ranks, shingle = F.col("_ranks"), lambda run: keyed(F.least(*[run[f"w{k}"] for k in range(size)]), run)
     units = with_computed(units, "_ranks", F.transform(words(F.col("text")), rank)).drop("text")
@@ -52,16 +53,21 @@ def rare_heads(sets: DataFrame, least: float) -> DataFrame:
     """Each unit's place, its set's hash ``set`` and size ``n``, and ``head``: its rarest shingles, as
     many as can hold the first one shared with a similar set. In the signature ``bits``, as long as
     the set is large, each shingle flips one bit."""
-    n, width = F.size("items"), F.col("_width")
-    sets = with_computed(sets.where(n > 0), "_width", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(64)) / 64))).cast("int"))
+    n, last = F.size("items"), F.col("_last")
+    sets = with_computed(sets.where(n > 0), "_last", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(64)) / 64))).cast("int") - 1)
 
-    def flipped(slot: Column) -> Column:
-        bit = lambda x: F.when(F.shiftright(x, 6).bitwiseAND(width - 1) == slot, F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int")))
-        return F.aggregate("items", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.coalesce(bit(x), F.lit(0).cast("long"))))
+    def flipped(items: Column) -> Column:
+        return F.aggregate(items, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
 
+    def in_slot(slot: Column) -> Column:
+        return F.filter("items", lambda x: F.shiftright(x, 6).bitwiseAND(last) == slot)
+
+    bits = F.when(last == 0, F.array(flipped(F.col("items")))).otherwise(
+        F.transform(F.sequence(F.lit(0), last), lambda slot: flipped(in_slot(slot))))
     return sets.select(*PLACE, F.xxhash64("items", n).alias("set"), n.alias("n"),
                        F.slice("items", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int")).alias("head"),
-                       F.transform(F.sequence(F.lit(0), width - 1), flipped).alias("bits"))
+                       bits.alias("bits"))
 
 
 def may_be_similar(least: float) -> Column:
@@ -104,10 +110,12 @@ class SetJoin:
         self.sets = stored_table(heads.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("units"),
                                                           F.min("n").alias("n"), F.min("bits").alias("bits"))
                                  .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "sets")
-        lists = heads.select("set", F.explode("head").alias("item"))
-        shared = checkpointed(lists.groupBy("item").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where("lo <> hi").select("item"))
+        # One shuffle by shingle finds the shared ones, however many there are.
+        holders = Window.partitionBy("item")
+        lists = (heads.select("set", F.explode("head").alias("item"))
+                 .select("set", "item", F.min("set").over(holders).alias("lo"), F.max("set").over(holders).alias("hi")).where("lo <> hi"))
         # One shuffle by set serves both the removal of repeated sets and the join with their numbers.
-        lists = lists.join(bounded_broadcast(shared), "item").repartition("set").dropDuplicates(["set", "item"])
+        lists = lists.select("set", "item").repartition("set").dropDuplicates(["set", "item"])
         posted = stored_table(lists.join(self.sets.select("set", "id"), "set").select("item", "id"), "shared-shingles")
         met = posted.join(posted.groupBy("item").agg(F.min("id").alias("leader")), "item").groupBy("id", "leader").count()
         self.met = stored_table(met.join(self.sets.select("id", "n", "bits"), "id"), "leaders")

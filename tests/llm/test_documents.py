@@ -107,6 +107,21 @@ def test_near_copies_are_compared_once(spark, monkeypatch):
     assert asked[0][1] < 60 and asked[1][1] < 60 * 59 / 2
 
 
+def test_shared_shingles_take_one_shuffle(spark, docs, monkeypatch, capsys):
+    """Also if they are too many to be sent to every task."""
+    plans = {}
+    store = set_join.stored_table
+    monkeypatch.setattr(set_join, "bounded_broadcast", lambda df: df)
+    monkeypatch.setattr(set_join, "stored_table", lambda df, label: (df.explain(), plans.setdefault(label, capsys.readouterr().out), store(df, label))[2])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        line_dedup.dedup_lines(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans["shared-shingles"].count("hashpartitioning(item") == 1
+
+
 def test_ngram_groups_equal_all_pairs(docs, texts):
     sets = [_shingles(_words((t or "").lower()), 4, True) for t in texts]
     group = list(range(len(texts)))
