@@ -9,13 +9,13 @@ last, joined by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import checkpointed, stored_table
@@ -45,10 +45,22 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, word
 
 
-def _lookup(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position of each word in the sorted ``keys`` and whether it is there."""
-    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-    return at, keys[at] == words
+def word_finder(keys: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the position of each word in the sorted ``keys`` and whether it is there.
+
+    Hashes are spread evenly, so the leading bits of a word tell nearly where it stands.
+    """
+    shift, last = np.uint64(64 - len(keys).bit_length()), len(keys) - 1
+    first = np.searchsorted(keys, np.arange(1 << len(keys).bit_length(), dtype=np.uint64) << shift).astype(np.int32)
+
+    def find(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(first[(words >> shift).astype(np.int64)], last)
+        behind = np.flatnonzero(keys[at] < words)
+        while len(behind := behind[at[behind] < last]):
+            at[behind] += 1
+            behind = behind[keys[at[behind]] < words[behind]]
+        return at, keys[at] == words
+    return find
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -61,8 +73,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words, about ``most`` at most, sorted by hash, and their counts.
+def among_frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a word is one of the most frequent, about ``most`` at most, or the end.
     Words of nearly the same count are taken together or not at all."""
     grade = F.floor(8 * F.log2("n"))
     taken, least = 0, 2**31 - 1
@@ -71,7 +83,12 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         if taken > most:
             break
         least = row["grade"]
-    found = counts.where((grade >= least) | (F.col("word") == int(END))).toArrow()
+    return (grade >= least) | (F.col("word") == int(END))
+
+
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words, about ``most`` at most, sorted by hash, and their counts."""
+    found = counts.where(among_frequent(counts, most)).toArrow()
     words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(words)
     return words[order], n[order]
@@ -101,10 +118,10 @@ def neighbour_table(texts: DataFrame, words: np.ndarray, n: np.ndarray) -> DataF
         return pa.RecordBatch.from_arrays([pa.array(found), cut(word.astype(np.int32)), cut(near << COUNT_BITS | count)], ["part", "word", "near"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, size = [], 0
+        runs, size, look_up = [], 0, word_finder(shared.value[0])
         for batch in batches:
             for _, data, offsets in slices(batch):
-                at, found = _lookup(shared.value[0], np.append(END, tokens(data, offsets)[1]))
+                at, found = look_up(np.append(END, tokens(data, offsets)[1]))
                 runs.append(np.append(np.where(found, at, -1), -1))
                 size += len(at)
                 if size >= PART:
@@ -238,10 +255,11 @@ def _rare_pairs(texts: DataFrame, words: np.ndarray, group: np.ndarray) -> DataF
     shared = texts.sparkSession.sparkContext.broadcast((words, group))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = word_finder(shared.value[0])
         for batch in batches:
             for _, data, offsets in slices(batch):
                 word = np.append(END, tokens(data, offsets)[1])
-                at, found = _lookup(shared.value[0], word)
+                at, found = look_up(word)
                 pair = np.flatnonzero(~(found[:-1] & found[1:]))
                 sides = [(word[k].view(np.int64), shared.value[1][at[k]].astype(np.int32), found[k]) for k in (pair, pair + 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(w, mask=f) for w, _, f in sides] + [pa.array(c, mask=~f) for _, c, f in sides],
@@ -283,8 +301,9 @@ def word_classes(texts: DataFrame, rounds: int, in_memory: int = 1_000_000) -> t
     shared = texts.sparkSession.sparkContext.broadcast((words, group))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = word_finder(shared.value[0])
         for batch in batches:
-            at, found = _lookup(shared.value[0], batch.column("word").to_numpy().view(np.uint64))
+            at, found = look_up(batch.column("word").to_numpy().view(np.uint64))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value[1][at].astype(np.int32), mask=~found)], ["word", "n", "known"])
 
     # A rare word with rare neighbours only has no class to follow and gets one by its hash.
@@ -316,9 +335,8 @@ def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000
     """Log10 probability of every text under a class bigram model of ``training``.
 
     Tokens are the lower-cased words and one end per text; a null text has only the end.
-    Counts and classes of words with at least 1/``looked_up`` of all training tokens are
-    shipped to every task; there can be no more than that many. Those of all rarer words
-    are joined by a shuffle, so none is left out.
+    Counts and classes of the most frequent words, up to ``looked_up``, are shipped to every
+    task. Those of all rarer words are joined by a shuffle, so none is left out.
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (single-word model) and ``score``, one row per different document row
     and copy. An empty training table gives every word the same probability.
@@ -326,8 +344,8 @@ def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000
     spark = docs.sparkSession
     classes, follow = word_classes(training, rounds)
     total, kinds = classes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = (F.col("n") >= total / looked_up) | (F.col("word") == int(END))
-    known = classes.where(often).toPandas()
+    often = among_frequent(classes, looked_up)
+    known = classes.where(often).toArrow().to_pandas()
     if not total:
         known = pd.DataFrame({"word": [int(END)], "n": [0], "class": [END_CLASS]})
     known = known.assign(word=known["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
@@ -336,10 +354,11 @@ def score_texts(docs: DataFrame, training: DataFrame, looked_up: int = 1_000_000
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n, group, follow, within = model.value
+        look_up = word_finder(words)
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 text, word = tokens(data, offsets)
-                at, found = _lookup(words, word)
+                at, found = look_up(word)
                 own = np.where(found, group[at], -1)
                 before, after = np.append(END_CLASS, own[:-1]), np.append(own[1:], -1)
                 total = lambda x: np.bincount(text, x, len(rows))

@@ -272,6 +272,27 @@ def test_class_model_counts_and_base_score(docs, texts):
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in empty)
 
 
+def test_only_words_beyond_the_bound_are_joined(spark, monkeypatch):
+    """Made-up texts of one common word and 600 that occur once, with room for 1,000."""
+    tables = {}
+    store = class_ngrams.stored_table
+    monkeypatch.setattr(class_ngrams, "stored_table", lambda df, label: tables.setdefault(label, store(df, label)))
+    docs = spark.createDataFrame([(i, f"word{i} " + "common " * 9) for i in range(600)], "doc_id long, text string")
+    for looked_up, joined in ((1000, 0), (100, 600)):
+        tables.clear()
+        class_ngrams.score_texts(docs, docs, looked_up=looked_up, rounds=1)
+        assert tables["scores"].agg(F.sum(F.size("rare"))).first()[0] == joined
+
+
+def test_words_are_found_among_sorted_ones():
+    draw = np.random.default_rng(4)
+    for size in (1, 2, 1000):
+        keys = np.unique(np.append(draw.integers(0, 2**64, size - 1, np.uint64), class_ngrams.END))
+        asked = np.concatenate([keys, keys + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)])
+        at, found = class_ngrams.word_finder(keys)(asked)
+        assert found.tolist() == np.isin(asked, keys).tolist() and (keys[at[found]] == asked[found]).all()
+
+
 @pytest.mark.parametrize("again, in_memory", [(0, 1_000_000), (1500, 3100)])
 def test_words_seen_once_get_the_class_of_their_neighbours(spark, again, in_memory):
     """With the smaller memory, words seen once are placed after the exchange of the others."""
