Compare only sets of similar size in the n-gram join

Symptom: Shuffled data of document_ngram_groups grows faster than the number of documents.
Evidence: With 5.0 times the documents, shuffle written grew 5.6 times, from 169.6 to 955.7 MB. Most of the growth was signatures of sets that share one chance shingle with a far larger or smaller set: 472,429 meetings of 236,076 sets.
Fix: The list of each shared shingle is cut by set size and by the shingle's place in each set, where no similar pair can be lost. Only sets of one part meet.
Effect: at 0.6 GB of input CPU 795 -> 585 s, shuffle 1.78 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.86 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 164 -> 177 MB; at 6 GB of input CPU 5689 -> 3327 s, shuffle 24.70 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 30.31 -> 28.67 GB, longest task 100 -> 34 s, peak JVM execution memory of a task 923 -> 948 MB; with hot keys, at 0.6 GB of input CPU 582 -> 715 s, shuffle 0.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.90 GB, longest task 54 -> 59 s, peak JVM execution memory of a task 143 -> 113 MB.

@@ -89,14 +89,29 @@ def may_be_similar(least: float) -> Column:
             & (most >= least / (1 + least) * (F.col("n") + F.col("m")) - 1e-6))
 
 
+def parts_by_size(lists: DataFrame, least: float) -> DataFrame:
+    """Cut the list of each shingle ``item`` into parts, numbered by ``part``, so that only sets of one part can be similar.
+
+    A list names the sets (``id``, of size ``n``) that hold the shingle, and how many rarer shingles each has
+    ``before`` it. If it is the first shingle that two sets share, they share at most what each has from there on,
+    which is enough only if neither set is too large for the other. In order of size, a part ends where
+    the next set is too large for all before it.
+    """
+    largest = (F.col("n") - F.col("before")) * ((1 + least) / least) - F.col("n") + 1e-6
+    order = Window.partitionBy("item").orderBy("n", "id")
+    cut = F.coalesce(F.max(largest).over(order.rowsBetween(Window.unboundedPreceding, -1)) < F.col("n"), F.lit(False))
+    return (lists.withColumn("cut", cut.cast("int"))
+            .withColumn("part", F.sum("cut").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("cut"))
+
+
 class SetJoin:
     """Links between different sets of one table.
 
     ``heads`` is a stored table with the place, ``set``, ``n``, ``head`` and ``bits`` of every unit. Each
     different set gets a number ``id`` in the order of first places.
 
-    The sets that hold one shingle form a list, led by the first of them. Near copies share many
-    shingles, so they meet in many lists, but these have few leaders. ``met`` therefore keeps each set
+    The sets that hold one shingle form a list, which is cut into parts of similar sizes, each led by
+    its first set. Near copies share many shingles, so they meet in many lists, but these have few leaders. ``met`` therefore keeps each set
     once per leader, and sets are compared if they have a leader in common.
 
     ``items_of(places)`` gives ``id`` and ``items`` of the units at the given
@@ -112,12 +127,14 @@ class SetJoin:
                                  .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "sets")
         # One shuffle by shingle finds the shared ones, however many there are.
         holders = Window.partitionBy("item")
-        lists = (heads.select("set", F.explode("head").alias("item"))
-                 .select("set", "item", F.min("set").over(holders).alias("lo"), F.max("set").over(holders).alias("hi")).where("lo <> hi"))
+        lists = (heads.select("set", F.posexplode("head").alias("before", "item"))
+                 .select("set", "item", "before", F.min("set").over(holders).alias("lo"), F.max("set").over(holders).alias("hi")).where("lo <> hi"))
         # One shuffle by set serves both the removal of repeated sets and the join with their numbers.
-        lists = lists.select("set", "item").repartition("set").dropDuplicates(["set", "item"])
-        posted = stored_table(lists.join(self.sets.select("set", "id"), "set").select("item", "id"), "shared-shingles")
-        met = posted.join(posted.groupBy("item").agg(F.min("id").alias("leader")), "item").groupBy("id", "leader").count()
+        lists = lists.select("set", "item", "before").repartition("set").dropDuplicates(["set", "item"])
+        posted = stored_table(lists.join(self.sets.select("set", "id", "n"), "set").select("item", "id", "n", "before"), "shared-shingles")
+        part = Window.partitionBy("item", "part")
+        met = (parts_by_size(posted, least).select("id", F.min("id").over(part).alias("leader"), F.max("id").over(part).alias("last"))
+               .where("leader <> last").groupBy("id", "leader").count())
         self.met = stored_table(met.join(self.sets.select("id", "n", "bits"), "id"), "leaders")
 
     def links_to_first(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -122,6 +123,24 @@ def test_shared_shingles_take_one_shuffle(spark, docs, monkeypatch, capsys):
     assert plans["shared-shingles"].count("hashpartitioning(item") == 1
 
 
+def test_similar_sets_meet_and_sets_of_other_sizes_do_not(spark):
+    """Made-up sets of numbers with their rarest in front: versions of one set that lack or add a few, and sets that share one number."""
+    draw, least = Random(8), 0.8
+    base = list(range(1000, 1040))
+    sets = [sorted([x for x in base if draw.random() > 0.08] + draw.sample(range(1, 2000), draw.randint(0, 5))) for _ in range(80)]
+    sets = [sorted(set(s)) for s in sets] + [[0, *range(10_000 * k, 10_000 * k + 10 * 2 ** k)] for k in range(1, 7)]
+    head = lambda s: s[:len(s) - math.ceil(len(s) * least - 1e-9) + 1]
+    heads = spark.createDataFrame([(k, 0, 0, k, len(s), head(s), [0]) for k, s in enumerate(sets)],
+                                  "doc_id long, text_hash long, at int, set long, n int, head array<long>, bits array<long>")
+    join = set_join.SetJoin(heads, least, lambda places: None)
+    leaders = {}
+    for r in join.met.join(join.sets.select("id", "set"), "id").collect():
+        leaders.setdefault(r.set, set()).add(r.leader)
+    similar = [(a, b) for a, b in combinations(range(len(sets)), 2) if _similar(set(sets[a]), set(sets[b]), 80)]
+    assert len(similar) > 50 and all(leaders[a] & leaders[b] for a, b in similar)
+    assert not leaders.keys() & set(range(80, 86))
+
+
 def test_ngram_groups_equal_all_pairs(docs, texts):
     sets = [_shingles(_words((t or "").lower()), 4, True) for t in texts]
     group = list(range(len(texts)))
