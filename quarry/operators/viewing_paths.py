@@ -17,6 +17,7 @@ from quarry.operators.stats import exact_median
 
 DAY = 86_400_000_000  # microseconds
 SLICE_DAYS = 28
+SORTED_ROWS = 250_000  # views in a task that sorts them
 
 
 def _slice(days: int = SLICE_DAYS) -> Column:
@@ -59,21 +60,25 @@ def study_sessions(views: DataFrame, gap_hours: float = 12) -> DataFrame:
 
     Exact resends are one view, views without a time none; ``chapters`` counts the distinct known
     ones. Sessions found within a slice are joined where the gap between them is short enough, so a
-    session may span any number of slices.
+    session may span any number of slices. Both steps sort what they get, so their tasks are sized by the
+    number of views, and slices are short to keep those of a very busy user small.
     """
+    n_views = views.count()
+    spread = lambda rows, *keys: in_bounded_tasks(rows, list(keys), n_views, SORTED_ROWS)
     gap = int(gap_hours * 3_600_000_000)
     order = Window.partitionBy("user_id", "slice").orderBy("viewed_at", "chapter_id")
     pause = lambda start, end: F.coalesce(F.unix_micros(start) - F.unix_micros(end) > gap, F.lit(False)).cast("int")
     resent = F.coalesce(F.lag("viewed_at").over(order).eqNullSafe(F.col("viewed_at"))
                         & F.lag("chapter_id").over(order).eqNullSafe(F.col("chapter_id")), F.lit(False))
-    parts = (views.select("user_id", "chapter_id", "viewed_at").where("viewed_at IS NOT NULL").withColumn("slice", _slice())
+    timed = views.select("user_id", "chapter_id", "viewed_at").where("viewed_at IS NOT NULL").withColumn("slice", _slice(7))
+    parts = (spread(timed, "user_id", "slice")
              .select("*", (~resent).cast("int").alias("new"), pause(F.col("viewed_at"), F.lag("viewed_at").over(order)).alias("pause"))
              .withColumn("part", F.sum("pause").over(order.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy("user_id", "slice", "part")
              .agg(F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.sum("new").alias("views"),
                   F.collect_set("chapter_id").alias("chapters")))
     order = Window.partitionBy("user_id").orderBy("started_at")
-    return (parts.withColumn("pause", pause(F.col("started_at"), F.lag("ended_at").over(order)))
+    return (spread(parts, "user_id").withColumn("pause", pause(F.col("started_at"), F.lag("ended_at").over(order)))
             .withColumn("session", F.sum("pause").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("user_id", "session")
             .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("views").alias("views"),

@@ -120,3 +120,10 @@ def test_a_longer_log_gives_more_tasks_not_larger_ones(spark, monkeypatch, job):
     log = spark.range(20_000).selectExpr("id % 100 AS user_id", "id % 7 AS chapter_id", "timestamp_seconds(id) AS viewed_at")
     chapters = spark.createDataFrame([(k, k % 2) for k in range(7)], CHAPTERS)
     assert ", 20), REPARTITION_BY_NUM" in job(log, chapters)._jdf.queryExecution().toString()
+
+
+def test_a_longer_log_gives_more_session_tasks(spark, monkeypatch):
+    monkeypatch.setattr(viewing_paths, "SORTED_ROWS", 1000)
+    log = spark.range(20_000).selectExpr("id % 100 AS user_id", "id % 7 AS chapter_id", "timestamp_seconds(id) AS viewed_at")
+    plan = viewing_paths.study_sessions(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 20), REPARTITION_BY_NUM") >= 2
