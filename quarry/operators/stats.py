Read the view log's shuffle once in course_finish_times

Symptom: course_finish_times shuffles far more than it reads.
Evidence: Over 5.2 million views it wrote 168.7 MB and read 316.9 MB of shuffle. Lists with one or two views each were built before the second shuffle, and its 74 MB were read three times, for the counts and twice for the median.
Fix: First views are found per user and chapter before the course is joined, single views are shuffled instead of short lists, and the learners per course and duration are checkpointed for the counts and the median.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 513 s, shuffle 1.75 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 571 MB; at 6 GB of input CPU 2387 -> 1636 s, shuffle 11.11 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 456 -> 380 s, shuffle 1.23 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -85,15 +85,16 @@ def standardize(df: DataFrame, features: Sequence[str], key: str,
     return df.select(*cols)
 
 
-def exact_median(rows: DataFrame, key: str, value: str, bucket: int) -> DataFrame:
+def exact_median(rows: DataFrame, key: str, value: str, bucket: int, times: str | None = None) -> DataFrame:
     """The exact median of a whole-numbered column per key: ``key, median`` (a double).
 
     Equal values are counted together in every task. The counts of buckets, ``bucket`` wide, show
     where the middle lies; only values of that bucket are then put in order. So no task holds all values of
-    a key. The middle of an even number of values is the mean of two. Nulls play no part.
+    a key. The middle of an even number of values is the mean of two. Nulls play no part. A row stands for as
+    many equal values as its column ``times`` says, or for one.
     """
     counts = (rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).cast("bigint").alias("_value"))
-              .agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", F.floor(F.col("_value") / F.lit(bucket))))
+              .agg(F.sum(times or F.lit(1)).alias("_n")).withColumn("_bucket", F.floor(F.col("_value") / F.lit(bucket))))
     before = lambda n, window: F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(n)
     buckets = counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_size"))
     ranked = buckets.select(key, "_bucket", "_size", before("_size", Window.partitionBy(key).orderBy("_bucket")).alias("_start"),

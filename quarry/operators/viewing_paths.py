@@ -14,6 +14,7 @@ from quarry.functions.scoring import ENGAGEMENT_TIERS, ratio
 from quarry.operators.engagement import assigned_chapters, chapter_catalogue
 from quarry.operators.joins import bounded_broadcast, in_bounded_tasks
 from quarry.operators.stats import exact_median
+from quarry.session import shared_dir
 
 DAY = 86_400_000_000  # microseconds
 SLICE_DAYS = 28
@@ -94,17 +95,24 @@ def finish_times(views: DataFrame, chapters: DataFrame, share: float = ENGAGEMEN
     is exact, and null without finishers.
 
     Only the first view of each chapter matters, and tasks reduce the log to those before they send
-    anything; a (user, course) pair then has at most one row per chapter.
+    anything; a (user, course) pair then has at most one row per chapter. Learners who take equally long are
+    counted together and kept, so that the counts and the median do not each go through the log.
     """
-    catalogue = bounded_broadcast(chapter_catalogue(chapters), bound_by=chapters)
-    firsts = (views.select("user_id", "chapter_id", F.unix_micros("viewed_at").alias("at")).where("user_id IS NOT NULL AND at IS NOT NULL")
-              .join(catalogue, "chapter_id")
-              .groupBy("user_id", "course_id", "total", "chapter_id").agg(F.min("at").alias("at"))
+    catalogue = bounded_broadcast(chapter_catalogue(chapters).distinct(), bound_by=chapters)
+    firsts = (views.select("user_id", "chapter_id", F.unix_micros("viewed_at").alias("at"))
+              .where("user_id IS NOT NULL AND chapter_id IS NOT NULL AND at IS NOT NULL")
+              .groupBy("user_id", "chapter_id").agg(F.min("at").alias("at"))
+              .join(catalogue, "chapter_id").select("user_id", "course_id", "total", "at"))
+    # Lists made before the shuffle would hold one or two views each and take more room than the views.
+    firsts = (in_bounded_tasks(firsts, ["user_id", "course_id"], views.count(), SORTED_ROWS)
               .groupBy("user_id", "course_id", "total").agg(F.sort_array(F.collect_list("at")).alias("firsts")))
     enough = F.filter("firsts", lambda _, k: ratio(k + 1, F.col("total")) > share)
-    taken = firsts.select("course_id", (F.get(enough, F.lit(0)) - F.col("firsts")[0]).alias("taken"))
-    counts = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("learners"), F.count("taken").alias("finishers"))
+    shared_dir(views.sparkSession)
+    taken = (firsts.select("course_id", (F.get(enough, F.lit(0)) - F.col("firsts")[0]).alias("taken"))
+             .groupBy("course_id", "taken").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    finished = F.sum(F.when(F.col("taken").isNotNull(), F.col("n")).otherwise(0))
+    counts = taken.groupBy("course_id").agg(F.sum("n").alias("learners"), finished.alias("finishers"))
     # Few learners finish within the same minute of their course, and a course has few such minutes.
-    medians = exact_median(taken.where("taken IS NOT NULL"), "course_id", "taken", bucket=60_000_000)
+    medians = exact_median(taken.where("taken IS NOT NULL"), "course_id", "taken", bucket=60_000_000, times="n")
     return (counts.join(medians, "course_id", "left")
             .select("course_id", "learners", "finishers", (F.col("median") / DAY).alias("median_days")))

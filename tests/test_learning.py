@@ -127,3 +127,12 @@ def test_a_longer_log_gives_more_session_tasks(spark, monkeypatch):
     log = spark.range(20_000).selectExpr("id % 100 AS user_id", "id % 7 AS chapter_id", "timestamp_seconds(id) AS viewed_at")
     plan = viewing_paths.study_sessions(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count(", 20), REPARTITION_BY_NUM") >= 2
+
+
+def test_finish_times_go_through_the_log_once(spark):
+    """Made-up rows, some repeated and some without a user, chapter or time; a repeated catalogue row makes its course larger."""
+    chapters = spark.createDataFrame([(10, 1), (10, 1), (20, 2), (20, 3), (30, None)], CHAPTERS)
+    log = [(1, 10, 0), (1, 10, 0), (1, 20, 5), (1, 20, 2), (2, 20, 1), (None, 20, 1), (2, None, 1), (2, 20, None), (3, 30, 1)]
+    found = viewing_paths.finish_times(views(spark, log), chapters)
+    assert rows_of(found) == [(1, 1, 0, None), (2, 2, 2, 0.0), (3, 2, 2, 0.0)]
+    assert "user_id" not in found._jdf.queryExecution().toString()
